@@ -24,7 +24,7 @@ FINITE_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 def line_fields(value: Column | str) -> Column:
     """Split a line on tabs after removing trailing empty fields."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.split(F.regexp_replace(col, r"\t+\z", ""), "\t", -1)
+    return F.split(F.rtrim(col, F.lit("\t")), "\t", -1)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -70,3 +70,11 @@ def whole_count(text: Column) -> Column:
     ok = text.rlike(r"\A[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
     whole = as_decimal == F.floor(as_decimal)
     return F.when(ok & whole, as_decimal.try_cast("bigint"))
+
+
+def line_parses(value: Column) -> Column:
+    """True when a raw line has the required fields and a valid year and count."""
+    fields = line_fields(value)
+    return ((F.size(fields) >= MIN_FIELDS)
+            & digits_as(field(fields, 1), "int").isNotNull()
+            & digits_as(field(fields, 2), "bigint").isNotNull())

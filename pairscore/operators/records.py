@@ -25,8 +25,13 @@ WORD_REASONS = ("not_two_tokens", "not_letters", "stop_word")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    fields = P.line_fields("value")
-    return lines.select(
+    # The split is produced once per line by a one-row generator.  As a plain
+    # projection, Catalyst would inline it into every filter predicate and
+    # split each line once per field test.
+    split = lines.select("rec_key", "value", F.inline(F.array(F.struct(
+        P.line_fields("value").alias("_fields")))))
+    fields = F.col("_fields")
+    return split.select(
         "rec_key", "value",
         F.size(fields).alias("_n_fields"),
         P.field(fields, 0).alias("ngram"),
