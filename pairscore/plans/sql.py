@@ -20,12 +20,13 @@ parsed AS (
         FROM gram_lines)
 )"""
 
-_STOPS = r"""
+_STOPS_ANY = r"""
 stops AS (
   SELECT DISTINCT lower(regexp_replace(word, '^\s+|\s+$', '', 'g')) AS word
   FROM stop_words
-  WHERE list_name = 'default' AND lower(regexp_replace(word, '^\s+|\s+$', '', 'g')) <> ''
+  WHERE {lists} AND lower(regexp_replace(word, '^\s+|\s+$', '', 'g')) <> ''
 )"""
+_STOPS = _STOPS_ANY.format(lists="list_name = 'default'")
 
 _RECORDS = r"""
 records AS (
@@ -151,3 +152,230 @@ sel AS (SELECT decade, w1, w2, npmi FROM relative
 SELECT decade, CAST(row_number() OVER (PARTITION BY decade ORDER BY round(npmi, 9), w1 COLLATE "C", w2 COLLATE "C") AS INTEGER) AS pos,
        w1, w2, npmi
 FROM sel"""
+
+_SELECTED = """,
+sel AS (SELECT decade, w1, w2, npmi FROM relative
+        WHERE npmi IS NOT NULL AND NOT (c12 = c1 AND c12 = c2) AND (npmi >= 0.5 OR rel_npmi >= 0.2))"""
+
+
+def _variant(group_expr: str = "year - year % 10", lists: str = "list_name = 'default'",
+             year_limit: str = "TRUE") -> str:
+    """The base CTEs with another time group, stop list or year limit."""
+    kept = _KEPT.replace("year - year % 10 AS decade", f"{group_expr} AS decade").replace(
+        "WHERE regexp_full_match", f"WHERE ({year_limit}) AND regexp_full_match")
+    return _with(_PARSED, _STOPS_ANY.format(lists=lists), _RECORDS, kept, _SCORED) + _SELECTED
+
+
+COLLOCATIONS_BY_CENTURY = _variant("year - year % 100") + """
+SELECT decade AS century, w1, w2, npmi FROM sel"""
+
+ALL_YEARS_COLLOCATIONS = _variant("0") + """
+SELECT w1, w2, npmi FROM sel"""
+
+EXTENDED_STOP_LIST_COLLOCATIONS = _variant(lists="TRUE") + """
+SELECT decade, w1, w2, npmi FROM sel"""
+
+COLLOCATIONS_UNTIL_1949 = _variant(year_limit="year <= 1949") + """
+SELECT decade, w1, w2, npmi FROM sel"""
+
+NEGATIVE_SUM_DECADES = _BASE + _SELECTED + """
+SELECT m.decade, m.npmi_sum,
+       (SELECT count(npmi) FROM scored s WHERE s.decade = m.decade) AS n_pairs,
+       (SELECT count(*) FROM sel WHERE sel.decade = m.decade AND sel.npmi < 0.5) AS n_relative_only
+FROM sums m WHERE m.npmi_sum <= 0"""
+
+DECADE_SUMMARY = _BASE + _SELECTED + """
+SELECT s.decade, count(*) AS n_pairs, CAST(sum(c12) AS BIGINT) AS n,
+       count(DISTINCT w1) AS n_first_words, count(DISTINCT w2) AS n_second_words,
+       count(*) FILTER (WHERE c12 > 0 AND c12 = c1 AND c12 = c2) AS n_perfect,
+       count(*) FILTER (WHERE npmi IS NULL) AS n_null, sum(npmi) AS npmi_sum,
+       (SELECT count(*) FROM sel WHERE sel.decade = s.decade) AS n_selected
+FROM scored s GROUP BY s.decade"""
+
+THRESHOLD_SWEEP = _BASE + """
+SELECT d.decade, t.min_npmi,
+       (SELECT count(*) FROM scored s WHERE s.decade = d.decade AND s.npmi IS NOT NULL
+          AND NOT (c12 = c1 AND c12 = c2) AND round(s.npmi, 9) >= t.min_npmi) AS n_selected
+FROM (SELECT DISTINCT decade FROM scored WHERE npmi IS NOT NULL) d,
+     (SELECT unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS min_npmi) t"""
+
+NPMI_HISTOGRAM = _BASE + """
+SELECT decade, CASE WHEN round(npmi, 9) >= 1 THEN 0.9 ELSE floor(round(npmi, 9) * 10) / 10 END AS bin_low,
+       count(*) AS n_pairs
+FROM scored WHERE npmi IS NOT NULL GROUP BY ALL"""
+
+COLLOCATION_LIFESPANS = _BASE + _SELECTED + """
+SELECT w1, w2, min(decade) AS first_decade, max(decade) AS last_decade,
+       CAST(count(*) AS INTEGER) AS n_decades, max(npmi) AS best_npmi
+FROM sel GROUP BY ALL"""
+
+CASE_VARIANT_PAIRS = _BASE + """
+SELECT decade, lower(w1) AS w1_folded, lower(w2) AS w2_folded, CAST(count(*) AS INTEGER) AS n_forms,
+       CAST(sum(c12) AS BIGINT) AS c12_total,
+       arg_min(w1, (-c12, w1 COLLATE "C", w2 COLLATE "C")) AS main_w1,
+       arg_min(w2, (-c12, w1 COLLATE "C", w2 COLLATE "C")) AS main_w2
+FROM pairs GROUP BY decade, lower(w1), lower(w2) HAVING count(*) >= 2"""
+
+WORD_POSITION_COUNTS = _with(_PARSED, _STOPS, _RECORDS, _KEPT) + """
+SELECT decade, word, CAST(sum(cf) AS BIGINT) AS c_first, CAST(sum(cs) AS BIGINT) AS c_second FROM (
+  SELECT decade, w1 AS word, match_count AS cf, 0 AS cs FROM kept
+  UNION ALL SELECT decade, w2, 0, match_count FROM kept) GROUP BY ALL"""
+
+TOP_FIRST_WORDS = _BASE + """
+SELECT decade, CAST(rank AS INTEGER) AS rank, w1 AS word, c1 AS c_first, c1 / n AS share FROM (
+  SELECT l.decade, l.w1, l.c1, t.n,
+         row_number() OVER (PARTITION BY l.decade ORDER BY l.c1 DESC, l.w1 COLLATE "C") AS rank
+  FROM lefts l JOIN totals t USING (decade) WHERE l.c1 > 0) WHERE rank <= 10"""
+
+_REASONS = _with(_PARSED, _STOPS) + """,
+reasons AS (
+  SELECT rec_key, value, year, match_count, CASE
+    WHEN n_fields < 5 THEN 'too_few_fields'
+    WHEN year IS NULL THEN 'bad_year'
+    WHEN match_count IS NULL THEN 'bad_count'
+    WHEN NOT regexp_full_match(ngram, '[^ ]+ [^ ]+') THEN 'not_two_tokens'
+    WHEN NOT regexp_full_match(ngram, '[A-Za-z]+ [A-Za-z]+') THEN 'not_letters'
+    WHEN lower(split_part(ngram, ' ', 1)) IN (SELECT word FROM stops)
+      OR lower(split_part(ngram, ' ', 2)) IN (SELECT word FROM stops) THEN 'stop_word'
+    ELSE 'kept' END AS reason
+  FROM parsed)"""
+
+FILTER_DROP_REPORT = _REASONS + """
+SELECT reason, count(*) AS n_lines FROM reasons GROUP BY ALL"""
+
+YEAR_COVERAGE_REPORT = _REASONS + """
+SELECT year, count(*) AS n_lines, count(*) FILTER (WHERE reason = 'kept') AS n_kept,
+       CAST(coalesce(sum(match_count) FILTER (WHERE reason = 'kept'), 0) AS BIGINT) AS kept_count
+FROM reasons WHERE reason NOT IN ('too_few_fields', 'bad_year', 'bad_count') GROUP BY ALL"""
+
+DUPLICATE_LINE_REPORT = """
+SELECT value, count(*) AS n_rows, min(rec_key) AS first_key FROM gram_lines
+GROUP BY value HAVING count(*) > 1"""
+
+STOP_WORD_IMPACT = _with(_PARSED, _STOPS, _RECORDS) + """,
+cand AS (SELECT lower(split_part(ngram, ' ', 1)) AS a, lower(split_part(ngram, ' ', 2)) AS b, match_count
+         FROM records WHERE regexp_full_match(ngram, '[A-Za-z]+ [A-Za-z]+'))
+SELECT s.word, count(c.match_count) AS n_lines, CAST(coalesce(sum(c.match_count), 0) AS BIGINT) AS removed_count
+FROM stops s LEFT JOIN cand c ON c.a = s.word OR c.b = s.word GROUP BY s.word"""
+
+VALIDATE_RUN_REQUESTS = r"""
+WITH v AS (
+  SELECT run_id, first_year, last_year, sample_fraction,
+    CASE WHEN regexp_full_match(trim(min_pmi, ' 	'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CAST(trim(min_pmi, ' 	') AS DOUBLE) END AS lo,
+    CASE WHEN regexp_full_match(trim(rel_min_pmi, ' 	'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CAST(trim(rel_min_pmi, ' 	') AS DOUBLE) END AS rel
+  FROM run_requests),
+r AS (SELECT *, CASE WHEN lo IS NULL THEN 'bad_min_pmi' WHEN rel IS NULL THEN 'bad_rel_min_pmi'
+        WHEN first_year > last_year THEN 'bad_year_range'
+        WHEN sample_fraction IS NOT NULL AND NOT (sample_fraction > 0 AND sample_fraction <= 1)
+          THEN 'bad_sample_fraction' END AS reason FROM v)
+SELECT run_id, lo AS min_npmi, rel AS rel_min_npmi,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r"""
+
+_STAGE = r"""
+WITH p AS (
+  SELECT file_path, line_no, value, NOT contains(file_path, '/_temporary/') AS committed,
+         regexp_extract(value, '^(-?[0-9]+) ([^ \t]+) ([^ \t]+)\t([^ \t]+)$', ['d', 'a', 'b', 'c']) AS m
+  FROM stage_lines),
+q AS (
+  SELECT file_path, line_no, committed, TRY_CAST(m.d AS INTEGER) AS decade, m.a AS a, m.b AS b,
+         CASE WHEN regexp_full_match(m.c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND TRY_CAST(m.c AS DOUBLE) = floor(TRY_CAST(m.c AS DOUBLE))
+              THEN TRY_CAST(TRY_CAST(m.c AS DOUBLE) AS BIGINT) END AS count,
+         m.a = '*' AND m.b = 'N' AS is_total
+  FROM p WHERE regexp_full_match(value, '(-?[0-9]+) ([^ \t]+) ([^ \t]+)\t([^ \t]+)')),
+ok AS (SELECT * FROM q WHERE decade IS NOT NULL AND count IS NOT NULL)"""
+
+READ_STAGE_LINES = _STAGE + """
+SELECT file_path, line_no, decade, CASE WHEN is_total THEN NULL ELSE a END AS w1,
+       CASE WHEN is_total THEN NULL ELSE b END AS w2, count, is_total
+FROM ok WHERE committed"""
+
+STAGE_TOTALS_CHECK = _STAGE + """
+SELECT decade, CAST(coalesce(sum(count) FILTER (WHERE NOT is_total), 0) AS BIGINT) AS pair_sum,
+       CAST(coalesce(sum(count) FILTER (WHERE is_total), 0) AS BIGINT) AS total_sum,
+       coalesce(sum(count) FILTER (WHERE NOT is_total), 0) = coalesce(sum(count) FILTER (WHERE is_total), 0) AS ok
+FROM ok WHERE committed GROUP BY decade"""
+
+STAGE_FOLDER_AUDIT = _STAGE + """
+SELECT l.file_path, NOT contains(l.file_path, '/_temporary/') AS committed, count(*) AS n_lines,
+       count(ok.line_no) FILTER (WHERE NOT ok.is_total) AS n_pairs,
+       count(ok.line_no) FILTER (WHERE ok.is_total) AS n_totals,
+       count(*) - count(ok.line_no) AS n_bad
+FROM stage_lines l LEFT JOIN ok USING (file_path, line_no) GROUP BY l.file_path"""
+
+RATER_CONSISTENCY = r"""
+WITH j AS (SELECT judgment_id, decade, regexp_replace(w1, '^\s+|\s+$', '', 'g') AS w1,
+                  regexp_replace(w2, '^\s+|\s+$', '', 'g') AS w2, rater, verdict FROM pair_judgments),
+c AS (SELECT a.rater, a.verdict = b.verdict AS agree FROM j a JOIN j b
+      ON a.decade = b.decade AND a.w1 = b.w1 AND a.w2 = b.w2 AND a.rater <> b.rater
+      AND a.verdict IS NOT NULL AND b.verdict IS NOT NULL)
+SELECT r.rater, r.n_judgments, coalesce(x.n_compared, 0) AS n_compared, coalesce(x.n_agree, 0) AS n_agree
+FROM (SELECT rater, count(*) AS n_judgments FROM j GROUP BY rater) r
+LEFT JOIN (SELECT rater, count(*) AS n_compared, count(*) FILTER (WHERE agree) AS n_agree FROM c GROUP BY rater) x
+USING (rater)"""
+
+_UPDATES = r"""
+upd_parsed AS (
+  SELECT update_id, arrived_at, scanned_at, f[1] AS ngram,
+         CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS year,
+         CASE WHEN regexp_full_match(f[3], '[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS match_count,
+         len(f) AS n_fields
+  FROM (SELECT DISTINCT ON (update_id) update_id, arrived_at, scanned_at,
+               string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM gram_updates)),
+upd AS (SELECT * FROM upd_parsed WHERE n_fields >= 5 AND year IS NOT NULL AND match_count IS NOT NULL)"""
+
+MERGED_RECORDS = _with(_PARSED, _RECORDS, _UPDATES) + """,
+latest AS (SELECT ngram, year, arg_max(match_count, (arrived_at, update_id)) AS u FROM upd GROUP BY ALL),
+base AS (SELECT ngram, year, CAST(sum(match_count) AS BIGINT) AS b FROM records GROUP BY ALL)
+SELECT ngram, year, coalesce(u, b) AS match_count, CASE WHEN u IS NOT NULL THEN 'update' ELSE 'base' END AS source
+FROM base FULL OUTER JOIN latest USING (ngram, year)"""
+
+UPDATE_TOUCHED_DECADES = _with(_PARSED, _RECORDS, _UPDATES) + """,
+keys AS (SELECT DISTINCT year - year % 10 AS decade, ngram, year FROM upd),
+flag AS (SELECT k.decade, EXISTS (SELECT 1 FROM records r WHERE r.ngram = k.ngram AND r.year = k.year) AS e FROM keys k)
+SELECT f.decade, count(*) FILTER (WHERE e) AS n_restated, count(*) FILTER (WHERE NOT e) AS n_new,
+       (SELECT count(*) FROM upd u WHERE u.year - u.year % 10 = f.decade
+          AND epoch_us(u.arrived_at) - epoch_us(u.scanned_at) > 72 * 3600 * 1000000) AS n_late
+FROM flag f GROUP BY f.decade"""
+
+JUDGED_PAIR_SCORES = _BASE + _SELECTED + r""",
+j AS (SELECT judgment_id, decade, regexp_replace(w1, '^\s+|\s+$', '', 'g') AS w1,
+             regexp_replace(w2, '^\s+|\s+$', '', 'g') AS w2, verdict FROM pair_judgments)
+SELECT j.judgment_id, j.decade, j.w1, j.w2, j.verdict, s.npmi, sel.w1 IS NOT NULL AS selected
+FROM j LEFT JOIN scored s USING (decade, w1, w2) LEFT JOIN sel USING (decade, w1, w2)"""
+
+JUDGMENT_AGREEMENT = _BASE + _SELECTED + r""",
+j AS (SELECT decade, regexp_replace(w1, '^\s+|\s+$', '', 'g') AS w1,
+             regexp_replace(w2, '^\s+|\s+$', '', 'g') AS w2, verdict, judged_at, judgment_id
+      FROM pair_judgments WHERE verdict IS NOT NULL),
+v AS (SELECT decade, w1, w2, arg_max(verdict, (judged_at, judgment_id)) AS verdict FROM j GROUP BY ALL),
+x AS (SELECT v.*, sel.w1 IS NOT NULL AS selected FROM v LEFT JOIN sel USING (decade, w1, w2))
+SELECT decade, count(*) FILTER (WHERE verdict = 'good' AND selected) AS tp,
+       count(*) FILTER (WHERE verdict <> 'good' AND selected) AS fp,
+       count(*) FILTER (WHERE verdict = 'good' AND NOT selected) AS fn,
+       count(*) FILTER (WHERE verdict <> 'good' AND NOT selected) AS tn
+FROM x GROUP BY decade"""
+
+COMPARE_THRESHOLD_RUNS = _BASE + """
+SELECT decade, w1, w2, CASE WHEN a THEN 'only_a' ELSE 'only_b' END AS side, npmi FROM (
+  SELECT *, coalesce(npmi IS NOT NULL AND NOT (c12 = c1 AND c12 = c2) AND (npmi >= 0.5 OR rel_npmi >= 0.2), false) AS a,
+            coalesce(npmi IS NOT NULL AND NOT (c12 = c1 AND c12 = c2) AND (npmi >= 0.7 OR rel_npmi >= 5e-5), false) AS b
+  FROM relative) WHERE a <> b"""
+
+WORD_PARTNERS = _BASE + _SELECTED + """
+SELECT decade, word, CAST(rank AS INTEGER) AS rank, partner, position, npmi FROM (
+  SELECT *, row_number() OVER (PARTITION BY decade, word ORDER BY round(npmi, 9) DESC,
+                               partner COLLATE "C", position COLLATE "C") AS rank
+  FROM (SELECT decade, w1 AS word, w2 AS partner, 'first' AS position, npmi FROM sel
+        UNION ALL SELECT decade, w2, w1, 'second', npmi FROM sel)) WHERE rank <= 3"""
+
+RISING_COLLOCATIONS = _BASE + _SELECTED + """
+SELECT decade, CAST(rank AS INTEGER) AS rank, w1, w2, prev_npmi, npmi, delta FROM (
+  SELECT sel.decade, sel.w1, sel.w2, p.npmi AS prev_npmi, sel.npmi, sel.npmi - p.npmi AS delta,
+         row_number() OVER (PARTITION BY sel.decade ORDER BY round(sel.npmi - p.npmi, 9) DESC,
+                            sel.w1 COLLATE "C", sel.w2 COLLATE "C") AS rank
+  FROM sel JOIN scored p ON p.decade = sel.decade - 10 AND p.w1 = sel.w1 AND p.w2 = sel.w2
+  WHERE p.npmi IS NOT NULL) WHERE rank <= 10"""
+

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 import tempfile
@@ -50,6 +51,8 @@ def normalize(rows, digits: int = 6):
     for row in rows:
         vals = []
         for v in row:
+            if isinstance(v, decimal.Decimal):
+                v = float(v)
             if isinstance(v, float):
                 v = None if math.isnan(v) else round(v, digits) + 0.0
             vals.append(v)
