@@ -337,7 +337,7 @@ keys AS (SELECT DISTINCT year - year % 10 AS decade, ngram, year FROM upd),
 flag AS (SELECT k.decade, EXISTS (SELECT 1 FROM records r WHERE r.ngram = k.ngram AND r.year = k.year) AS e FROM keys k)
 SELECT f.decade, count(*) FILTER (WHERE e) AS n_restated, count(*) FILTER (WHERE NOT e) AS n_new,
        (SELECT count(*) FROM upd u WHERE u.year - u.year % 10 = f.decade
-          AND epoch_us(u.arrived_at) - epoch_us(u.scanned_at) > 72 * 3600 * 1000000) AS n_late
+          AND epoch_us(u.arrived_at) - epoch_us(u.scanned_at) > 259200000000) AS n_late
 FROM flag f GROUP BY f.decade"""
 
 JUDGED_PAIR_SCORES = _BASE + _SELECTED + r""",
