@@ -379,3 +379,47 @@ SELECT decade, CAST(rank AS INTEGER) AS rank, w1, w2, prev_npmi, npmi, delta FRO
   FROM sel JOIN scored p ON p.decade = sel.decade - 10 AND p.w1 = sel.w1 AND p.w2 = sel.w2
   WHERE p.npmi IS NOT NULL) WHERE rank <= 10"""
 
+
+_MERGED_AS_RECORDS = """
+records AS (
+  SELECT NULL::BIGINT AS rec_key, ngram, year, coalesce(u, b) AS match_count
+  FROM (SELECT ngram, year, CAST(sum(match_count) AS BIGINT) AS b FROM base_records GROUP BY ALL) base
+  FULL OUTER JOIN (SELECT ngram, year, arg_max(match_count, (arrived_at, update_id)) AS u
+                   FROM upd GROUP BY ALL) latest USING (ngram, year)
+)"""
+
+_REFRESHED_BASE = _with(_PARSED, _RECORDS.replace("records AS", "base_records AS"), _UPDATES,
+                        _MERGED_AS_RECORDS, _STOPS, _KEPT, _SCORED) + _SELECTED
+
+REFRESHED_COLLOCATIONS = _REFRESHED_BASE + """
+SELECT decade, w1, w2, npmi FROM sel"""
+
+UPDATE_IMPACT_REPORT = r"""
+WITH before AS (""" + COLLOCATIONS + r"""),
+after AS (""" + REFRESHED_COLLOCATIONS + r""")
+SELECT decade, w1, w2,
+       CASE WHEN b.npmi IS NULL THEN 'added' WHEN a.npmi IS NULL THEN 'removed' ELSE 'rescored' END AS status,
+       b.npmi AS npmi_before, a.npmi AS npmi_after
+FROM before b FULL OUTER JOIN after a USING (decade, w1, w2)
+WHERE b.npmi IS NULL OR a.npmi IS NULL OR abs(b.npmi - a.npmi) > 1e-9"""
+
+DEDUPED_UPDATES = """
+SELECT DISTINCT ON (update_id) update_id, scanned_at, arrived_at, value FROM gram_updates"""
+
+DAILY_UPDATE_ARRIVALS = _with(_UPDATES) + """,
+days AS (SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date, count(*) AS n_rows,
+                count(DISTINCT update_id) AS n_updates FROM gram_updates GROUP BY ALL),
+late AS (SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+                count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(scanned_at) > 259200000000) AS n_late,
+                count(*) FILTER (WHERE NOT (n_fields >= 5 AND year IS NOT NULL AND match_count IS NOT NULL)) AS n_malformed
+         FROM upd_parsed GROUP BY ALL)
+SELECT arrival_date, n_rows, n_updates, n_late, n_malformed FROM days JOIN late USING (arrival_date)"""
+
+STREAM_UPDATE_PAIR_COUNTS = _with(_UPDATES, _STOPS) + """
+SELECT year - year % 10 AS decade, split_part(ngram, ' ', 1) AS w1, split_part(ngram, ' ', 2) AS w2,
+       CAST(sum(match_count) AS BIGINT) AS c12, count(*) AS n_updates
+FROM upd
+WHERE regexp_full_match(ngram, '[A-Za-z]+ [A-Za-z]+')
+  AND lower(split_part(ngram, ' ', 1)) NOT IN (SELECT word FROM stops)
+  AND lower(split_part(ngram, ' ', 2)) NOT IN (SELECT word FROM stops)
+GROUP BY ALL"""

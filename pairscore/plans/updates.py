@@ -110,11 +110,11 @@ def refresh_decades(stored_path: str, merged: DataFrame, decades: DataFrame,
     publish_decades(result, stored_path)
 
 
-def refresh_collocations_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collocations brought up to date after the update feed is merged.
+def refresh_after_merge(spark: SparkSession, data_dir: str) -> tuple[CollocationRun, str]:
+    """Store the base run per decade, then rescore only the decades updates touch.
 
-    The base run is stored partitioned by decade; then the merged records
-    are rescored for touched decades only, and those partitions replaced.
+    Returns the base run (its stages stay readable) and the path of the
+    published, refreshed collocations.
     """
     work = new_run_dir(spark, "refresh")
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
@@ -127,14 +127,28 @@ def refresh_collocations_after_merge(spark: SparkSession, data_dir: str) -> Data
     merge_records(base, parsed_updates(updates)).write.parquet(merged_path)
     merged = spark.read.parquet(merged_path)
     refresh_decades(stored, merged, touched_decades(updates), stops, work_dir=f"{work}/rescore")
+    return base_run, stored
+
+
+def refresh_collocations_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collocations brought up to date after the update feed is merged.
+
+    The base run is stored partitioned by decade; then the merged records
+    are rescored for touched decades only, and those partitions replaced.
+    """
+    _, stored = refresh_after_merge(spark, data_dir)
     return read_published(spark, stored)
 
 
 def update_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs the merge adds, removes or rescores."""
-    from pairscore.plans.stages import corpus_run
-    before = corpus_run(spark, data_dir).collocations().withColumnRenamed("npmi", "npmi_before")
-    after = refresh_collocations_after_merge(spark, data_dir).withColumnRenamed("npmi", "npmi_after")
+    """Pairs the merge adds, removes or rescores.
+
+    "Before" is read from the base run's own stages, which the refresh
+    leaves untouched, so the corpus is scored once for both sides.
+    """
+    base_run, stored = refresh_after_merge(spark, data_dir)
+    before = base_run.collocations().withColumnRenamed("npmi", "npmi_before")
+    after = read_published(spark, stored).withColumnRenamed("npmi", "npmi_after")
     both = before.join(after, ["decade", "w1", "w2"], "full_outer")
     status = (F.when(F.col("npmi_before").isNull(), "added")
               .when(F.col("npmi_after").isNull(), "removed")

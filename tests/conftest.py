@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -51,6 +52,8 @@ def normalize(rows, digits: int = 6):
     for row in rows:
         vals = []
         for v in row:
+            if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+                v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
             if isinstance(v, decimal.Decimal):
                 v = float(v)
             if isinstance(v, float):

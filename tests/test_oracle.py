@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pairscore.plans import judgments, reports, requests, resume, sql, stages, updates
+from pairscore.streaming import updates as live
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -56,6 +57,12 @@ CASES = [
     (judgments.judgment_agreement, sql.JUDGMENT_AGREEMENT),
     (updates.merge_updates_into_records, sql.MERGED_RECORDS),
     (updates.update_touched_decades, sql.UPDATE_TOUCHED_DECADES),
+    (updates.refresh_collocations_after_merge, sql.REFRESHED_COLLOCATIONS),
+    (updates.update_impact_report, sql.UPDATE_IMPACT_REPORT),
+    (live.stream_collocations_with_updates, sql.REFRESHED_COLLOCATIONS),
+    (live.dedupe_update_deliveries, sql.DEDUPED_UPDATES),
+    (live.daily_update_arrivals, sql.DAILY_UPDATE_ARRIVALS),
+    (live.stream_update_pair_counts, sql.STREAM_UPDATE_PAIR_COUNTS),
 ]
 
 
