@@ -423,3 +423,20 @@ WHERE regexp_full_match(ngram, '[A-Za-z]+ [A-Za-z]+')
   AND lower(split_part(ngram, ' ', 1)) NOT IN (SELECT word FROM stops)
   AND lower(split_part(ngram, ' ', 2)) NOT IN (SELECT word FROM stops)
 GROUP BY ALL"""
+
+RESUMED_COLLOCATIONS = _STAGE + "," + _SCORED.replace(
+    "pairs AS (SELECT decade, w1, w2, CAST(sum(match_count) AS BIGINT) AS c12 FROM kept GROUP BY ALL)",
+    "pairs AS (SELECT decade, a AS w1, b AS w2, CAST(sum(count) AS BIGINT) AS c12 FROM ok "
+    "WHERE committed AND NOT is_total GROUP BY ALL)") + _SELECTED + """
+SELECT decade, w1, w2, npmi FROM sel"""
+
+
+def collocations_for_request(min_npmi: float, rel_min_npmi: float,
+                             first_year: int | None, last_year: int | None) -> str:
+    """One submitted run: its year limits and thresholds."""
+    limit = " AND ".join([f"year >= {first_year}" if first_year is not None else "TRUE",
+                          f"year <= {last_year}" if last_year is not None else "TRUE"])
+    return _variant(year_limit=limit).replace(
+        "(npmi >= 0.5 OR rel_npmi >= 0.2)",
+        f"(npmi >= {min_npmi!r} OR rel_npmi >= {rel_min_npmi!r})") + """
+SELECT decade, w1, w2, npmi FROM sel"""

@@ -63,6 +63,7 @@ CASES = [
     (live.dedupe_update_deliveries, sql.DEDUPED_UPDATES),
     (live.daily_update_arrivals, sql.DAILY_UPDATE_ARRIVALS),
     (live.stream_update_pair_counts, sql.STREAM_UPDATE_PAIR_COUNTS),
+    (resume.resume_from_stage_lines, sql.RESUMED_COLLOCATIONS),
 ]
 
 
