@@ -34,7 +34,7 @@ def selection_predicate(min_npmi: float, rel_min_npmi: float) -> Column:
 
 
 def literal_selection_predicate(min_npmi: float, rel_min_npmi: float) -> Column:
-    """The original job's test: the floating-point score below 1.
+    """Selection by the floating-point score below 1, not by the counts.
 
     Perfect pairs whose score rounds just below 1 slip through it.
     """

@@ -118,7 +118,7 @@ def pairs_above_relative_npmi(spark: SparkSession, data_dir: str,
 
 
 def literal_float_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original floating-point test ``npmi < 1``; perfect pairs may leak through."""
+    """The floating-point test ``npmi < 1`` in place of the count test; perfect pairs may leak through."""
     selected = corpus_run(spark, data_dir).selected(literal=True)
     return selected.select("decade", "w1", "w2", "npmi")
 

@@ -94,7 +94,7 @@ class CollocationRun:
         return self.selected(min_npmi, rel_min_npmi).select(self.group, "w1", "w2", "npmi")
 
     def write_text_stages(self) -> None:
-        """Write every stage in the original line format under ``work_dir/text``."""
+        """Write every stage in the stage line format under ``work_dir/text``."""
         g = self.group
         text.write_lines(text.count_stage_lines(self.count_stage, g), f"{self.work_dir}/text/counts")
         text.write_lines(text.left_info_lines(self.left_information, g),

@@ -440,3 +440,6 @@ def collocations_for_request(min_npmi: float, rel_min_npmi: float,
         "(npmi >= 0.5 OR rel_npmi >= 0.2)",
         f"(npmi >= {min_npmi!r} OR rel_npmi >= {rel_min_npmi!r})") + """
 SELECT decade, w1, w2, npmi FROM sel"""
+
+PAIR_COUNTS = _BASE + """
+SELECT decade, w1, w2, c12 FROM pairs"""

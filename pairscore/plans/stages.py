@@ -121,7 +121,7 @@ def normalized_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and text bytes of each relation of the run, raw lines to collocations.
 
-    Each relation is measured as the text lines the original run wrote,
+    Each relation is measured as the text lines of its stage format,
     without line ends.  One small aggregate per relation, then a union.
     """
     lines = read_gram_lines(spark, data_dir)

@@ -98,7 +98,7 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan Hadoop SequenceFiles of (long, text) records as ``rec_key, value``.
 
-    This is the corpus's original container.  It needs a classic
+    This is the 2-gram corpus's distribution container.  It needs a classic
     SparkContext; convert once to Parquet and read that afterwards.
     """
     rdd = spark.sparkContext.sequenceFile(

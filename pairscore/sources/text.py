@@ -1,4 +1,4 @@
-"""Text forms of the run's relations, as the original five-job run wrote them.
+"""Text forms of the run's relations, one line per row, as stage folders hold them.
 
 ``decade w1 w2<TAB>value`` for a pair and ``decade * N<TAB>total`` or
 ``decade * npmi<TAB>sum`` for a group's total row.  Counts are written as

@@ -18,9 +18,7 @@ CASES = [
     (stages.left_information_stage, sql.LEFT_INFORMATION_STAGE),
     (stages.npmi_stage, sql.NPMI_STAGE),
     (stages.npmi_sum_stage, sql.NPMI_SUM_STAGE),
-    (stages.write_pair_counts_by_decade, sql.PAIR_COUNT_STAGE.replace(
-        "UNION ALL\nSELECT decade, NULL, NULL, n, true FROM totals", "").replace(
-        ", false AS is_total", "")),
+    (stages.write_pair_counts_by_decade, sql.PAIR_COUNTS),
     (reports.relative_npmi_scores, sql.RELATIVE_NPMI_SCORES),
     (reports.perfect_pairs, sql.PERFECT_PAIRS),
     (reports.pairs_above_min_npmi, sql.PAIRS_ABOVE_MIN_NPMI),

@@ -153,8 +153,8 @@ def test_scaling_counts_keeps_npmi(spark):
             assert b[k].npmi == pytest.approx(a[k].npmi, abs=1e-12)
 
 
-def test_golden_published_scores(spark):
-    # Counts that reproduce five scores of the original run's 1520s output.
+def test_known_scores(spark):
+    # Known NPMI values of five 1520s pairs, with counts that reproduce them.
     cases = [((2, 2, 3, 3257), 0.9451734448055075), ((3, 3, 4, 3257), 0.9588434692170168),
              ((4, 4, 5, 3257), 0.9667062597585886), ((14, 14, 15, 3257), 0.9873396064183279),
              ((1, 57, 1, 3257), 0.5001520214388131)]
