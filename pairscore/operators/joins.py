@@ -18,11 +18,20 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    known_small: bool | None = None) -> DataFrame:
+    """Hint a broadcast when ``df`` is small.
+
+    ``known_small`` passes a decision already proven elsewhere (for example
+    a table with no more rows than one that was counted); otherwise the
+    rows are counted.
+    """
+    small = is_small(df, max_rows) if known_small is None else known_small
+    return F.broadcast(df) if small else df
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str],
-               how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+               known_small: bool | None = None) -> DataFrame:
     """Join ``big`` with a table expected to be small, broadcasting it if it is."""
-    return big.join(maybe_broadcast(small, max_rows), on, how)
+    return big.join(maybe_broadcast(small, max_rows, known_small), on, how)

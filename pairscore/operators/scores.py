@@ -16,20 +16,22 @@ from pairscore.operators.counts import left_marginals, right_marginals
 from pairscore.operators.joins import join_small
 
 
-def with_left_information(pairs: DataFrame, totals: DataFrame, group: str = "decade") -> DataFrame:
+def with_left_information(pairs: DataFrame, totals: DataFrame, group: str = "decade",
+                          totals_small: bool | None = None) -> DataFrame:
     """``group, w1, w2, c12, n, c1, left_info``: the second job's relation."""
-    joined = join_small(pairs, totals, group).join(left_marginals(pairs, group), [group, "w1"])
+    joined = join_small(pairs, totals, group, known_small=totals_small).join(left_marginals(pairs, group), [group, "w1"])
     return joined.select(group, "w1", "w2", "c12", "n", "c1",
                          S.left_info(F.col("n"), F.col("c1")).alias("left_info"))
 
 
-def score_pairs(pairs: DataFrame, totals: DataFrame, group: str = "decade") -> DataFrame:
+def score_pairs(pairs: DataFrame, totals: DataFrame, group: str = "decade",
+                totals_small: bool | None = None) -> DataFrame:
     """``group, w1, w2, c12, c1, c2, n, pmi, npmi`` for every counted pair.
 
     No pair is dropped: perfect pairs score 1, negative scores stay, and
     undefined scores are NULL.
     """
-    joined = (join_small(pairs, totals, group)
+    joined = (join_small(pairs, totals, group, known_small=totals_small)
               .join(left_marginals(pairs, group), [group, "w1"])
               .join(right_marginals(pairs, group), [group, "w2"]))
     c12, c1, c2, n = (F.col(c) for c in ("c12", "c1", "c2", "n"))
@@ -47,9 +49,10 @@ def npmi_sums(scored: DataFrame, group: str = "decade") -> DataFrame:
     return scored.groupBy(group).agg(F.sum("npmi").alias("npmi_sum"))
 
 
-def with_relative(scored: DataFrame, sums: DataFrame, group: str = "decade") -> DataFrame:
+def with_relative(scored: DataFrame, sums: DataFrame, group: str = "decade",
+                  sums_small: bool | None = None) -> DataFrame:
     """Adds ``npmi_sum`` and ``rel_npmi = npmi / npmi_sum`` (NULL for a zero sum)."""
-    joined = join_small(scored, sums, group)
+    joined = join_small(scored, sums, group, known_small=sums_small)
     return joined.withColumn("rel_npmi", S.relative(F.col("npmi"), F.col("npmi_sum")))
 
 

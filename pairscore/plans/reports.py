@@ -241,7 +241,7 @@ def top_first_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     run = corpus_run(spark, data_dir)
     firsts = counts.left_marginals(run.pairs).where(F.col("c1") > 0)
     ranked = top_k(firsts, ["decade"], [F.desc("c1"), F.col("w1").asc()], k)
-    with_n = join_small(ranked, run.totals, "decade")
+    with_n = join_small(ranked, run.totals, "decade", known_small=run.few_groups)
     return with_n.select("decade", "rank", F.col("w1").alias("word"),
                          F.col("c1").alias("c_first"),
                          (F.col("c1") / F.col("n")).alias("share"))

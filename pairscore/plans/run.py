@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.operators import counts, records, scores
+from pairscore.operators.joins import is_small
 from pairscore.operators.select import (check_threshold, literal_selection_predicate,
                                         selection_predicate)
 from pairscore.sources import text
@@ -55,26 +56,39 @@ class CollocationRun:
         return (self.count_stage.where(F.col("is_total"))
                 .select(self.group, F.col("c12").alias("n")))
 
+    @cached_property
+    def few_groups(self) -> bool:
+        """Whether per-group tables are small enough to broadcast.
+
+        Counted once on the group totals.  Score sums have at most one row
+        per group too, so the same answer bounds them.
+        """
+        return is_small(self.totals)
+
     @property
     def left_information(self) -> DataFrame:
         """Job 2's relation: ``c12, n, c1, left_info`` per pair."""
-        return scores.with_left_information(self.pairs, self.totals, self.group)
+        return scores.with_left_information(self.pairs, self.totals, self.group, self.few_groups)
 
     @cached_property
     def scored(self) -> DataFrame:
         """``group, w1, w2, c12, c1, c2, n, pmi, npmi``: the scored stage."""
-        return materialize(scores.score_pairs(self.pairs, self.totals, self.group),
+        return materialize(scores.score_pairs(self.pairs, self.totals, self.group, self.few_groups),
                            f"{self.work_dir}/scored")
 
-    @cached_property
+    @property
     def sums(self) -> DataFrame:
-        """``group, npmi_sum``: the score sum of each group (small)."""
-        return materialize(scores.npmi_sums(self.scored, self.group), f"{self.work_dir}/sums")
+        """``group, npmi_sum``: the score sum of each group, summed from the scored stage.
+
+        Two columns of the scored stage are read, partially summed per task
+        and combined in a shuffle of one row per group and task.
+        """
+        return scores.npmi_sums(self.scored, self.group)
 
     @property
     def relative(self) -> DataFrame:
         """The scored stage plus ``npmi_sum`` and ``rel_npmi``."""
-        return scores.with_relative(self.scored, self.sums, self.group)
+        return scores.with_relative(self.scored, self.sums, self.group, self.few_groups)
 
     @property
     def score_sum_stage(self) -> DataFrame:

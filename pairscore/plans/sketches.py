@@ -51,7 +51,7 @@ def frequent_pairs_sketch(spark: SparkSession, data_dir: str, share: float = 0.0
     exact count, which meets any error bound.
     """
     run = corpus_run(spark, data_dir)
-    with_n = join_small(run.pairs, run.totals, "decade")
+    with_n = join_small(run.pairs, run.totals, "decade", known_small=run.few_groups)
     return (with_n.where(F.col("c12") >= F.lit(share) * F.col("n"))
             .select("decade", "w1", "w2", F.col("c12").alias("est_c12")))
 

@@ -73,22 +73,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Give a narrow scan at least one partition per core of the cluster.
 
     A small file with one row group scans as a single task, which would
-    then parse every line alone.  A large corpus already scans in many
-    splits and is returned unchanged, so it is never shuffled for this.
+    then parse every line alone.  Rows are hashed on a unique ``key``:
+    unlike round-robin, that needs no sort to stay deterministic when a
+    task is retried.  A large corpus already scans in many splits and is
+    returned unchanged, so it is never shuffled for this.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, key)
     return df
 
 
 def read_gram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw corpus lines, spread over the cluster for parsing."""
-    return spread(read_table(spark, data_dir, "gram_lines"))
+    return spread(read_table(spark, data_dir, "gram_lines"), "rec_key")
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_scoring_has_no_window_over_a_decade_and_no_python(run):
 def test_selection_broadcasts_the_per_decade_sums(run):
     text = plan(run.collocations())
     assert "BroadcastHashJoin [decade" in text
-    assert "ReadSchema: struct<decade:int,npmi_sum:double>" in text
+    assert "partial_sum(npmi" in text
 
 
 def test_top_k_limits_each_task_before_the_shuffle(spark):
