@@ -36,4 +36,8 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back starts no footer-inference job.
+    reader = df.sparkSession.read
+    if not partition_by:
+        reader = reader.schema(df.schema)
+    return reader.parquet(path)
