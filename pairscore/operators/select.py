@@ -61,3 +61,38 @@ def strongest_first(score: str = "npmi") -> list[Column]:
 
 def weakest_first(score: str = "npmi") -> list[Column]:
     return [S.rounded(F.col(score)).asc(), F.col("w1").asc(), F.col("w2").asc()]
+
+
+def drop_perfect_pairs(scored: DataFrame) -> DataFrame:
+    """Remove pairs whose words occur only with each other (``c12 = c1 = c2``)."""
+    return scored.where(not_perfect())
+
+
+def above_min_npmi(scored: DataFrame, min_npmi: float) -> DataFrame:
+    """The absolute threshold alone, inclusive; perfect pairs are kept."""
+    return scored.where(F.col("npmi") >= F.lit(check_threshold("min_npmi", min_npmi)))
+
+
+def above_rel_npmi(relative: DataFrame, rel_min_npmi: float) -> DataFrame:
+    """The relative threshold alone, inclusive, on ``rel_npmi``."""
+    return relative.where(
+        F.col("rel_npmi") >= F.lit(check_threshold("rel_min_npmi", rel_min_npmi)))
+
+
+def select_collocations(relative: DataFrame, min_npmi: float, rel_min_npmi: float,
+                        literal: bool = False) -> DataFrame:
+    """Scored rows with ``rel_npmi`` that pass selection (one combined filter)."""
+    lo = check_threshold("min_npmi", min_npmi)
+    rel = check_threshold("rel_min_npmi", rel_min_npmi)
+    predicate = literal_selection_predicate(lo, rel) if literal else selection_predicate(lo, rel)
+    return relative.where(predicate)
+
+
+def filter_years(records: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Records with ``first <= year <= last``; a missing bound is open."""
+    keep = F.lit(True)
+    if first is not None:
+        keep = keep & (F.col("year") >= first)
+    if last is not None:
+        keep = keep & (F.col("year") <= last)
+    return records.where(keep)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pairscore.functions import scoring as S
 from pairscore.operators import counts, records
 from pairscore.operators.joins import join_small
-from pairscore.operators.select import (not_perfect, selection_predicate, strongest_first,
-                                        top_k, weakest_first)
+from pairscore.operators.select import (above_min_npmi, above_rel_npmi, filter_years, not_perfect,
+                                        selection_predicate, strongest_first, top_k,
+                                        weakest_first)
 from pairscore.plans.run import DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
 from pairscore.plans.stages import corpus_run
 from pairscore.sources.tables import read_gram_lines, read_stop_words
@@ -106,15 +107,14 @@ def pairs_above_min_npmi(spark: SparkSession, data_dir: str,
                          min_npmi: float = DEFAULT_MIN_NPMI) -> DataFrame:
     """The absolute threshold alone (perfect pairs kept)."""
     scored = corpus_run(spark, data_dir).scored
-    return scored.where(F.col("npmi") >= F.lit(float(min_npmi))).select("decade", "w1", "w2", "npmi")
+    return above_min_npmi(scored, min_npmi).select("decade", "w1", "w2", "npmi")
 
 
 def pairs_above_relative_npmi(spark: SparkSession, data_dir: str,
                               rel_min_npmi: float = 5e-5) -> DataFrame:
     """The relative threshold alone (perfect pairs kept)."""
     rel = corpus_run(spark, data_dir).relative
-    return (rel.where(F.col("rel_npmi") >= F.lit(float(rel_min_npmi)))
-            .select("decade", "w1", "w2", "rel_npmi"))
+    return above_rel_npmi(rel, rel_min_npmi).select("decade", "w1", "w2", "rel_npmi")
 
 
 def literal_float_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +269,7 @@ def collocations_until_year(spark: SparkSession, data_dir: str, last_year: int =
     from pairscore.plans.run import CollocationRun
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
     kept = records.kept_records(read_gram_lines(spark, data_dir), stops)
-    return CollocationRun(kept.where(F.col("year") <= last_year)).collocations(
-        min_npmi, rel_min_npmi)
+    return CollocationRun(filter_years(kept, last=last_year)).collocations(min_npmi, rel_min_npmi)
 
 
 def stop_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from pairscore.operators import counts, records, scores
 from pairscore.operators.joins import is_small
-from pairscore.operators.select import (check_threshold, literal_selection_predicate,
-                                        selection_predicate)
+from pairscore.operators.select import check_threshold, select_collocations
 from pairscore.sources import text
 from pairscore.sources.stages import materialize, new_run_dir
 
@@ -97,10 +96,7 @@ class CollocationRun:
     def selected(self, min_npmi: float = DEFAULT_MIN_NPMI,
                  rel_min_npmi: float = DEFAULT_REL_MIN_NPMI, literal: bool = False) -> DataFrame:
         """Scored rows that pass selection, with every score column kept."""
-        lo = check_threshold("min_npmi", min_npmi)
-        rel = check_threshold("rel_min_npmi", rel_min_npmi)
-        predicate = literal_selection_predicate(lo, rel) if literal else selection_predicate(lo, rel)
-        return self.relative.where(predicate)
+        return select_collocations(self.relative, min_npmi, rel_min_npmi, literal)
 
     def collocations(self, min_npmi: float = DEFAULT_MIN_NPMI,
                      rel_min_npmi: float = DEFAULT_REL_MIN_NPMI) -> DataFrame:

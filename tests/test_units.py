@@ -246,3 +246,28 @@ def test_stop_words_normalized(spark):
     got = {(r.list_name, r.word) for r in records.normalize_stop_words(
         stops_df(spark, ["The", " the ", "", "  ", "SYSTEM"])).collect()}
     assert got == {("default", "the"), ("default", "system")}
+
+
+def test_sequence_file_round_trip(spark):
+    from pairscore.sources.tables import read_sequence_lines
+    path = new_run_dir(spark, "seq-test") + "/lines"
+    rows = [((1 << 40) + i, line) for i, line in enumerate(KEPT_LINES + DROPPED_LINES)]
+    spark.sparkContext.parallelize(rows, 3).saveAsSequenceFile(path)
+    back = read_sequence_lines(spark, path)
+    assert [f.name for f in back.schema.fields] == ["rec_key", "value"]
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_named_filters(spark):
+    from pairscore.operators.select import (above_min_npmi, above_rel_npmi, drop_perfect_pairs,
+                                            filter_years)
+    run, rows = scored_rows(spark, KEPT_LINES)
+    assert {(r.w1, r.w2) for r in drop_perfect_pairs(run.scored).collect()} == {
+        (k[1], k[2]) for k, r in rows.items() if not (r.c12 == r.c1 == r.c2)}
+    assert {(r.w1, r.w2) for r in above_min_npmi(run.scored, 0.7).collect()} == {
+        ("fast", "car"), ("hocus", "pocus")}
+    assert {(r.w1, r.w2) for r in above_rel_npmi(run.relative, 2.0).collect()} == {
+        ("cold", "beer"), ("hot", "tea")}
+    years = {r.year for r in filter_years(records.parse_records(lines_df(spark, KEPT_LINES)),
+                                          1992, 2000).collect()}
+    assert years == {1992, 1993, 1994, 1995, 1999, 2000}
