@@ -197,10 +197,10 @@ SELECT d.decade, t.min_npmi,
        (SELECT count(*) FROM scored s WHERE s.decade = d.decade AND s.npmi IS NOT NULL
           AND NOT (c12 = c1 AND c12 = c2) AND round(s.npmi, 9) >= t.min_npmi) AS n_selected
 FROM (SELECT DISTINCT decade FROM scored WHERE npmi IS NOT NULL) d,
-     (SELECT unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS min_npmi) t"""
+     (SELECT CAST(unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS DOUBLE) AS min_npmi) t"""
 
 NPMI_HISTOGRAM = _BASE + """
-SELECT decade, CASE WHEN round(npmi, 9) >= 1 THEN 0.9 ELSE floor(round(npmi, 9) * 10) / 10 END AS bin_low,
+SELECT decade, CAST(CASE WHEN round(npmi, 9) >= 1 THEN 0.9 ELSE floor(round(npmi, 9) * 10) / 10 END AS DOUBLE) AS bin_low,
        count(*) AS n_pairs
 FROM scored WHERE npmi IS NOT NULL GROUP BY ALL"""
 
