@@ -328,3 +328,30 @@ def multiword_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     chains = colloc.join(best_next, ["decade", "w2"])
     return chains.select("decade", "w1", "w2", "w3", F.col("npmi").alias("npmi_first"),
                          "npmi_next", F.least("npmi", "npmi_next").alias("chain_npmi"))
+
+
+def decade_vocabulary(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Per decade: distinct kept words and how concentrated the first position is.
+
+    ``n_words`` counts distinct words in either position, ``n_first_words``
+    and ``n_second_words`` those in each position, and ``top_first_share``
+    the share of the decade's occurrences held by its ``k`` most frequent
+    first words.  A high share warns that the first-word marginal join
+    will meet hot keys; it sizes a run before scoring.
+    """
+    run = corpus_run(spark, data_dir)
+    words = run.pairs.select("decade", F.inline(F.array(
+        F.struct(F.col("w1").alias("word"), F.lit(1).alias("first"), F.lit(0).alias("second")),
+        F.struct(F.col("w2").alias("word"), F.lit(0).alias("first"), F.lit(1).alias("second")))))
+    per_word = words.groupBy("decade", "word").agg(F.max("first").alias("is_first"),
+                                                  F.max("second").alias("is_second"))
+    sizes = per_word.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("n_words"),
+        F.sum("is_first").cast("bigint").alias("n_first_words"),
+        F.sum("is_second").cast("bigint").alias("n_second_words"))
+    top = (top_k(counts.left_marginals(run.pairs), ["decade"], [F.desc("c1"), F.col("w1").asc()], k)
+           .groupBy("decade").agg(F.sum("c1").alias("_top")))
+    shares = join_small(top, run.totals, "decade", known_small=run.few_groups).select(
+        "decade", F.when(F.col("n") > 0, F.col("_top") / F.col("n")).alias("top_first_share"))
+    return sizes.join(shares, "decade").select(
+        "decade", "n_words", "n_first_words", "n_second_words", "top_first_share")

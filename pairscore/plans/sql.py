@@ -443,3 +443,14 @@ SELECT decade, w1, w2, npmi FROM sel"""
 
 PAIR_COUNTS = _BASE + """
 SELECT decade, w1, w2, c12 FROM pairs"""
+
+DECADE_VOCABULARY = _BASE + """,
+words AS (SELECT decade, w1 AS word, 1 AS f, 0 AS s FROM pairs UNION ALL SELECT decade, w2, 0, 1 FROM pairs),
+per_word AS (SELECT decade, word, max(f) AS f, max(s) AS s FROM words GROUP BY ALL),
+top AS (SELECT decade, sum(c1) AS top_c1 FROM (
+          SELECT decade, c1, row_number() OVER (PARTITION BY decade ORDER BY c1 DESC, w1 COLLATE "C") AS r
+          FROM lefts) WHERE r <= 100 GROUP BY decade)
+SELECT p.decade, count(*) AS n_words, CAST(sum(f) AS BIGINT) AS n_first_words,
+       CAST(sum(s) AS BIGINT) AS n_second_words,
+       CASE WHEN any_value(t.n) > 0 THEN any_value(top.top_c1) / any_value(t.n) END AS top_first_share
+FROM per_word p JOIN top USING (decade) JOIN totals t USING (decade) GROUP BY p.decade"""

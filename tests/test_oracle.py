@@ -46,6 +46,7 @@ CASES = [
     (reports.compare_threshold_runs, sql.COMPARE_THRESHOLD_RUNS),
     (reports.word_partners, sql.WORD_PARTNERS),
     (reports.rising_collocations, sql.RISING_COLLOCATIONS),
+    (reports.decade_vocabulary, sql.DECADE_VOCABULARY),
     (requests.validate_run_requests, sql.VALIDATE_RUN_REQUESTS),
     (resume.read_stage_lines, sql.READ_STAGE_LINES),
     (resume.stage_totals_check, sql.STAGE_TOTALS_CHECK),
