@@ -8,12 +8,11 @@ becomes part of every grouping key, so runs share a single corpus scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions.parsing import finite_number
 from pairscore.operators import records
-from pairscore.operators.joins import maybe_broadcast
 from pairscore.operators.select import selection_predicate
 from pairscore.plans.run import CollocationRun
 from pairscore.sources.stages import new_run_dir
@@ -53,21 +52,31 @@ def runnable_requests(requests: DataFrame) -> DataFrame:
             .select("run_id", "min_npmi", "rel_min_npmi", "first_year", "last_year"))
 
 
-def _runs_over(kept: DataFrame, runs: DataFrame, work_dir: str) -> DataFrame:
-    """Collocations of several runs at once, the run id leading every key."""
+def _runs_over(kept: DataFrame, runs: list[Row], work_dir: str) -> DataFrame:
+    """Collocations of a batch of runs at once, the run id leading every key.
+
+    The batch's year limits are inlined as a literal array; each record is
+    exploded into the runs whose limits contain its year, so no join is
+    needed to assign records to runs.
+    """
+    spark = kept.sparkSession
     year = F.col("year")
-    in_range = ((F.col("first_year").isNull() | (year >= F.col("first_year")))
-                & (F.col("last_year").isNull() | (year <= F.col("last_year"))))
-    limits = maybe_broadcast(runs.select("run_id", "first_year", "last_year"), MAX_RUNS_PER_PASS)
+    limits = F.array(*[F.struct(F.lit(r.run_id).cast("bigint").alias("run_id"),
+                                F.lit(r.first_year).cast("int").alias("first_year"),
+                                F.lit(r.last_year).cast("int").alias("last_year"))
+                       for r in runs])
+    matching = F.filter(limits, lambda r: (r["first_year"].isNull() | (year >= r["first_year"]))
+                        & (r["last_year"].isNull() | (year <= r["last_year"])))
     # One numeric key per (run, decade): decades are non-negative INTs.
-    tagged = (kept.join(limits, in_range)
-              .select((F.col("run_id") * _DECADE_SPAN + F.col("decade")).alias("run_decade"),
+    tagged = (kept.select(F.explode(matching).alias("_run"), "decade", "w1", "w2", "match_count")
+              .select((F.col("_run.run_id") * _DECADE_SPAN + F.col("decade")).alias("run_decade"),
                       "w1", "w2", "match_count"))
     run = CollocationRun(tagged, group="run_decade", work_dir=work_dir)
     rel = run.relative.withColumn("run_id", F.floor(F.col("run_decade") / _DECADE_SPAN))
-    thresholds = maybe_broadcast(runs.select("run_id", "min_npmi", "rel_min_npmi"),
-                                 MAX_RUNS_PER_PASS)
-    scored = rel.join(thresholds, "run_id")
+    thresholds = spark.createDataFrame(
+        [(r.run_id, r.min_npmi, r.rel_min_npmi) for r in runs],
+        "run_id BIGINT, min_npmi DOUBLE, rel_min_npmi DOUBLE")
+    scored = rel.join(F.broadcast(thresholds), "run_id")
     picked = scored.where(selection_predicate(F.col("min_npmi"), F.col("rel_min_npmi")))
     return picked.select("run_id", (F.col("run_decade") % _DECADE_SPAN).cast("int").alias("decade"),
                          "w1", "w2", "npmi")
@@ -84,12 +93,12 @@ def run_requested_collocations(spark: SparkSession, data_dir: str,
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
     kept = records.kept_records(read_gram_lines(spark, data_dir), stops)
     work = new_run_dir(spark, "requests")
-    ids = sorted(r.run_id for r in runs.select("run_id").collect())
-    batches = [ids[i:i + MAX_RUNS_PER_PASS] for i in range(0, len(ids), MAX_RUNS_PER_PASS)]
-    results = []
-    for i, batch in enumerate(batches):
-        part = runs.where(F.col("run_id").isin(batch))
-        results.append(_runs_over(kept, part, f"{work}/batch{i}"))
+    # Submitted runs are a short list kept by hand; their arguments, not data,
+    # come to the driver, and at most MAX_RUNS_PER_PASS share one corpus pass.
+    accepted = runs.orderBy("run_id").collect()
+    batches = [accepted[i:i + MAX_RUNS_PER_PASS]
+               for i in range(0, len(accepted), MAX_RUNS_PER_PASS)]
+    results = [_runs_over(kept, batch, f"{work}/batch{i}") for i, batch in enumerate(batches)]
     if not results:
         return spark.createDataFrame([], "run_id BIGINT, decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
     out = results[0]
