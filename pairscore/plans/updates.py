@@ -90,9 +90,13 @@ def touched_decades(updates: DataFrame) -> DataFrame:
 
 
 def publish_decades(collocations: DataFrame, path: str) -> None:
-    """Replace whole decade partitions of a stored result; others stay as they are."""
-    (collocations.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("decade").parquet(path))
+    """Replace whole decade partitions of a stored result; others stay as they are.
+
+    Rows are rebalanced on the decade first, so each decade is written as a
+    few well-sized files rather than one small file per task.
+    """
+    (collocations.hint("rebalance", "decade").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("decade").parquet(path))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -147,7 +147,7 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
     base = records.parse_records(read_gram_lines(spark, data_dir)).select(
         "ngram", "year", "match_count",
         (F.col("year") - F.col("year") % 10).cast("int").alias("decade"))
-    base.write.partitionBy("decade").parquet(base_path)
+    base.hint("rebalance", "decade").write.partitionBy("decade").parquet(base_path)
     base_run = CollocationRun(records.kept_from_records(spark.read.parquet(base_path), stops),
                               "decade", f"{work}/initial")
     U.publish_decades(base_run.collocations(min_npmi, rel_min_npmi), published)
