@@ -11,7 +11,7 @@ from pairscore.operators.joins import join_small
 from pairscore.operators.sampling import sample_records
 from pairscore.plans.run import CollocationRun
 from pairscore.plans.stages import corpus_run
-from pairscore.sources.stages import materialize, new_run_dir
+from pairscore.sources.stages import materialize
 from pairscore.sources.tables import read_gram_lines, read_stop_words
 
 # HyperLogLog++ relative standard deviation; 1% keeps every decade well
