@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairscore.functions import scoring as S
 from pairscore.functions.parsing import trim_space
+from pairscore.operators.joins import maybe_broadcast
 from pairscore.plans.run import CollocationRun
 from pairscore.plans.stages import corpus_run
 from pairscore.sources.tables import read_table
@@ -30,10 +31,17 @@ def latest_verdicts(judgments: DataFrame) -> DataFrame:
 
 
 def _with_run(pairs: DataFrame, run: CollocationRun) -> DataFrame:
-    """Adds the pair's ``npmi`` (NULL if unscored) and whether the run selects it."""
+    """Adds the pair's ``npmi`` (NULL if unscored) and whether the run selects it.
+
+    The scored stage is first narrowed to the judged pairs by a semi join
+    (broadcast when the judged keys are few), so the whole stage is never
+    shuffled to meet a small set of judgments.
+    """
     keys = ["decade", "w1", "w2"]
-    scores = run.scored.select(*keys, "npmi")
-    chosen = run.collocations().select(*keys, F.lit(True).alias("_selected"))
+    judged = maybe_broadcast(pairs.select(*keys).distinct())
+    scores = run.scored.join(judged, keys, "left_semi").select(*keys, "npmi")
+    chosen = (run.collocations().join(judged, keys, "left_semi")
+              .select(*keys, F.lit(True).alias("_selected")))
     joined = pairs.join(scores, keys, "left").join(chosen, keys, "left")
     return joined.withColumn("selected", F.coalesce("_selected", F.lit(False))).drop("_selected")
 
