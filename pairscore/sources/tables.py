@@ -82,8 +82,14 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     task is retried.  A large corpus already scans in many splits and is
     returned unchanged, so it is never shuffled for this.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot tell;
+        # the scan is then left as it is.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism, key)
     return df
 
