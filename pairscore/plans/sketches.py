@@ -70,33 +70,54 @@ def sampled_collocations(spark: SparkSession, data_dir: str, fraction: float = 0
     return CollocationRun(records.kept_records(lines, stops)).collocations()
 
 
-def connected_words(edges: DataFrame, work_dir: str, group: str = "decade",
-                    max_rounds: int = 100) -> DataFrame:
-    """``group, word, cluster``: min-label propagation over an undirected edge list.
+def _both_ways(edges: DataFrame, group: str) -> DataFrame:
+    """Undirected ``a, b`` edges as directed ``src, dst`` rows in both directions."""
+    return (edges.select(group, F.col("a").alias("src"), F.col("b").alias("dst"))
+            .unionByName(edges.select(group, F.col("b").alias("src"), F.col("a").alias("dst")))
+            .distinct())
+
 
-    Each round every word takes the smallest label among itself and its
-    neighbours: one join and one aggregation.  Labels are written to the
-    work folder after each round, so lineage stays one round deep, and the
-    loop stops when a round changes no label.
+def connected_words(edges: DataFrame, work_dir: str, group: str = "decade",
+                    max_rounds: int = 200) -> DataFrame:
+    """``group, word, cluster``: connected components of an undirected word graph.
+
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) contract each component to a
+    star around its smallest word in O(log^2 n) rounds.  Each step is one
+    aggregation and one join, and every node emits edges only towards the
+    minimum of its neighbourhood, so no step enumerates pairs of neighbours.
+    Each round's edges are written to the work folder, which keeps lineage
+    one round deep; the loop stops when a round leaves the edges unchanged.
     """
-    spark = edges.sparkSession
-    both = edges.select(group, F.col("w1").alias("src"), F.col("w2").alias("dst")).unionByName(
-        edges.select(group, F.col("w2").alias("src"), F.col("w1").alias("dst")))
-    both = materialize(both.distinct(), f"{work_dir}/edges")
-    labels = materialize(
-        both.groupBy(group, "src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-        .withColumnRenamed("src", "word"), f"{work_dir}/labels0")
+    keys = [group, "src", "dst"]
+    nodes = (edges.select(group, F.col("w1").alias("word"))
+             .unionByName(edges.select(group, F.col("w2").alias("word"))).distinct())
+    plain = edges.select(group, F.col("w1").alias("a"), F.col("w2").alias("b")).where(
+        F.col("a") != F.col("b"))
+    current = materialize(_both_ways(plain, group), f"{work_dir}/edges0")
     for i in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("word", "src"), [group, "src"]).groupBy(
-            group, F.col("dst").alias("word")).agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, [group, "word"], "left").select(
-            group, "word", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"))
-        updated = materialize(updated, f"{work_dir}/labels{i}")
-        labels = updated.select(group, "word", "label")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "cluster")
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+        # Large star: link every larger neighbour of u to the minimum of u's neighbourhood.
+        low = current.groupBy(group, "src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+        large = (current.join(low, [group, "src"]).where(F.col("dst") > F.col("src"))
+                 .select(group, F.col("dst").alias("a"), F.col("m").alias("b")))
+        large = materialize(_both_ways(large, group), f"{work_dir}/large{i}")
+        # Small star: link u and its smaller neighbours to the smallest of them.
+        smaller = large.where(F.col("dst") < F.col("src"))
+        least = smaller.groupBy(group, "src").agg(F.min("dst").alias("m"))
+        small = (smaller.join(least, [group, "src"])
+                 .select(group, F.col("dst").alias("a"), F.col("m").alias("b"))
+                 .where(F.col("a") != F.col("b"))
+                 .unionByName(least.select(group, F.col("src").alias("a"), F.col("m").alias("b"))))
+        updated = materialize(_both_ways(small, group), f"{work_dir}/small{i}")
+        changed = (updated.join(current, keys, "left_anti").limit(1).count() > 0
+                   or current.join(updated, keys, "left_anti").limit(1).count() > 0)
+        current = updated
+        if not changed:
+            centre = current.groupBy(group, F.col("src").alias("word")).agg(
+                F.min("dst").alias("_nearest"))
+            return nodes.join(centre, [group, "word"], "left").select(
+                group, "word", F.least(F.col("word"), F.coalesce("_nearest", "word")).alias("cluster"))
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def collocation_word_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,3 +271,13 @@ def test_named_filters(spark):
     years = {r.year for r in filter_years(records.parse_records(lines_df(spark, KEPT_LINES)),
                                           1992, 2000).collect()}
     assert years == {1992, 1993, 1994, 1995, 1999, 2000}
+
+
+def test_connected_words_on_a_long_chain(spark):
+    # A path of 80 words whose labels are out of order along the path, plus a triangle.
+    words = [f"w{(i * 37) % 80:02d}" for i in range(80)]
+    edges = [(1, a, b) for a, b in zip(words, words[1:])]
+    edges += [(1, "ta", "tb"), (1, "tb", "tc"), (1, "tc", "ta")]
+    df = spark.createDataFrame(edges, "decade INT, w1 STRING, w2 STRING")
+    got = {r.word: r.cluster for r in connected_words(df, new_run_dir(spark, "chain")).collect()}
+    assert got == {**{w: "w00" for w in words}, "ta": "ta", "tb": "ta", "tc": "ta"}
