@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, data_dir)``.  Rankings use a row-number window
 with a limit, which Spark executes as a per-task group limit before the
-shuffle; full per-decade numbering splits each decade into score buckets
+shuffle; full per-decade numbering uses one global range-partitioned sort,
 so that no decade is ever sorted inside a single task.
 """
 
@@ -19,6 +19,7 @@ from pairscore.operators.select import (above_min_npmi, above_rel_npmi, filter_y
                                         weakest_first)
 from pairscore.plans.run import DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
 from pairscore.plans.stages import corpus_run
+from pairscore.sources.stages import materialize, new_run_dir
 from pairscore.sources.tables import read_gram_lines, read_stop_words
 
 THRESHOLD_STEPS = [i / 10 for i in range(10)]
@@ -42,25 +43,35 @@ def weakest_collocations_per_decade(spark: SparkSession, data_dir: str, k: int =
 
 
 def number_within_groups(df: DataFrame, group: str, score: str, name: str = "pos",
-                         buckets_per_unit: int = 10_000) -> DataFrame:
+                         work_dir: str | None = None) -> DataFrame:
     """Number rows 1..m per group by (rounded score, w1, w2) ascending.
 
-    Rows are split into narrow score buckets; each bucket is numbered on
-    its own and shifted by the sizes of the group's earlier buckets, a
-    small table of at most ``2 * buckets_per_unit + 1`` rows per group for
-    scores in [-1, 1].
+    One global sort on the full key, which is unique per row, so range
+    partitioning can split any crowded group or score across tasks.  In
+    the sorted output each row's record number within its partition is the
+    lower 33 bits of ``monotonically_increasing_id``; the numbers are fixed
+    by writing the sorted rows once.  Positions are then shifted by two
+    small tables: rows before each partition, and each group's first
+    position.
     """
-    r = S.rounded(F.col(score))
-    bucketed = df.withColumn("_bucket", F.floor(r * buckets_per_unit))
-    local = bucketed.withColumn("_local", F.row_number().over(
-        Window.partitionBy(group, "_bucket").orderBy(r, F.col("w1"), F.col("w2"))))
-    sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
-        Window.partitionBy(group).orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = join_small(local, offsets.select(group, "_bucket", "_offset"), [group, "_bucket"])
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_bucket", "_local", "_offset")
+    spark = df.sparkSession
+    path = f"{work_dir or new_run_dir(spark, 'numbering')}/sorted"
+    ordered = df.withColumn("_r", S.rounded(F.col(score))).orderBy(group, "_r", "w1", "w2")
+    tagged = ordered.select("*", F.spark_partition_id().cast("bigint").alias("_part"),
+                            F.monotonically_increasing_id().alias("_id"))
+    tagged = materialize(tagged.withColumn(
+        "_idx", F.col("_id") - F.shiftleft(F.col("_part"), 33)).drop("_id"), path)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per sort partition: bounded by the partition count, not the data.
+    before = sizes.select("_part", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_before"))
+    placed = join_small(tagged, before, "_part").withColumn(
+        "_global", F.col("_before") + F.col("_idx"))
+    starts = placed.groupBy(group).agg(F.min("_global").alias("_start"))
+    numbered = join_small(placed, starts, group).withColumn(
+        name, (F.col("_global") - F.col("_start") + 1).cast("int"))
+    return numbered.drop("_r", "_part", "_idx", "_before", "_global", "_start")
 
 
 def ordered_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

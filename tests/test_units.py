@@ -202,12 +202,20 @@ def test_stage_reader_skips_attempts_and_cut_lines(spark):
     assert got == [(1, "red", 8, False), (2, None, 40880948, True)]
 
 
-def test_bucketed_numbering_matches_plain_row_number(spark):
+def test_sorted_numbering_matches_plain_row_number(spark):
     rows = [(d, f"w{i % 7}", f"v{i}", round(((i * 37) % 200) / 100 - 1, 3)) for d in (1, 2)
             for i in range(300)]
     df = spark.createDataFrame(rows, "decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
-    got = {(r.decade, r.w1, r.w2): r.pos for r in
-           number_within_groups(df, "decade", "npmi", buckets_per_unit=3).collect()}
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        numbered = number_within_groups(df.repartition(7), "decade", "npmi")
+        got = {(r.decade, r.w1, r.w2): r.pos for r in numbered.collect()}
+        sorted_parts = spark.read.parquet(
+            numbered.inputFiles()[0].rsplit("/", 1)[0]).select("_part").distinct().count()
+    finally:
+        spark.conf.unset(key)
+    assert sorted_parts > 1
     for d in (1, 2):
         ordered = sorted((r for r in rows if r[0] == d), key=lambda r: (round(r[3], 9), r[1], r[2]))
         for pos, r in enumerate(ordered, start=1):
