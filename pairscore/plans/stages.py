@@ -14,7 +14,7 @@ from pairscore.operators import records
 from pairscore.plans.run import (DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI, CollocationRun,
                                  find_collocations, run_collocations)
 from pairscore.sources import text
-from pairscore.sources.stages import materialize, new_run_dir
+from pairscore.sources.stages import materialize, new_run_dir, new_version, read_newest
 from pairscore.sources.tables import read_gram_lines, read_stop_words
 
 
@@ -73,14 +73,24 @@ def collocation_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-def write_pair_counts(pairs: DataFrame, path: str, group: str = "decade") -> None:
-    """Write pair counts partitioned by ``group``; a rerun replaces written groups.
+def write_pair_counts(pairs: DataFrame, path: str, group: str = "decade") -> str:
+    """Write pair counts as a new version under ``path``, partitioned by ``group``.
 
-    Rows are rebalanced on the group column first, so each group is written
-    as a few well-sized files and a crowded group is split across tasks.
+    A rerun adds a newer version; ``read_pair_counts`` takes each group from
+    the newest version that holds it, so rewritten groups replace the old
+    ones and are never doubled, and no earlier file is deleted.  Rows are
+    rebalanced on the group column first, so each group is written as a few
+    well-sized files and a crowded group is split across tasks.
     """
-    (pairs.hint("rebalance", group).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(group).parquet(path))
+    version = new_version(path)
+    pairs.hint("rebalance", group).write.mode("errorifexists").partitionBy(group).parquet(version)
+    return version
+
+
+def read_pair_counts(spark: SparkSession, path: str, group: str = "decade") -> DataFrame:
+    """The newest committed version of every group under ``path``."""
+    return read_newest(spark, path, [group],
+                       f"{group} INT, w1 STRING, w2 STRING, c12 BIGINT")
 
 
 def write_pair_counts_by_decade(spark: SparkSession, data_dir: str,
@@ -89,8 +99,7 @@ def write_pair_counts_by_decade(spark: SparkSession, data_dir: str,
     run = corpus_run(spark, data_dir)
     path = output_dir or f"{run.work_dir}/pair_counts_by_decade"
     write_pair_counts(run.pairs, path)
-    return (spark.read.parquet(path)
-            .select(F.col("decade").cast("int"), "w1", "w2", "c12"))
+    return read_pair_counts(spark, path).select(F.col("decade").cast("int"), "w1", "w2", "c12")
 
 
 def parse_gram_records(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pairscore.operators import records
 from pairscore.operators.joins import maybe_broadcast
 from pairscore.plans.run import CollocationRun, DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
-from pairscore.sources.stages import new_run_dir
+from pairscore.sources.stages import new_run_dir, new_version, read_newest
 from pairscore.sources.tables import read_gram_lines, read_stop_words, read_table
 
 LATE_AFTER_MICROS = 72 * 3600 * 1_000_000
@@ -60,12 +60,17 @@ def merge_records(base_records: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def merge_updates_into_records(spark: SparkSession, data_dir: str,
                                output_dir: str | None = None) -> DataFrame:
-    """The merged records table, written (overwriting) and read back."""
+    """The merged records table, written as a new version and read back.
+
+    Each run writes a new ``version=<id>`` folder under ``output_dir``; a
+    rerun with the same updates writes the same rows again, and earlier
+    versions are left in place.
+    """
     base = records.parse_records(read_gram_lines(spark, data_dir))
     merged = merge_records(base, parsed_updates(read_table(spark, data_dir, "gram_updates")))
-    path = output_dir or f"{new_run_dir(spark, 'merge')}/records"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = new_version(output_dir or f"{new_run_dir(spark, 'merge')}/records")
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def update_touched_decades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +95,21 @@ def touched_decades(updates: DataFrame) -> DataFrame:
 
 
 def publish_decades(collocations: DataFrame, path: str) -> None:
-    """Replace whole decade partitions of a stored result; others stay as they are.
+    """Publish the given decades as a new committed version; other decades stay as stored.
 
-    Rows are rebalanced on the decade first, so each decade is written as a
-    few well-sized files rather than one small file per task.
+    Readers take each decade from the newest committed version that holds
+    it, so a refreshed decade becomes visible whole, only once its write has
+    committed, and nothing earlier is deleted.  Rows are rebalanced on the
+    decade first, so each decade is written as a few well-sized files.
     """
-    (collocations.hint("rebalance", "decade").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("decade").parquet(path))
+    (collocations.hint("rebalance", "decade").write.mode("errorifexists")
+     .partitionBy("decade").parquet(new_version(path)))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("decade").cast("int"), "w1", "w2", "npmi")
+    published = read_newest(spark, path, ["decade"],
+                            "decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
+    return published.select(F.col("decade").cast("int"), "w1", "w2", "npmi")
 
 
 def refresh_decades(stored_path: str, merged: DataFrame, decades: DataFrame,

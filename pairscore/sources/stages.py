@@ -8,9 +8,11 @@ executor recomputes from the stage, not from the raw corpus.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +43,37 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     if not partition_by:
         reader = reader.schema(df.schema)
     return reader.parquet(path)
+
+
+def new_version(path: str) -> str:
+    """A new ``version=<id>`` folder under ``path``; ids sort by creation time.
+
+    Outputs that reruns must replace are written as versions, never over
+    earlier files: readers take the newest version, and nothing is deleted.
+    """
+    return f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` whose write job committed (``_SUCCESS``)."""
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(marker) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def read_newest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Rows of the newest committed ``version=`` folder for each value of ``keys``.
+
+    Only committed versions are read, so a write that stopped half-way is
+    never seen; for each key the newest of them wins.  ``schema`` names the
+    data columns, used when nothing has been committed yet.
+    """
+    folders = committed_folders(spark, f"{path.rstrip('/')}/version=*")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    table = spark.read.option("basePath", path).parquet(*folders)
+    newest = table.select(*keys, "version").distinct().groupBy(*keys).agg(
+        F.max("version").alias("version"))
+    return table.join(newest, [*keys, "version"], "left_semi").drop("version")

@@ -21,7 +21,7 @@ from pairscore.operators import records
 from pairscore.operators.joins import maybe_broadcast
 from pairscore.plans import updates as U
 from pairscore.plans.run import CollocationRun, DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
-from pairscore.sources.stages import new_run_dir
+from pairscore.sources.stages import committed_folders, new_run_dir, new_version
 from pairscore.sources.tables import (GRAM_UPDATES, read_gram_lines, read_stop_words,
                                       table_path)
 
@@ -56,17 +56,33 @@ def _run_to_end(query) -> None:
 def append_changes_log(stream: DataFrame, log_path: str, checkpoint: str) -> None:
     """Run an update-mode aggregation to the end, logging each batch's changed rows."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/_batch={batch_id}")
+        write_batch_once(batch, f"{log_path}/_batch={batch_id}")
 
     query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run_to_end(query)
 
 
+def write_batch_once(batch: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write a micro-batch as a committed version, unless a replay already committed it.
+
+    A restarted stream replays its last unfinished batch with the same
+    rows; a committed earlier attempt is kept and the replay writes nothing.
+    """
+    spark = batch.sparkSession
+    if committed_folders(spark, f"{folder}/version=*"):
+        return
+    writer = batch.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(new_version(folder))
+
+
 def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str],
                 values: Sequence[str]) -> DataFrame:
-    """The newest logged row of each key."""
-    log = spark.read.parquet(log_path)
+    """The newest logged row of each key, over committed batch versions only."""
+    folders = committed_folders(spark, f"{log_path}/_batch=*/version=*")
+    log = spark.read.option("basePath", log_path).parquet(*folders)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
@@ -147,17 +163,22 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
     base = records.parse_records(read_gram_lines(spark, data_dir)).select(
         "ngram", "year", "match_count",
         (F.col("year") - F.col("year") % 10).cast("int").alias("decade"))
-    base.hint("rebalance", "decade").write.partitionBy("decade").parquet(base_path)
-    base_run = CollocationRun(records.kept_from_records(spark.read.parquet(base_path), stops),
-                              "decade", f"{work}/initial")
-    U.publish_decades(base_run.collocations(min_npmi, rel_min_npmi), published)
+    # A restart finds the base tables committed by the first start and keeps them.
+    if not committed_folders(spark, base_path):
+        base.hint("rebalance", "decade").write.partitionBy("decade").parquet(base_path)
+    if not committed_folders(spark, f"{published}/version=*"):
+        base_run = CollocationRun(records.kept_from_records(spark.read.parquet(base_path), stops),
+                                  "decade", f"{work}/initial-{uuid.uuid4().hex}")
+        U.publish_decades(base_run.collocations(min_npmi, rel_min_npmi), published)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = U.parsed_updates(batch).withColumn(
             "decade", (F.col("year") - F.col("year") % 10).cast("int"))
-        parsed.write.mode("overwrite").partitionBy("decade").parquet(f"{log_path}/_batch={batch_id}")
+        write_batch_once(parsed, f"{log_path}/_batch={batch_id}", partition_by="decade")
         touched = maybe_broadcast(parsed.select("decade").distinct())
-        logged = spark.read.parquet(log_path).join(touched, "decade", "left_semi")
+        folders = committed_folders(spark, f"{log_path}/_batch=*/version=*")
+        logged = (spark.read.option("basePath", log_path).parquet(*folders)
+                  .join(touched, "decade", "left_semi"))
         base_rows = spark.read.parquet(base_path).join(touched, "decade", "left_semi")
         merged = U.merge_records(base_rows, logged)
         U.refresh_decades(published, merged, touched, stops, min_npmi, rel_min_npmi,

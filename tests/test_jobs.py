@@ -184,9 +184,12 @@ def test_update_stream_restart_counts_once(spark):
 
 
 def test_streaming_refresh_equals_batch_refresh(spark):
-    a = live.stream_collocations_with_updates(spark, data_dir("sf0.001")).collect()
+    work = new_run_dir(spark, "live-restart")
+    a = live.stream_collocations_with_updates(spark, data_dir("sf0.001"), work_dir=work).collect()
     b = refresh_collocations_after_merge(spark, data_dir("sf0.001")).collect()
     assert sorted(a) == sorted(b)
+    again = live.stream_collocations_with_updates(spark, data_dir("sf0.001"), work_dir=work)
+    assert sorted(again.collect()) == sorted(b)
 
 
 def test_classifier_rates_every_scored_pair(spark, scored):

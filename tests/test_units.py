@@ -289,3 +289,15 @@ def test_connected_words_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "decade INT, w1 STRING, w2 STRING")
     got = {r.word: r.cluster for r in connected_words(df, new_run_dir(spark, "chain")).collect()}
     assert got == {**{w: "w00" for w in words}, "ta": "ta", "tb": "ta", "tc": "ta"}
+
+
+def test_rewriting_some_decades_replaces_only_those(spark):
+    from pairscore.plans.stages import read_pair_counts, write_pair_counts
+    path = new_run_dir(spark, "pair-versions") + "/pairs"
+    first = spark.createDataFrame([(1990, "red", "wine", 8), (2000, "hot", "tea", 4)],
+                                  "decade INT, w1 STRING, w2 STRING, c12 BIGINT")
+    write_pair_counts(first, path)
+    write_pair_counts(spark.createDataFrame([(1990, "red", "wine", 9), (1990, "red", "car", 2)],
+                                            "decade INT, w1 STRING, w2 STRING, c12 BIGINT"), path)
+    got = sorted((r.decade, r.w1, r.w2, r.c12) for r in read_pair_counts(spark, path).collect())
+    assert got == [(1990, "red", "car", 2), (1990, "red", "wine", 9), (2000, "hot", "tea", 4)]
