@@ -109,8 +109,9 @@ def connected_words(edges: DataFrame, work_dir: str, group: str = "decade",
                  .where(F.col("a") != F.col("b"))
                  .unionByName(least.select(group, F.col("src").alias("a"), F.col("m").alias("b"))))
         updated = materialize(_both_ways(small, group), f"{work_dir}/small{i}")
-        changed = (updated.join(current, keys, "left_anti").limit(1).count() > 0
-                   or current.join(updated, keys, "left_anti").limit(1).count() > 0)
+        # Both edge sets are distinct: equal sizes and one-way containment mean equality.
+        changed = (updated.count() != current.count()
+                   or updated.join(current, keys, "left_anti").limit(1).count() > 0)
         current = updated
         if not changed:
             centre = current.groupBy(group, F.col("src").alias("word")).agg(
