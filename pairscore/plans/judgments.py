@@ -132,34 +132,49 @@ def rater_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_agree", F.lit(0)).cast("bigint").alias("n_agree"))
 
 
-def collocation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every scored pair as a likely collocation with a trained model.
+FEATURES = ["npmi", "f_pmi", "f_c12", "f_c1", "f_c2", "f_share", "f_perfect"]
 
-    A logistic regression (Spark ML, trained on the executors) learns the
-    latest verdicts from score-based features: NPMI, PMI, the log counts and
-    the pair's share of its decade.  Every pair with a score is then rated;
-    ``probability`` is the model's chance of 'good'.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    run = corpus_run(spark, data_dir)
-    keys = ["decade", "w1", "w2"]
-    features = run.relative.where(F.col("npmi").isNotNull()).select(
-        *keys, "npmi",
+def classifier_features(run: CollocationRun) -> DataFrame:
+    """Score-based features of every pair with a score: NPMI, PMI, log counts, share, perfect."""
+    return run.relative.where(F.col("npmi").isNotNull()).select(
+        "decade", "w1", "w2", "npmi",
         F.col("pmi").alias("f_pmi"),
         F.log1p("c12").alias("f_c12"), F.log1p("c1").alias("f_c1"), F.log1p("c2").alias("f_c2"),
         F.coalesce(F.col("c12") / F.col("n"), F.lit(0.0)).alias("f_share"),
         S.is_perfect(F.col("c12"), F.col("c1"), F.col("c2")).cast("double").alias("f_perfect"))
-    cols = ["npmi", "f_pmi", "f_c12", "f_c1", "f_c2", "f_share", "f_perfect"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    verdicts = latest_verdicts(read_table(spark, data_dir, "pair_judgments"))
-    train = assembler.transform(
-        features.join(verdicts, keys).withColumn(
-            "label", (F.col("verdict") == "good").cast("double")))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
-    rated = model.transform(assembler.transform(features))
-    return rated.select(*keys, "npmi",
+
+
+def train_classifier(features: DataFrame, verdicts: DataFrame):
+    """Fit a logistic regression (Spark ML, on the executors) to verdicts on featured pairs."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    labelled = features.join(verdicts, ["decade", "w1", "w2"]).withColumn(
+        "label", (F.col("verdict") == "good").cast("double"))
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                                LogisticRegression(maxIter=50, regParam=0.01)])
+    return pipeline.fit(labelled)
+
+
+def rate_pairs(model, features: DataFrame) -> DataFrame:
+    """``decade, w1, w2, npmi, probability, likely_collocation`` for every featured pair."""
+    from pyspark.ml.functions import vector_to_array
+
+    rated = model.transform(features)
+    return rated.select("decade", "w1", "w2", "npmi",
                         vector_to_array("probability")[1].alias("probability"),
                         (F.col("prediction") == 1.0).alias("likely_collocation"))
+
+
+def collocation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every scored pair as a likely collocation with a trained model.
+
+    A logistic regression learns the latest verdicts from score-based
+    features; every pair with a score is then rated, ``probability`` being
+    the model's chance of 'good'.
+    """
+    features = classifier_features(corpus_run(spark, data_dir))
+    verdicts = latest_verdicts(read_table(spark, data_dir, "pair_judgments"))
+    return rate_pairs(train_classifier(features, verdicts), features)

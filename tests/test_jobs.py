@@ -196,3 +196,20 @@ def test_classifier_rates_every_scored_pair(spark, scored):
     rated = judgments.collocation_classifier(spark, data_dir(SF)).collect()
     assert len(rated) == sum(1 for r in scored.values() if r.npmi is not None)
     assert all(0.0 <= r.probability <= 1.0 for r in rated)
+
+
+def test_classifier_held_out_accuracy(spark):
+    from pairscore.sources.tables import read_table
+    run = stages.corpus_run(spark, data_dir("sf0.1"))
+    features = judgments.classifier_features(run)
+    verdicts = judgments.latest_verdicts(read_table(spark, data_dir("sf0.1"), "pair_judgments"))
+    labelled = verdicts.join(features.select("decade", "w1", "w2"), ["decade", "w1", "w2"])
+    fold = F.pmod(F.xxhash64("decade", "w1", "w2"), F.lit(10)) < 7
+    model = judgments.train_classifier(features, labelled.where(fold))
+    held_out = labelled.where(~fold)
+    rated = judgments.rate_pairs(model, features).join(held_out, ["decade", "w1", "w2"]).collect()
+    assert len(rated) >= 40
+    correct = sum(r.likely_collocation == (r.verdict == "good") for r in rated)
+    good = sum(r.verdict == "good" for r in rated)
+    majority = max(good, len(rated) - good)
+    assert correct >= majority
