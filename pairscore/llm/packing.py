@@ -35,6 +35,7 @@ END_OF_DOCUMENT = 1
 SEQUENCES_PER_TASK = 1 << 40
 #: Words whose token ids a process remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 1000
 #: Tokens of finished sequences held before they are passed on.
 OUTPUT_TOKENS = 1 << 19
 
@@ -56,8 +57,28 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [token.content for token in
                         self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes that each token stands for; the vocabulary writes every byte as one character.
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.widths[number] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: those with a plain space before them end to end, then cut apart."""
+        plain = [word for word in words if word[:1] == " " and word[1:2].strip()]
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[first:first + WORDS_AT_ONCE]
+            ids = np.frombuffer(self._encode(["".join(part)])[0], "<u4")
+            ends = np.cumsum([len(word.encode()) for word in part])
+            cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends, "left") + 1
+            start = 0
+            for word, end in zip(part, cuts.tolist()):
+                self.known[word] = ids[start:end].tobytes()
+                start = end
+        others = [word for word in words if word not in self.known]
+        self.known.update(zip(others, self._encode(others)))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes() for found in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,8 +90,8 @@ class WordIds:
         split = [None if WIDE_GAP.search(text) or any(token in text for token in self.special)
                  else text.replace(" ", "\0 ").split("\0") if "\0" not in text else None
                  for text in texts]
-        new = list({word for words in split if words for word in words} - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(list({word for words in split if words for word in words}
+                         - self.known.keys()))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for text, words in zip(texts, split):
             parts = self._encode([text]) if words is None else map(self.known.__getitem__, words)
