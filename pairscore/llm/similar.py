@@ -30,12 +30,14 @@ from pairscore.plans.sketches import connected_words
 from pairscore.sources.stages import materialize, new_run_dir
 
 #: Coordinates of the points in the trees, and documents per leaf and nodes per parent.
-DIMENSIONS = 16
+DIMENSIONS = 64
 FAN_OUT = 32
 #: A shingle found in so many documents counts as common; common shingles are the last that
 #: documents are matched by.  Which ones are known changes the cost, never the result.
 COMMON = 50
 COMMON_SHINGLES = 100_000
+#: With how many others of a large group of copies a document is compared at first.
+PIVOTS = 16
 #: Documents that are compared within one task at a time.
 CELL = 2048
 
@@ -59,11 +61,24 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
     The number of groups is a power of two, so a longer vector folds into a
     shorter one.  255 stands for 255 or more.
     """
-    width = 1 << max(int(len(shingles)).bit_length() - 1, 4)
+    width = max(1 << max(len(shingles).bit_length() - 1, 0), DIMENSIONS)
     counts = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.minimum(counts, 255).astype(np.uint8)
 
 
+def as_point(counts: np.ndarray) -> np.ndarray:
+    """A count vector folded to ``DIMENSIONS`` coordinates of one byte."""
+    return np.minimum(counts.astype(np.int64).reshape(-1, DIMENSIONS).sum(axis=0), 255).astype(np.uint8)
+
+
+def as_points(column: pa.Array) -> np.ndarray:
+    """Points of many rows; 255 or more becomes a number that bounds nothing."""
+    points = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+    points = points.reshape(-1, DIMENSIONS).astype(np.int32)
+    points[points == 255] = 1 << 20
+    return points
+
+
 def most_shared(a: np.ndarray, b: np.ndarray) -> int:
     """The most shingles that the sets of two count vectors can share."""
     width = min(len(a), len(b))
@@ -109,9 +124,7 @@ def describe_documents(texts: DataFrame) -> DataFrame:
         for part, content in text_slices(batches):
             shingles, offsets = shingle_sets(content)
             vectors = [count_vector(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
-            points = [v.astype("<u4").reshape(-1, DIMENSIONS).sum(axis=0, dtype="<u4").tobytes()
-                      if v.max() < 255 else np.full(DIMENSIONS, 2**31 - 1, "<u4").tobytes()
-                      for v in vectors]
+            points = [as_point(vector).tobytes() for vector in vectors]
             yield pa.record_batch({
                 "doc_id": part.column(0), "n_shingles": pa.array(np.diff(offsets)),
                 "set_id": pa.array(set_ids(shingles, offsets)), "point": pa.array(points),
@@ -233,19 +246,26 @@ class NearDuplicates:
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
     def _shared_shingles(self) -> DataFrame:
-        """The rare shingles that several sets have, with the least set of each part as pivot."""
+        """The rare shingles that several sets have, with one set of each part as pivot.
+
+        Which set that is depends on the shingle, so a document meets up to ``PIVOTS``
+        others of a large group of copies and nearly surely links to one.
+        """
         part = Window.partitionBy("shingle", "part")
-        rows = rare_shingles(self.texts, common_shingles(self.texts))
+        rows = rare_shingles(self.texts, common_shingles(self.texts)).withColumn(
+            "place", F.struct(F.xxhash64("set_id", F.col("shingle") % PIVOTS), "set_id"))
         return self._keep(
-            rows.withColumn("pivot", F.min("set_id").over(part))
-            .withColumn("last", F.max("set_id").over(part))
-            .where((F.col("pivot") < F.col("last")) | (F.col("parts") > 1)).drop("last"), "shared")
+            rows.withColumn("pivot", F.min("place").over(part)["set_id"])
+            .withColumn("last", F.max("place").over(part)["set_id"])
+            .where((F.col("pivot") != F.col("last")) | (F.col("parts") > 1))
+            .drop("last", "place"), "shared")
 
     def _stars(self, shared: DataFrame) -> DataFrame:
         """Pairs of each set with its pivot, and of pivots of one shingle with the least."""
         pivots = shared.where("parts > 1").select("shingle", "pivot").distinct()
         least = pivots.groupBy("shingle").agg(F.min("pivot").alias("a"))
-        return (shared.select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
+        return (shared.select(F.least("pivot", "set_id").alias("a"),
+                              F.greatest("pivot", "set_id").alias("b"))
                 .unionAll(pivots.join(least, "shingle").select("a", F.col("pivot").alias("b")))
                 .where("a < b").distinct())
 
@@ -281,7 +301,7 @@ class NearDuplicates:
         cells = dealt(rows, "across", "down", False).unionByName(
             dealt(rows.where("component != largest"), "down", "across", True))
         keys = ["shingle", "row", "column"]
-        return (cells.repartition(*keys).sortWithinPartitions(*keys)
+        return (cells.repartition(*keys).sortWithinPartitions(*keys, "query")
                 .mapInArrow(search_cells, "a long, b long").distinct())
 
     def _verified(self, pairs: DataFrame, name: str) -> DataFrame:
@@ -293,8 +313,11 @@ class NearDuplicates:
                     *[F.col(c).alias(f"{c}_{side}") for c in table.columns if c != "set_id"]), side)
             return pairs
 
-        possible = self._keep(both(pairs, self.sets.select("set_id", "n", "counts"))
-                              .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+        # Most pairs fail by their points, which are much shorter than the count vectors.
+        near = self._keep(both(pairs, self.sets.select("set_id", "n", F.col("point").alias("counts")))
+                          .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+                          .mapInArrow(bounded_pairs, "a long, b long"), f"{name}-near")
+        possible = self._keep(both(near, self.sets.select("set_id", "n", "counts"))
                               .mapInArrow(bounded_pairs, "a long, b long"), f"{name}-possible")
         needed = (possible.select(F.col("a").alias("set_id"))
                   .union(possible.select(F.col("b").alias("set_id"))).distinct()
@@ -307,31 +330,54 @@ class NearDuplicates:
 
 
 def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of queries and targets of sorted cells that may link."""
-    def pairs(cell: pd.DataFrame) -> np.ndarray:
-        points = np.frombuffer(b"".join(cell["point"]), "<u4").reshape(-1, DIMENSIONS).astype(np.int64)
-        sizes, ids = cell["n"].to_numpy(), cell["set_id"].to_numpy()
-        component, query = cell["component"].to_numpy(), cell["query"].to_numpy()
-        targets, queries = np.flatnonzero(~query), np.flatnonzero(query)
-        if not len(targets) or not len(queries):
-            return np.zeros((0, 2), np.int64)
-        one, two = CountTree(points[targets], sizes[targets]).search(points[queries], sizes[queries])
-        one, two = queries[one], targets[two]
-        apart = component[one] != component[two]
-        return np.sort(np.column_stack([ids[one[apart]], ids[two[apart]]]), axis=1)
-
-    keys, rest = ["shingle", "row", "column"], None
+    """Pairs of queries and targets that may link, from rows sorted by cell, targets first."""
+    rest = None
     for batch in batches:
-        frame = batch.to_pandas()
-        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-        new = (frame[keys] != frame[keys].shift()).any(axis=1).to_numpy()
-        starts = np.flatnonzero(new)
-        found = [pairs(frame.iloc[a:b]) for a, b in zip(starts, starts[1:])]
-        rest = frame.iloc[starts[-1]:] if len(starts) else None
-        if found:
-            yield _pair_batch(np.unique(np.concatenate(found), axis=0))
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        cell = np.column_stack([table[name].to_numpy() for name in ("shingle", "row", "column")])
+        starts = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]).any(axis=1)]))
+        # The last cell may go on in the next batch.
+        rest = table.slice(starts[-1])
+        if len(starts) > 1:
+            yield _pair_batch(search_rows(table.slice(0, starts[-1]), starts))
     if rest is not None:
-        yield _pair_batch(pairs(rest))
+        yield _pair_batch(search_rows(rest, np.array([0, len(rest)])))
+
+
+def search_rows(cells: pa.Table, starts: np.ndarray) -> np.ndarray:
+    """The pairs of whole cells; small ones have one leaf, which is compared directly."""
+    ids, sizes = cells["set_id"].to_numpy(), cells["n"].to_numpy()
+    component, query = cells["component"].to_numpy(), cells["query"].to_numpy()
+    points = as_points(cells["point"])
+    n_queries = np.add.reduceat(query.astype(np.int64), starts[:-1])
+    n_targets = np.diff(starts) - n_queries
+    found = [np.zeros((0, 2), np.int64)]
+
+    def keep(one: np.ndarray, two: np.ndarray) -> None:
+        apart = component[one] != component[two]
+        one, two = one[apart], two[apart]
+        shared = np.minimum(points[one], points[two]).sum(axis=1)
+        near = linked(shared, sizes[one], sizes[two])
+        found.append(np.column_stack([ids[one[near]], ids[two[near]]]))
+
+    for at in np.flatnonzero((n_targets > FAN_OUT) & (n_queries > 0)):
+        middle = starts[at] + n_targets[at]
+        targets = slice(starts[at], middle)
+        tree = CountTree(points[targets], sizes[targets])
+        for first in range(middle, starts[at + 1], FAN_OUT):
+            some = slice(first, min(first + FAN_OUT, starts[at + 1]))
+            one, two = tree.search(points[some], sizes[some])
+            keep(one + first, two + starts[at])
+    small = np.where(n_targets <= FAN_OUT, n_queries, 0)
+    one = np.flatnonzero(query & np.repeat(n_targets <= FAN_OUT, np.diff(starts)))
+    width, begin = np.repeat(n_targets, small), np.repeat(starts[:-1], small)
+    for first in range(0, len(one), 1 << 12):
+        some = slice(first, first + (1 << 12))
+        ends = np.cumsum(width[some])
+        within = np.arange(ends[-1]) - np.repeat(ends - width[some], width[some])
+        keep(np.repeat(one[some], width[some]), np.repeat(begin[some], width[some]) + within)
+    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
 
 
 def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
