@@ -57,7 +57,8 @@ def trim_space(text: Column) -> Column:
 def finite_number(text: Column) -> Column:
     """Parse a typed threshold: a finite decimal number after trimming, else NULL."""
     trimmed = trim_space(text)
-    return F.when(trimmed.rlike(FINITE_NUMBER), trimmed.try_cast("double"))
+    number = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(FINITE_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def whole_count(text: Column) -> Column:
@@ -65,11 +66,15 @@ def whole_count(text: Column) -> Column:
 
     Accepts ``8``, ``8.0`` and ``4.0880948E7`` (as written by floating-point
     printers); rejects fractions, signs other than none, and other text.
+    Wholeness is read from the digits, before any conversion could round.
     """
-    as_decimal = text.try_cast("decimal(38,6)")
     ok = text.rlike(r"\A[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
-    whole = as_decimal == F.floor(as_decimal)
-    return F.when(ok & whole, as_decimal.try_cast("bigint"))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int"), F.lit(0))
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*?)0*([eE]|\z)", 1))
+    zeros = F.length(F.regexp_extract(text, r"\A[0-9]*?(0*)(\.|[eE]|\z)", 1))
+    whole = (F.when(text.rlike(r"\A[0.]+([eE]|\z)"), True)
+             .when(decimals > 0, decimals <= exponent).otherwise(exponent >= -zeros))
+    return F.when(ok & whole, text.try_cast("decimal(38,6)").try_cast("bigint"))
 
 
 def line_parses(value: Column) -> Column:

@@ -1,8 +1,9 @@
 """Scoring: marginals joined back onto pairs, NPMI, score sums.
 
-Marginals are aggregated first and joined on (group, word).  A join, unlike
-a window over the same key, lets adaptive execution split a skewed key (a
-very common first word) across tasks.  Per-group tables, one row per group,
+Marginals are aggregated first and joined on (group, word).  Adaptive
+execution can split a very common word across tasks, but only where both
+sides of the join are plain shuffles; a run therefore writes its marginals as
+stages and passes them in.  Per-group tables, one row per group,
 are broadcast after a size check.
 """
 
@@ -17,23 +18,28 @@ from pairscore.operators.joins import join_small
 
 
 def with_left_information(pairs: DataFrame, totals: DataFrame, group: str = "decade",
-                          totals_small: bool | None = None) -> DataFrame:
+                          totals_small: bool | None = None,
+                          lefts: DataFrame | None = None) -> DataFrame:
     """``group, w1, w2, c12, n, c1, left_info``: the second job's relation."""
-    joined = join_small(pairs, totals, group, known_small=totals_small).join(left_marginals(pairs, group), [group, "w1"])
+    lefts = left_marginals(pairs, group) if lefts is None else lefts
+    joined = join_small(pairs, totals, group, known_small=totals_small).join(lefts, [group, "w1"])
     return joined.select(group, "w1", "w2", "c12", "n", "c1",
                          S.left_info(F.col("n"), F.col("c1")).alias("left_info"))
 
 
 def score_pairs(pairs: DataFrame, totals: DataFrame, group: str = "decade",
-                totals_small: bool | None = None) -> DataFrame:
+                totals_small: bool | None = None, lefts: DataFrame | None = None,
+                rights: DataFrame | None = None) -> DataFrame:
     """``group, w1, w2, c12, c1, c2, n, pmi, npmi`` for every counted pair.
 
     No pair is dropped: perfect pairs score 1, negative scores stay, and
     undefined scores are NULL.
     """
+    lefts = left_marginals(pairs, group) if lefts is None else lefts
+    rights = right_marginals(pairs, group) if rights is None else rights
     joined = (join_small(pairs, totals, group, known_small=totals_small)
-              .join(left_marginals(pairs, group), [group, "w1"])
-              .join(right_marginals(pairs, group), [group, "w2"]))
+              .join(lefts, [group, "w1"])
+              .join(rights, [group, "w2"]))
     c12, c1, c2, n = (F.col(c) for c in ("c12", "c1", "c2", "n"))
     return joined.select(group, "w1", "w2", "c12", "c1", "c2", "n",
                          S.pmi(c12, c1, c2, n).alias("pmi"),

@@ -324,21 +324,53 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
-def multiword_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-word expressions from overlapping collocations ``a b`` and ``b c``.
-
-    Each collocation ``a b`` is extended by the strongest collocation that
-    starts with ``b`` in the same decade (ties by word), so every pair gives
-    at most one chain and a common middle word never multiplies its left
-    and right partners.  ``chain_npmi`` is the weaker of the two links.
+def extend_chains(collocations: DataFrame, work_dir: str, max_words: int = 8) -> DataFrame:
+    """Follow each collocation ``a b`` through ``b c``, ``c d`` and on.
+
+    ``decade, words, n_words, chain_npmi, n_others, complete``: of several
+    continuations the strongest is taken (ties by word), and ``n_others`` counts
+    those passed over along the way.  So every collocation gives at most one
+    chain, and a common middle word never multiplies its partners.  A chain
+    ends where no collocation continues it or where a word would repeat;
+    ``complete`` is false for one that ``max_words`` cut.  ``chain_npmi`` is the
+    weakest link's score.
     """
-    colloc = _collocations(spark, data_dir)
-    best_next = top_k(colloc, ["decade", "w1"], strongest_first(), 1).select(
-        "decade", F.col("w1").alias("w2"), F.col("w2").alias("w3"),
-        F.col("npmi").alias("npmi_next"))
-    chains = colloc.join(best_next, ["decade", "w2"])
-    return chains.select("decade", "w1", "w2", "w3", F.col("npmi").alias("npmi_first"),
-                         "npmi_next", F.least("npmi", "npmi_next").alias("chain_npmi"))
+    best = top_k(collocations, ["decade", "w1"], strongest_first(), 1)
+    sizes = collocations.groupBy("decade", "w1").agg(F.count(F.lit(1)).alias("n"))
+    # Written first, so that the joins with it can split a common middle word.
+    onward = materialize(best.join(sizes, ["decade", "w1"]).select(
+        "decade", F.col("w1").alias("last"), F.col("w2").alias("next"),
+        F.col("npmi").alias("next_npmi"), (F.col("n") - 1).alias("passed")), f"{work_dir}/onward")
+    chains = collocations.select(
+        "decade", F.array("w1", "w2").alias("words"), F.col("npmi").alias("chain_npmi"),
+        F.lit(0).cast("bigint").alias("n_others"), F.lit(False).alias("complete"))
+    for length in range(3, max_words + 2):
+        joined = chains.withColumn("last", F.element_at("words", -1)).join(
+            onward, ["decade", "last"], "left")
+        goes_on = (~F.col("complete") & F.col("next").isNotNull()
+                   & ~F.array_contains("words", F.coalesce("next", "last")))
+        if length > max_words:
+            chains = joined.select("decade", "words", "chain_npmi", "n_others",
+                                   (~goes_on).alias("complete"))
+            break
+        chains = materialize(joined.select(
+            "decade",
+            F.when(goes_on, F.concat("words", F.array("next"))).otherwise(F.col("words")).alias("words"),
+            F.when(goes_on, F.least("chain_npmi", "next_npmi")).otherwise(F.col("chain_npmi"))
+            .alias("chain_npmi"),
+            F.when(goes_on, F.col("n_others") + F.col("passed")).otherwise(F.col("n_others"))
+            .alias("n_others"),
+            (~goes_on).alias("complete")), f"{work_dir}/chains{length}")
+        if chains.where("NOT complete").isEmpty():
+            break
+    return chains.where(F.size("words") > 2).select(
+        "decade", F.array_join("words", " ").alias("words"), F.size("words").alias("n_words"),
+        "chain_npmi", "n_others", "complete")
+
+
+def multiword_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longer expressions from overlapping collocations of each decade."""
+    return extend_chains(_collocations(spark, data_dir), new_run_dir(spark, "chains"))
 
 
 def decade_vocabulary(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -106,5 +106,6 @@ def run_requested_collocations(spark: SparkSession, data_dir: str,
         out = out.unionByName(r)
     target = output_dir or f"{work}/collocations"
     out.write.mode("errorifexists").partitionBy("run_id").parquet(target)
-    return spark.read.parquet(target).select(
-        F.col("run_id").cast("bigint"), "decade", "w1", "w2", "npmi")
+    schema = "decade INT, w1 STRING, w2 STRING, npmi DOUBLE, run_id BIGINT"
+    return spark.read.schema(schema).parquet(target).select(
+        "run_id", "decade", "w1", "w2", "npmi")

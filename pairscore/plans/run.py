@@ -64,15 +64,28 @@ class CollocationRun:
         """
         return is_small(self.totals)
 
+    @cached_property
+    def lefts(self) -> DataFrame:
+        """``group, w1, c1``, written so that the joins with it can split a hot word."""
+        return materialize(counts.left_marginals(self.pairs, self.group), f"{self.work_dir}/lefts")
+
+    @cached_property
+    def rights(self) -> DataFrame:
+        """``group, w2, c2``, written for the same reason."""
+        return materialize(counts.right_marginals(self.pairs, self.group),
+                           f"{self.work_dir}/rights")
+
     @property
     def left_information(self) -> DataFrame:
         """Job 2's relation: ``c12, n, c1, left_info`` per pair."""
-        return scores.with_left_information(self.pairs, self.totals, self.group, self.few_groups)
+        return scores.with_left_information(self.pairs, self.totals, self.group, self.few_groups,
+                                           self.lefts)
 
     @cached_property
     def scored(self) -> DataFrame:
         """``group, w1, w2, c12, c1, c2, n, pmi, npmi``: the scored stage."""
-        return materialize(scores.score_pairs(self.pairs, self.totals, self.group, self.few_groups),
+        return materialize(scores.score_pairs(self.pairs, self.totals, self.group, self.few_groups,
+                                              self.lefts, self.rights),
                            f"{self.work_dir}/scored")
 
     @property

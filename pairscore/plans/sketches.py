@@ -97,7 +97,10 @@ def connected_words(edges: DataFrame, work_dir: str, group: str = "decade",
     current = materialize(_both_ways(plain, group), f"{work_dir}/edges0")
     for i in range(1, max_rounds + 1):
         # Large star: link every larger neighbour of u to the minimum of u's neighbourhood.
-        low = current.groupBy(group, "src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+        # It is written first, so that the join with it can split a hot centre.
+        low = materialize(
+            current.groupBy(group, "src").agg(F.least(F.col("src"), F.min("dst")).alias("m")),
+            f"{work_dir}/low{i}")
         large = (current.join(low, [group, "src"]).where(F.col("dst") > F.col("src"))
                  .select(group, F.col("dst").alias("a"), F.col("m").alias("b")))
         large = materialize(_both_ways(large, group), f"{work_dir}/large{i}")

@@ -14,7 +14,7 @@ from pairscore.operators import records
 from pairscore.plans.run import (DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI, CollocationRun,
                                  find_collocations, run_collocations)
 from pairscore.sources import text
-from pairscore.sources.stages import materialize, new_run_dir, new_version, read_newest
+from pairscore.sources.stages import materialize, new_run_dir, publish_version, read_newest
 from pairscore.sources.tables import read_gram_lines, read_stop_words
 
 
@@ -82,14 +82,12 @@ def write_pair_counts(pairs: DataFrame, path: str, group: str = "decade") -> str
     rebalanced on the group column first, so each group is written as a few
     well-sized files and a crowded group is split across tasks.
     """
-    version = new_version(path)
-    pairs.hint("rebalance", group).write.mode("errorifexists").partitionBy(group).parquet(version)
-    return version
+    return publish_version(pairs, path, group)
 
 
 def read_pair_counts(spark: SparkSession, path: str, group: str = "decade") -> DataFrame:
     """The newest committed version of every group under ``path``."""
-    return read_newest(spark, path, [group],
+    return read_newest(spark, path, group,
                        f"{group} INT, w1 STRING, w2 STRING, c12 BIGINT")
 
 

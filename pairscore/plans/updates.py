@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pairscore.operators import records
 from pairscore.operators.joins import maybe_broadcast
 from pairscore.plans.run import CollocationRun, DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
-from pairscore.sources.stages import new_run_dir, new_version, read_newest
+from pairscore.sources.stages import new_run_dir, new_version, publish_version, read_newest
 from pairscore.sources.tables import read_gram_lines, read_stop_words, read_table
 
 LATE_AFTER_MICROS = 72 * 3600 * 1_000_000
@@ -94,20 +94,19 @@ def touched_decades(updates: DataFrame) -> DataFrame:
             .select((F.col("year") - F.col("year") % 10).cast("int").alias("decade")).distinct())
 
 
-def publish_decades(collocations: DataFrame, path: str) -> None:
-    """Publish the given decades as a new committed version; other decades stay as stored.
+def publish_decades(collocations: DataFrame, path: str, decades: DataFrame | None = None) -> None:
+    """Publish ``decades`` as a new committed version; other decades stay as stored.
 
-    Readers take each decade from the newest committed version that holds
+    Readers take each decade from the newest committed version that replaced
     it, so a refreshed decade becomes visible whole, only once its write has
-    committed, and nothing earlier is deleted.  Rows are rebalanced on the
-    decade first, so each decade is written as a few well-sized files.
+    committed, and nothing earlier is deleted.  A decade that lost all its
+    collocations is replaced by none.
     """
-    (collocations.hint("rebalance", "decade").write.mode("errorifexists")
-     .partitionBy("decade").parquet(new_version(path)))
+    publish_version(collocations, path, "decade", decades)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    published = read_newest(spark, path, ["decade"],
+    published = read_newest(spark, path, "decade",
                             "decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
     return published.select(F.col("decade").cast("int"), "w1", "w2", "npmi")
 
@@ -120,7 +119,7 @@ def refresh_decades(stored_path: str, merged: DataFrame, decades: DataFrame,
     kept = records.kept_from_records(merged, stop_words)
     touched = kept.join(maybe_broadcast(decades), "decade", "left_semi")
     result = CollocationRun(touched, "decade", work_dir).collocations(min_npmi, rel_min_npmi)
-    publish_decades(result, stored_path)
+    publish_decades(result, stored_path, decades)
 
 
 def refresh_after_merge(spark: SparkSession, data_dir: str) -> tuple[CollocationRun, str]:

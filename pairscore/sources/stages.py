@@ -63,17 +63,42 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found)
 
 
-def read_newest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Rows of the newest committed ``version=`` folder for each value of ``keys``.
+def publish_version(df: DataFrame, path: str, key: str, replaced: DataFrame | None = None) -> str:
+    """Write ``df``, partitioned by ``key``, as a version that replaces some keys.
+
+    Without ``replaced`` those are the keys that ``df`` holds.  With it, keys that
+    now have no rows are replaced too, so that their earlier rows disappear.  The
+    list of keys is written first; it counts only once the rows have committed.
+    Rows are rebalanced on the key, so each is written as a few well-sized files.
+    """
+    version = new_version(path)
+    if replaced is not None:
+        replaced.select(key).distinct().write.parquet(
+            version.replace("/version=", "-replaced/version="))
+    df.hint("rebalance", key).write.mode("errorifexists").partitionBy(key).parquet(version)
+    return version
+
+
+def read_newest(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
+    """Rows of the newest committed version that replaced each value of ``key``.
 
     Only committed versions are read, so a write that stopped half-way is
-    never seen; for each key the newest of them wins.  ``schema`` names the
-    data columns, used when nothing has been committed yet.
+    never seen.  ``schema`` names all data columns, so versions without rows
+    can be read as well.
     """
     folders = committed_folders(spark, f"{path.rstrip('/')}/version=*")
     if not folders:
         return spark.createDataFrame([], schema)
-    table = spark.read.option("basePath", path).parquet(*folders)
-    newest = table.select(*keys, "version").distinct().groupBy(*keys).agg(
-        F.max("version").alias("version"))
-    return table.join(newest, [*keys, "version"], "left_semi").drop("version")
+    table = (spark.read.schema(f"{schema}, version STRING").option("basePath", path)
+             .parquet(*folders))
+    names = {folder.rsplit("/", 1)[1] for folder in folders}
+    lists = [folder for folder in
+             committed_folders(spark, f"{path.rstrip('/')}-replaced/version=*")
+             if folder.rsplit("/", 1)[1] in names]
+    held = table.select(key, "version")
+    if lists:
+        held = held.unionByName(
+            spark.read.schema(f"{key} INT, version STRING")
+            .option("basePath", f"{path.rstrip('/')}-replaced").parquet(*lists))
+    newest = held.distinct().groupBy(key).agg(F.max("version").alias("version"))
+    return table.join(newest, [key, "version"], "left_semi").drop("version")

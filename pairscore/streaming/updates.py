@@ -21,10 +21,14 @@ from pairscore.operators import records
 from pairscore.operators.joins import maybe_broadcast
 from pairscore.plans import updates as U
 from pairscore.plans.run import CollocationRun, DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
-from pairscore.sources.stages import committed_folders, new_run_dir, new_version
+from pairscore.sources.stages import (committed_folders, new_run_dir, new_version, publish_version,
+                                      read_newest)
 from pairscore.sources.tables import (GRAM_UPDATES, read_gram_lines, read_stop_words,
                                       table_path)
 
+MERGE_COLUMNS = "ngram STRING, year INT, match_count BIGINT, decade INT"
+UPDATE_COLUMNS = "update_id BIGINT, scanned_at TIMESTAMP, arrived_at TIMESTAMP"
+
 
 def read_update_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The ``gram_updates`` table as a file stream with its declared schema.
@@ -164,10 +168,11 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
         "ngram", "year", "match_count",
         (F.col("year") - F.col("year") % 10).cast("int").alias("decade"))
     # A restart finds the base tables committed by the first start and keeps them.
-    if not committed_folders(spark, base_path):
-        base.hint("rebalance", "decade").write.partitionBy("decade").parquet(base_path)
+    if not committed_folders(spark, f"{base_path}/version=*"):
+        publish_version(base, base_path, "decade")
+    base_rows = read_newest(spark, base_path, "decade", MERGE_COLUMNS)
     if not committed_folders(spark, f"{published}/version=*"):
-        base_run = CollocationRun(records.kept_from_records(spark.read.parquet(base_path), stops),
+        base_run = CollocationRun(records.kept_from_records(base_rows, stops),
                                   "decade", f"{work}/initial-{uuid.uuid4().hex}")
         U.publish_decades(base_run.collocations(min_npmi, rel_min_npmi), published)
 
@@ -177,10 +182,10 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
         write_batch_once(parsed, f"{log_path}/_batch={batch_id}", partition_by="decade")
         touched = maybe_broadcast(parsed.select("decade").distinct())
         folders = committed_folders(spark, f"{log_path}/_batch=*/version=*")
-        logged = (spark.read.option("basePath", log_path).parquet(*folders)
+        logged = (spark.read.schema(f"{MERGE_COLUMNS}, {UPDATE_COLUMNS}")
+                  .option("basePath", log_path).parquet(*folders)
                   .join(touched, "decade", "left_semi"))
-        base_rows = spark.read.parquet(base_path).join(touched, "decade", "left_semi")
-        merged = U.merge_records(base_rows, logged)
+        merged = U.merge_records(base_rows.join(touched, "decade", "left_semi"), logged)
         U.refresh_decades(published, merged, touched, stops, min_npmi, rel_min_npmi,
                           f"{work}/rescore-{batch_id}-{uuid.uuid4().hex}")
 

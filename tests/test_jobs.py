@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairscore.plans import judgments, reports, requests, sketches, sql, stages
-from pairscore.plans.updates import refresh_collocations_after_merge
+from pairscore.plans.updates import (publish_decades, read_published,
+                                     refresh_collocations_after_merge)
 from pairscore.sources.stages import new_run_dir
 from pairscore.streaming import updates as live
 from tests.conftest import assert_same_rows, data_dir
@@ -42,17 +43,54 @@ def test_run_requests_match_one_run_each(spark, duck):
 
 
 def test_multiword_chains_brute_force(spark, colloc):
-    best = {}
+    onward = defaultdict(list)
     for d, a, b, s in colloc:
-        key = (d, a)
-        cand = (-round(s, 9), b)
-        if key not in best or cand < best[key][0]:
-            best[key] = (cand, b, s)
-    want = [(d, a, b, best[(d, b)][1], s, best[(d, b)][2], min(s, best[(d, b)][2]))
-            for d, a, b, s in colloc if (d, b) in best]
+        onward[d, a].append((-round(s, 9), b, s))
+    want = []
+    for d, a, b, s in colloc:
+        words, score, others, complete = [a, b], s, 0, False
+        while not complete:
+            found = sorted(onward.get((d, words[-1]), []))
+            if not found or found[0][1] in words:
+                complete = True
+            elif len(words) == 8:
+                break
+            else:
+                words.append(found[0][1])
+                score, others = min(score, found[0][2]), others + len(found) - 1
+        if len(words) > 2:
+            want.append((d, " ".join(words), len(words), score, others, complete))
     assert_same_rows(reports.multiword_chains(spark, data_dir(SF)), want)
 
 
+def test_chains_go_on_end_on_loops_and_count_what_they_pass_over(spark):
+    links = [("a", "b", 0.9), ("b", "c", 0.8), ("c", "d", 0.7), ("x", "b", 0.6), ("b", "z", 0.5),
+             ("p", "q", 0.9), ("q", "p", 0.9), ("o", "p", 0.9)]
+    table = spark.createDataFrame([(1990, *link) for link in links],
+                                  "decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
+    rows = reports.extend_chains(table, new_run_dir(spark, "chains")).collect()
+    assert {r.words: (r.n_others, r.complete) for r in rows} == {
+        "a b c d": (1, True), "x b c d": (1, True), "b c d": (0, True), "o p q": (0, True)}
+    cut = reports.extend_chains(table, new_run_dir(spark, "chains"), max_words=3).collect()
+    assert {r.words: r.complete for r in cut} == {
+        "a b c": False, "x b c": False, "b c d": True, "o p q": True}
+
+
+def test_an_emptied_decade_loses_its_published_rows(spark):
+    path = new_run_dir(spark, "published") + "/collocations"
+    schema = "decade INT, w1 STRING, w2 STRING, npmi DOUBLE"
+    first = spark.createDataFrame([(1980, "a", "b", 0.9), (1990, "c", "d", 0.8)], schema)
+    publish_decades(first, path)
+    publish_decades(first.limit(0), path, spark.createDataFrame([(1990,)], "decade INT"))
+    assert [tuple(r) for r in read_published(spark, path).collect()] == [(1980, "a", "b", 0.9)]
+
+
+def test_publishing_nothing_reads_back_as_nothing(spark):
+    path = new_run_dir(spark, "published") + "/collocations"
+    publish_decades(spark.createDataFrame([], "decade INT, w1 STRING, w2 STRING, npmi DOUBLE"), path)
+    assert read_published(spark, path).collect() == []
+
+
 def test_word_clusters_brute_force(spark, colloc):
     parent = {}
 

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pairscore.functions import parsing
 from pairscore.operators import records
 from pairscore.operators.sampling import sample_records
 from pairscore.plans.reports import number_within_groups
@@ -301,3 +302,17 @@ def test_rewriting_some_decades_replaces_only_those(spark):
                                             "decade INT, w1 STRING, w2 STRING, c12 BIGINT"), path)
     got = sorted((r.decade, r.w1, r.w2, r.c12) for r in read_pair_counts(spark, path).collect())
     assert got == [(1990, "red", "car", 2), (1990, "red", "wine", 9), (2000, "hot", "tea", 4)]
+
+
+@pytest.mark.parametrize("text, value", [
+    ("8", 8), ("8.0", 8), ("4.0880948E7", 40880948), ("100E-2", 1), ("0.000", 0), ("0E-5", 0),
+    ("1.0000001", None), ("1E-7", None), ("1E-19", None), ("2.5", None), ("15E-1", None),
+    ("1.00000000000000000000000001", None), ("-3", None), ("", None), (None, None)])
+def test_whole_counts_are_never_rounded(spark, text, value):
+    row = spark.createDataFrame([(text,)], "t string").select(parsing.whole_count(F.col("t"))).first()
+    assert row[0] == value
+
+
+def test_thresholds_beyond_all_numbers_are_rejected(spark):
+    rows = spark.createDataFrame([("1e999",), ("-1e999",), (" 0.5",)], "t string")
+    assert [r[0] for r in rows.select(parsing.finite_number(F.col("t"))).collect()] == [None, None, 0.5]
