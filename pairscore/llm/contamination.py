@@ -79,14 +79,16 @@ def index_items(ids: list[int], texts: list[str | None]) -> ItemIndex:
 def candidates(index: ItemIndex, shingles: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Pairs ``document, item`` where a window of the document shares a minimum with the item.
 
-    Blocks of the smallest size are taken first; two neighbours make a block of
+    Blocks of the smallest size that any item needs are taken first; two neighbours make a block of
     the next size, and any two neighbours of a size make a window.
     """
+    if not index.classes:
+        return np.zeros((0, 2), np.int64)
     position = np.arange(len(shingles)) - np.searchsorted(owner, owner)
-    starts = np.flatnonzero(position % SMALLEST == 0)
+    starts = np.flatnonzero(position % (SMALLEST << min(index.classes)) == 0)
     minima = np.minimum.reduceat(minima_of(shingles), starts, axis=1)
     doc, pairs = owner[starts], []
-    for size in range(max(index.classes, default=-1) + 1):
+    for size in range(min(index.classes), max(index.classes) + 1):
         if size in index.classes:
             values, items = index.classes[size]
             # A window is a block and the next one of the same document.
@@ -102,7 +104,7 @@ def candidates(index: ItemIndex, shingles: np.ndarray, owner: np.ndarray) -> np.
         number = np.arange(len(doc)) - np.searchsorted(doc, doc)
         merged = np.flatnonzero(number % 2 == 0)
         minima, doc = np.minimum.reduceat(minima, merged, axis=1), doc[merged]
-    return np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
+    return np.unique(np.concatenate(pairs), axis=0)
 
 
 def find_items(documents: DataFrame, items: DataFrame, item_key: str = "item_id",
