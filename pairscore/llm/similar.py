@@ -30,7 +30,7 @@ from pairscore.plans.sketches import connected_words
 from pairscore.sources.stages import materialize, new_run_dir
 
 #: Coordinates of the points in the trees, and documents per leaf and nodes per parent.
-DIMENSIONS = 64
+DIMENSIONS = 128
 FAN_OUT = 32
 #: A shingle found in so many documents counts as common; common shingles are the last that
 #: documents are matched by.  Which ones are known changes the cost, never the result.
