@@ -40,6 +40,8 @@ COMMON_SHINGLES = 100_000
 PIVOTS = 16
 #: Documents that are compared within one task at a time.
 CELL = 2048
+#: The shingles before a row's own that its set shares with others, the nearest first.
+EARLIER = ("earlier_1", "earlier_2", "earlier_3", "earlier_4")
 
 
 def linked(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -274,11 +276,17 @@ class NearDuplicates:
 
         Of each shingle's sets, those outside the largest component are queries and
         all are targets.  Both are dealt into cells of bounded size, so that every
-        query meets every target in one cell.
+        query meets every target in one cell.  Sets that share many rare shingles meet
+        as often; rows carry the shingles just before their own, so that most of these
+        meetings are known to be repeats.
         """
+        # Where none comes before, the set's own id stands in, which no other set has.
+        ordered = Window.partitionBy("set_id").orderBy("shingle")
         members = self._keep(
             shared.select("shingle", "set_id").distinct().join(components, "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id")), "members")
+            .select("shingle", "set_id", F.coalesce("component", "set_id").alias("component"),
+                    *[F.coalesce(F.lag("shingle", back).over(ordered), "set_id").alias(name)
+                      for back, name in enumerate(EARLIER, 1)]), "members")
         sizes = members.groupBy("shingle", "component").count()
         split = self._keep(
             sizes.groupBy("shingle").agg(
@@ -289,7 +297,7 @@ class NearDuplicates:
                     F.ceil(F.col("queries") / CELL).alias("down")), "split")
         rows = members.join(split, "shingle").join(
             self.sets.select("set_id", "n", "point"), "set_id")
-        columns = ["shingle", "set_id", "component", "n", "point"]
+        columns = ["shingle", "set_id", "component", "n", "point", *EARLIER]
 
         def dealt(rows: DataFrame, own: str, other: str, query: bool) -> DataFrame:
             names = ("row", "column") if query else ("column", "row")
@@ -350,6 +358,7 @@ def search_rows(cells: pa.Table, starts: np.ndarray) -> np.ndarray:
     ids, sizes = cells["set_id"].to_numpy(), cells["n"].to_numpy()
     component, query = cells["component"].to_numpy(), cells["query"].to_numpy()
     points = as_points(cells["point"])
+    earlier = np.column_stack([cells[name].to_numpy() for name in EARLIER])
     n_queries = np.add.reduceat(query.astype(np.int64), starts[:-1])
     n_targets = np.diff(starts) - n_queries
     found = [np.zeros((0, 2), np.int64)]
@@ -359,7 +368,10 @@ def search_rows(cells: pa.Table, starts: np.ndarray) -> np.ndarray:
         one, two = one[apart], two[apart]
         shared = np.minimum(points[one], points[two]).sum(axis=1)
         near = linked(shared, sizes[one], sizes[two])
-        found.append(np.column_stack([ids[one[near]], ids[two[near]]]))
+        one, two = one[near], two[near]
+        # A pair that shares an earlier shingle is found in that shingle's cells.
+        new = ~(earlier[one][:, :, None] == earlier[two][:, None, :]).any(axis=(1, 2))
+        found.append(np.column_stack([ids[one[new]], ids[two[new]]]))
 
     for at in np.flatnonzero((n_targets > FAN_OUT) & (n_queries > 0)):
         middle = starts[at] + n_targets[at]
