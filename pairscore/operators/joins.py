@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 # tables (one row per decade, a stop list) stay far below it; above it the
 # join shuffles both sides and adaptive execution may still re-plan it.
 BROADCAST_MAX_ROWS = 2_000_000
+# Rows may hold long words, so their size is bounded as well.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Count a small, already materialized table; the count is cheap there."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+             max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Measure a small, already materialized table; that is cheap there.
+
+    A value counts as its length as text plus 16 bytes.
+    """
+    width = F.lit(0)
+    for name in df.columns:
+        width = width + 16 + F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
@@ -23,8 +33,8 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     """Hint a broadcast when ``df`` is small.
 
     ``known_small`` passes a decision already proven elsewhere (for example
-    a table with no more rows than one that was counted); otherwise the
-    rows are counted.
+    a table with no more rows than one that was measured); otherwise the
+    table is measured.
     """
     small = is_small(df, max_rows) if known_small is None else known_small
     return F.broadcast(df) if small else df

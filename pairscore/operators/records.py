@@ -24,15 +24,15 @@ PARSE_REASONS = ("too_few_fields", "bad_year", "bad_count")
 WORD_REASONS = ("not_two_tokens", "not_letters", "stop_word")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     # The split is produced once per line by a one-row generator.  As a plain
     # projection, Catalyst would inline it into every filter predicate and
     # split each line once per field test.
-    split = lines.select("rec_key", "value", F.inline(F.array(F.struct(
+    split = lines.select("rec_key", "value", *carry, F.inline(F.array(F.struct(
         P.line_fields("value").alias("_fields")))))
     fields = F.col("_fields")
     return split.select(
-        "rec_key", "value",
+        "rec_key", "value", *carry,
         F.size(fields).alias("_n_fields"),
         P.field(fields, 0).alias("ngram"),
         P.digits_as(P.field(fields, 1), "int").alias("year"),
@@ -46,16 +46,18 @@ def _parse_reason() -> F.Column:
             .when(F.col("match_count").isNull(), F.lit("bad_count")))
 
 
-def parse_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_records(lines: DataFrame, on_error: str = "drop",
+                  carry: Sequence[str] = ()) -> DataFrame:
     """Typed records ``rec_key, ngram, year, match_count`` from raw lines.
 
     Lines with fewer than five fields are always skipped.  With
     ``on_error="drop"`` a bad year or count drops the line; with
-    ``on_error="fail"`` the job raises on the first such line.
+    ``on_error="fail"`` the job raises on the first such line.  Columns named
+    in ``carry`` stay beside the record.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    parsed = _with_fields(lines).where(F.col("_n_fields") >= P.MIN_FIELDS)
+    parsed = _with_fields(lines, carry).where(F.col("_n_fields") >= P.MIN_FIELDS)
     if on_error == "fail":
         bad = F.col("year").isNull() | F.col("match_count").isNull()
         parsed = parsed.where(
@@ -63,7 +65,7 @@ def parse_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
                 F.lit("malformed year or count in record "),
                 F.col("rec_key").cast("string")))).otherwise(F.lit(True)))
     return (parsed.where(F.col("year").isNotNull() & F.col("match_count").isNotNull())
-            .select("rec_key", "ngram", "year", "match_count"))
+            .select("rec_key", "ngram", "year", "match_count", *carry))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

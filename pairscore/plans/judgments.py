@@ -69,9 +69,9 @@ def learned_threshold_per_decade(spark: SparkSession, data_dir: str) -> DataFram
     """Per decade, the absolute threshold that best reproduces the verdicts.
 
     For a candidate t, correct = bad + (good - bad among predicted-good
-    pairs with rounded score >= t).  Counting per distinct score and
-    accumulating from the top scores every candidate in one pass; the
-    per-decade window runs over distinct training scores only.
+    pairs with rounded score >= t).  Counts are accumulated from the top score
+    down, first over bands a thousandth wide, then within each band, so no
+    task holds all scores of a decade.
     """
     run = corpus_run(spark, data_dir)
     verdicts = latest_verdicts(read_table(spark, data_dir, "pair_judgments"))
@@ -84,15 +84,20 @@ def learned_threshold_per_decade(spark: SparkSession, data_dir: str) -> DataFram
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(~good, 1)).alias("_bad"),
         F.sum(F.when(eligible, F.when(good, 1).otherwise(-1)).otherwise(0)).alias("_gain"))
-    above = Window.partitionBy("decade").orderBy(F.desc("t")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    per_score = per_score.withColumn("_band", F.floor(F.col("t") * 1000))
     whole = Window.partitionBy("decade")
-    scored = (per_score
-              .withColumn("n_train", F.sum("_rows").over(whole))
-              .withColumn("_n_bad", F.sum("_bad").over(whole))
-              .withColumn("correct", F.col("_n_bad") + F.sum("_gain").over(above)))
-    nothing = scored.select("decade", F.lit(2.0).alias("t"), "n_train",
-                            F.col("_n_bad").alias("correct")).distinct()
+    higher = whole.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = (per_score.groupBy("decade", "_band")
+             .agg(*[F.sum(c).alias(c) for c in ("_rows", "_bad", "_gain")])
+             .select("decade", "_band", F.sum("_rows").over(whole).alias("n_train"),
+                     F.sum("_bad").over(whole).alias("_n_bad"),
+                     F.coalesce(F.sum("_gain").over(higher), F.lit(0)).alias("_higher")))
+    above = Window.partitionBy("decade", "_band").orderBy(F.desc("t")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    scored = per_score.join(bands, ["decade", "_band"]).withColumn(
+        "correct", F.col("_n_bad") + F.col("_higher") + F.sum("_gain").over(above))
+    nothing = bands.select("decade", F.lit(2.0).alias("t"), "n_train",
+                           F.col("_n_bad").alias("correct")).distinct()
     candidates = scored.select("decade", "t", "n_train", "correct").unionByName(nothing)
     best = candidates.groupBy("decade").agg(
         F.max_by(F.struct("t", "n_train", "correct"),

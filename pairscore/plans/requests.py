@@ -1,9 +1,9 @@
 """Submitted runs: argument validation and one collocation run per request.
 
 Requests are validated from their typed text before any corpus data is
-read.  All accepted runs are then computed together as one job: each kept
-record is matched to the runs whose year limits contain it, and the run id
-becomes part of every grouping key, so runs share a single corpus scan.
+read.  Scores depend only on a run's year limits, so each distinct pair of
+limits is scored once, all of them in one scan of the corpus; every run then
+applies its own thresholds to the scores of its limits.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pairscore.plans.run import CollocationRun
 from pairscore.sources.stages import new_run_dir
 from pairscore.sources.tables import read_gram_lines, read_stop_words, read_table
 
-# Runs computed in one pass over the corpus; more are processed in batches.
-MAX_RUNS_PER_PASS = 64
+# Year limits scored in one pass over the corpus; more are processed in batches.
+MAX_LIMITS_PER_PASS = 64
 _DECADE_SPAN = 1 << 31
 
 
@@ -52,33 +52,36 @@ def runnable_requests(requests: DataFrame) -> DataFrame:
             .select("run_id", "min_npmi", "rel_min_npmi", "first_year", "last_year"))
 
 
-def _runs_over(kept: DataFrame, runs: list[Row], work_dir: str) -> DataFrame:
-    """Collocations of a batch of runs at once, the run id leading every key.
+def _runs_over(kept: DataFrame, years: list[tuple[int | None, int | None]], runs: list[Row],
+               work_dir: str) -> DataFrame:
+    """Collocations of all runs with one of these year limits.
 
-    The batch's year limits are inlined as a literal array; each record is
-    exploded into the runs whose limits contain its year, so no join is
-    needed to assign records to runs.
+    The limits are inlined as a literal array; each record is exploded into
+    those that contain its year, so no join is needed to assign records.  Their
+    place in ``years`` leads every key.
     """
     spark = kept.sparkSession
     year = F.col("year")
-    limits = F.array(*[F.struct(F.lit(r.run_id).cast("bigint").alias("run_id"),
-                                F.lit(r.first_year).cast("int").alias("first_year"),
-                                F.lit(r.last_year).cast("int").alias("last_year"))
-                       for r in runs])
+    limits = F.array(*[F.struct(F.lit(place).cast("bigint").alias("place"),
+                                F.lit(first).cast("int").alias("first_year"),
+                                F.lit(last).cast("int").alias("last_year"))
+                       for place, (first, last) in enumerate(years)])
     matching = F.filter(limits, lambda r: (r["first_year"].isNull() | (year >= r["first_year"]))
                         & (r["last_year"].isNull() | (year <= r["last_year"])))
-    # One numeric key per (run, decade): decades are non-negative INTs.
-    tagged = (kept.select(F.explode(matching).alias("_run"), "decade", "w1", "w2", "match_count")
-              .select((F.col("_run.run_id") * _DECADE_SPAN + F.col("decade")).alias("run_decade"),
+    # One numeric key per (limits, decade): decades are non-negative INTs.
+    tagged = (kept.select(F.explode(matching).alias("_in"), "decade", "w1", "w2", "match_count")
+              .select((F.col("_in.place") * _DECADE_SPAN + F.col("decade")).alias("place_decade"),
                       "w1", "w2", "match_count"))
-    run = CollocationRun(tagged, group="run_decade", work_dir=work_dir)
-    rel = run.relative.withColumn("run_id", F.floor(F.col("run_decade") / _DECADE_SPAN))
+    run = CollocationRun(tagged, group="place_decade", work_dir=work_dir)
+    rel = run.relative.withColumn("place", F.floor(F.col("place_decade") / _DECADE_SPAN))
+    place_of = {limits: place for place, limits in enumerate(years)}
     thresholds = spark.createDataFrame(
-        [(r.run_id, r.min_npmi, r.rel_min_npmi) for r in runs],
-        "run_id BIGINT, min_npmi DOUBLE, rel_min_npmi DOUBLE")
-    scored = rel.join(F.broadcast(thresholds), "run_id")
+        [(place_of[r.first_year, r.last_year], r.run_id, r.min_npmi, r.rel_min_npmi)
+         for r in runs if (r.first_year, r.last_year) in place_of],
+        "place BIGINT, run_id BIGINT, min_npmi DOUBLE, rel_min_npmi DOUBLE")
+    scored = rel.join(F.broadcast(thresholds), "place")
     picked = scored.where(selection_predicate(F.col("min_npmi"), F.col("rel_min_npmi")))
-    return picked.select("run_id", (F.col("run_decade") % _DECADE_SPAN).cast("int").alias("decade"),
+    return picked.select("run_id", (F.col("place_decade") % _DECADE_SPAN).cast("int").alias("decade"),
                          "w1", "w2", "npmi")
 
 
@@ -94,11 +97,11 @@ def run_requested_collocations(spark: SparkSession, data_dir: str,
     kept = records.kept_records(read_gram_lines(spark, data_dir), stops)
     work = new_run_dir(spark, "requests")
     # Submitted runs are a short list kept by hand; their arguments, not data,
-    # come to the driver, and at most MAX_RUNS_PER_PASS share one corpus pass.
+    # come to the driver.
     accepted = runs.orderBy("run_id").collect()
-    batches = [accepted[i:i + MAX_RUNS_PER_PASS]
-               for i in range(0, len(accepted), MAX_RUNS_PER_PASS)]
-    results = [_runs_over(kept, batch, f"{work}/batch{i}") for i, batch in enumerate(batches)]
+    years = list(dict.fromkeys((r.first_year, r.last_year) for r in accepted))
+    results = [_runs_over(kept, years[i:i + MAX_LIMITS_PER_PASS], accepted, f"{work}/from{i}")
+               for i in range(0, len(years), MAX_LIMITS_PER_PASS)]
     if not results:
         return spark.createDataFrame([], "run_id BIGINT, decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
     out = results[0]

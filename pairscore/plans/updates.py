@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pairscore.operators import records
 from pairscore.operators.joins import maybe_broadcast
 from pairscore.plans.run import CollocationRun, DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
-from pairscore.sources.stages import new_run_dir, new_version, publish_version, read_newest
+from pairscore.sources.stages import (materialize, new_run_dir, new_version, publish_version,
+                                      read_newest)
 from pairscore.sources.tables import read_gram_lines, read_stop_words, read_table
 
 LATE_AFTER_MICROS = 72 * 3600 * 1_000_000
@@ -22,10 +23,9 @@ LATE_AFTER_MICROS = 72 * 3600 * 1_000_000
 
 def parsed_updates(updates: DataFrame) -> DataFrame:
     """Distinct updates whose line parses: ``update_id, scanned_at, arrived_at, ngram, year, match_count``."""
-    once = updates.dropDuplicates(["update_id"])
-    parsed = records.parse_records(once.select(F.col("update_id").alias("rec_key"), "value"))
-    times = once.select(F.col("update_id").alias("rec_key"), "scanned_at", "arrived_at")
-    return parsed.join(times, "rec_key").withColumnRenamed("rec_key", "update_id")
+    once = updates.dropDuplicates(["update_id"]).withColumnRenamed("update_id", "rec_key")
+    return (records.parse_records(once, carry=["scanned_at", "arrived_at"])
+            .withColumnRenamed("rec_key", "update_id"))
 
 
 def is_late(scanned: str = "scanned_at", arrived: str = "arrived_at") -> F.Column:
@@ -88,10 +88,8 @@ def update_touched_decades(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_counts.join(late, "decade").select("decade", "n_restated", "n_new", "n_late")
 
 
-def touched_decades(updates: DataFrame) -> DataFrame:
-    """The decades any parsed update falls in (small: one row per decade)."""
-    return (parsed_updates(updates)
-            .select((F.col("year") - F.col("year") % 10).cast("int").alias("decade")).distinct())
+def with_decade_of_year(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("decade", (F.col("year") - F.col("year") % 10).cast("int"))
 
 
 def publish_decades(collocations: DataFrame, path: str, decades: DataFrame | None = None) -> None:
@@ -122,6 +120,18 @@ def refresh_decades(stored_path: str, merged: DataFrame, decades: DataFrame,
     publish_decades(result, stored_path, decades)
 
 
+def merge_and_refresh(spark: SparkSession, data_dir: str, base: DataFrame, stored: str,
+                      work_dir: str) -> None:
+    """Merge the update feed into the records of the decades it touches and rescore those."""
+    parsed = materialize(parsed_updates(read_table(spark, data_dir, "gram_updates")),
+                         f"{work_dir}/updates")
+    decades = with_decade_of_year(parsed).select("decade").distinct()
+    touched = with_decade_of_year(base).join(maybe_broadcast(decades), "decade", "left_semi")
+    merged = materialize(merge_records(touched, parsed), f"{work_dir}/merged_records")
+    refresh_decades(stored, merged, decades, records.stop_word_set(read_stop_words(spark, data_dir)),
+                    work_dir=f"{work_dir}/rescore")
+
+
 def refresh_after_merge(spark: SparkSession, data_dir: str) -> tuple[CollocationRun, str]:
     """Store the base run per decade, then rescore only the decades updates touch.
 
@@ -130,25 +140,27 @@ def refresh_after_merge(spark: SparkSession, data_dir: str) -> tuple[Collocation
     """
     work = new_run_dir(spark, "refresh")
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
-    base = records.parse_records(read_gram_lines(spark, data_dir))
+    base = materialize(records.parse_records(read_gram_lines(spark, data_dir)), f"{work}/records")
     stored = f"{work}/collocations"
     base_run = CollocationRun(records.kept_from_records(base, stops), "decade", f"{work}/base")
     publish_decades(base_run.collocations(), stored)
-    updates = read_table(spark, data_dir, "gram_updates")
-    merged_path = f"{work}/merged_records"
-    merge_records(base, parsed_updates(updates)).write.parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-    refresh_decades(stored, merged, touched_decades(updates), stops, work_dir=f"{work}/rescore")
+    merge_and_refresh(spark, data_dir, base, stored, work)
     return base_run, stored
 
 
-def refresh_collocations_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_collocations_after_merge(spark: SparkSession, data_dir: str,
+                                     stored: str | None = None) -> DataFrame:
     """Collocations brought up to date after the update feed is merged.
 
-    The base run is stored partitioned by decade; then the merged records
-    are rescored for touched decades only, and those partitions replaced.
+    ``stored`` names collocations that ``publish_decades`` wrote for the same
+    corpus; only the decades that updates touch are then scored and replaced
+    there.  Without it, the corpus is scored first.
     """
-    _, stored = refresh_after_merge(spark, data_dir)
+    if stored is None:
+        _, stored = refresh_after_merge(spark, data_dir)
+    else:
+        merge_and_refresh(spark, data_dir, records.parse_records(read_gram_lines(spark, data_dir)),
+                          stored, new_run_dir(spark, "refresh"))
     return read_published(spark, stored)
 
 

@@ -180,11 +180,14 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
         parsed = U.parsed_updates(batch).withColumn(
             "decade", (F.col("year") - F.col("year") % 10).cast("int"))
         write_batch_once(parsed, f"{log_path}/_batch={batch_id}", partition_by="decade")
-        touched = maybe_broadcast(parsed.select("decade").distinct())
-        folders = committed_folders(spark, f"{log_path}/_batch=*/version=*")
-        logged = (spark.read.schema(f"{MERGE_COLUMNS}, {UPDATE_COLUMNS}")
-                  .option("basePath", log_path).parquet(*folders)
-                  .join(touched, "decade", "left_semi"))
+
+        def written(batches: str) -> DataFrame:
+            folders = committed_folders(spark, f"{log_path}/_batch={batches}/version=*")
+            return (spark.read.schema(f"{MERGE_COLUMNS}, {UPDATE_COLUMNS}")
+                    .option("basePath", log_path).parquet(*folders))
+
+        touched = maybe_broadcast(written(str(batch_id)).select("decade").distinct())
+        logged = written("*").join(touched, "decade", "left_semi")
         merged = U.merge_records(base_rows.join(touched, "decade", "left_semi"), logged)
         U.refresh_decades(published, merged, touched, stops, min_npmi, rel_min_npmi,
                           f"{work}/rescore-{batch_id}-{uuid.uuid4().hex}")

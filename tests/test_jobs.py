@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pairscore.operators.joins import is_small
 from pairscore.plans import judgments, reports, requests, sketches, sql, stages
 from pairscore.plans.updates import (publish_decades, read_published,
                                      refresh_collocations_after_merge)
@@ -85,6 +86,30 @@ def test_an_emptied_decade_loses_its_published_rows(spark):
     assert [tuple(r) for r in read_published(spark, path).collect()] == [(1980, "a", "b", 0.9)]
 
 
+def test_a_refresh_scores_only_the_decades_that_updates_touch(spark, tmp_path):
+    source = data_dir("sf0.001")
+    for name in ("gram_lines", "stop_words", "gram_updates"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "gram_updates":
+            table = table.where(F.col("value").rlike("^[^\t]*\t199[0-9]\t"))
+            assert not table.isEmpty()
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    want = refresh_collocations_after_merge(spark, str(tmp_path)).where("decade = 1990").collect()
+    stored = new_run_dir(spark, "published") + "/collocations"
+    # Rows that no run would select show which decades were replaced.
+    publish_decades(spark.createDataFrame(
+        [(1980, "not", "scored", 0.1), (1990, "not", "scored", 0.1)],
+        "decade INT, w1 STRING, w2 STRING, npmi DOUBLE"), stored)
+    got = refresh_collocations_after_merge(spark, str(tmp_path), stored).collect()
+    assert want and sorted(got) == sorted([(1980, "not", "scored", 0.1), *want])
+
+
+def test_long_words_are_too_large_to_broadcast(spark):
+    words = spark.createDataFrame([("a" * 100,), (None,)], "word STRING")
+    assert is_small(words) and is_small(words.limit(0))
+    assert not is_small(words, max_bytes=100) and not is_small(words, max_rows=1)
+
+
 def test_publishing_nothing_reads_back_as_nothing(spark):
     path = new_run_dir(spark, "published") + "/collocations"
     publish_decades(spark.createDataFrame([], "decade INT, w1 STRING, w2 STRING, npmi DOUBLE"), path)
