@@ -1,8 +1,11 @@
-"""Saved first-job folders: reading, auditing and resuming a stopped run.
+"""Saved stage folders: reading, auditing and resuming a stopped run.
 
 A stopped run leaves its first job's text output: committed part files plus
 abandoned task attempts under ``_temporary/`` that repeat a file's start and
 end in a cut-off line.  Only committed, well-formed lines are used.
+
+The text folders of the later jobs are read back as well, so a run that stopped
+after scoring need not score again.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions.parsing import whole_count
+from pairscore.operators import scores
+from pairscore.operators.select import check_threshold
 from pairscore.plans.run import CollocationRun, DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
 from pairscore.sources import text
 from pairscore.sources.stages import new_run_dir
@@ -18,6 +23,8 @@ from pairscore.sources.tables import read_table
 
 # 'decade w1 w2<TAB>count' with single spaces and one tab.
 STAGE_LINE = r"\A(-?[0-9]+) ([^ \t]+) ([^ \t]+)\t([^ \t]+)\z"
+# The same with a pair count, a group total and the left information as value.
+LEFT_INFO_LINE = r"\A(-?[0-9]+) ([^ \t]+) ([^ \t]+)\t([0-9]+) ([0-9]+) ([^ \t]+)\z"
 
 
 def parse_stage_lines(lines: DataFrame) -> DataFrame:
@@ -71,6 +78,59 @@ def stage_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.withColumn("ok", F.col("pair_sum") == F.col("total_sum"))
 
 
+def _saved_fields(spark: SparkSession, folder: str, pattern: str, *kinds: str) -> DataFrame:
+    """``decade, w1, w2`` and the values of each well-formed line; ``NaN`` reads as NULL."""
+    value = F.col("value")
+    fields = [F.regexp_extract(value, pattern, i) for i in range(1, 4 + len(kinds))]
+    values = [F.when(text != "NaN", text.try_cast(kind)).alias(f"value_{i}")
+              for i, (text, kind) in enumerate(zip(fields[3:], kinds), 1)]
+    return spark.read.text(folder).where(value.rlike(pattern)).select(
+        fields[0].try_cast("int").alias("decade"), fields[1].alias("w1"), fields[2].alias("w2"),
+        *values)
+
+
+def read_left_information(spark: SparkSession, folder: str) -> DataFrame:
+    """``decade, w1, w2, c12, n, left_info`` from the second job's text."""
+    return _saved_fields(spark, folder, LEFT_INFO_LINE, "bigint", "bigint", "double").toDF(
+        "decade", "w1", "w2", "c12", "n", "left_info")
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``decade, w1, w2, npmi`` from the third job's text."""
+    return _saved_fields(spark, folder, STAGE_LINE, "double").withColumnRenamed("value_1", "npmi")
+
+
+def read_score_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """``decade, w1, w2, npmi, is_total`` from the fourth job's text; totals have no words."""
+    is_total = (F.col("w1") == "*") & (F.col("w2") == "npmi")
+    return read_scores(spark, folder).select(
+        "decade", F.when(~is_total, F.col("w1")).alias("w1"),
+        F.when(~is_total, F.col("w2")).alias("w2"), "npmi", is_total.alias("is_total"))
+
+
+def collocations_from_scores(scored: DataFrame, min_npmi: float = DEFAULT_MIN_NPMI,
+                             rel_min_npmi: float = DEFAULT_REL_MIN_NPMI) -> DataFrame:
+    """``decade, w1, w2, npmi``: the selection, from the rows of ``read_scores`` alone.
+
+    Score text holds no counts, so perfect pairs are told by their words: neither
+    has another scored pair in its place.
+    """
+    lo = check_threshold("min_npmi", min_npmi)
+    rel = check_threshold("rel_min_npmi", rel_min_npmi)
+    counted = scored.where(F.col("npmi").isNotNull())
+    only_second = (counted.groupBy("decade", "w1")
+                   .agg(F.count(F.lit(1)).alias("pairs"), F.max("w2").alias("w2"))
+                   .where("pairs = 1").drop("pairs"))
+    only_first = (counted.groupBy("decade", "w2")
+                  .agg(F.count(F.lit(1)).alias("pairs"), F.max("w1").alias("w1"))
+                  .where("pairs = 1").drop("pairs"))
+    keys = ["decade", "w1", "w2"]
+    perfect = only_second.join(only_first, keys)
+    relative = scores.with_relative(counted, scores.npmi_sums(counted))
+    return (relative.where((F.col("npmi") >= lo) | (F.col("rel_npmi") >= rel))
+            .join(perfect, keys, "left_anti").select(*keys, "npmi"))
+
+
 def resume_run(lines: DataFrame, work_dir: str | None = None) -> CollocationRun:
     """A run whose first job is rebuilt from saved pair lines, not from the corpus."""
     pairs = (read_stage(lines).where(~F.col("is_total"))

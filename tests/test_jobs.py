@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairscore.operators.joins import is_small
-from pairscore.plans import judgments, reports, requests, sketches, sql, stages
+from pairscore.plans import judgments, reports, requests, resume, sketches, sql, stages
 from pairscore.plans.updates import (publish_decades, read_published,
                                      refresh_collocations_after_merge)
 from pairscore.sources.stages import new_run_dir
@@ -104,6 +104,20 @@ def test_a_refresh_scores_only_the_decades_that_updates_touch(spark, tmp_path):
     assert want and sorted(got) == sorted([(1980, "not", "scored", 0.1), *want])
 
 
+def test_every_later_stage_reads_back_and_can_be_resumed(spark):
+    run = stages.corpus_run(spark, data_dir("sf0.001"))
+    run.write_text_stages()
+    folder = f"{run.work_dir}/text"
+    for got, want in (
+            (resume.read_left_information(spark, f"{folder}/left_info"), run.left_information),
+            (resume.read_scores(spark, f"{folder}/scored"), run.scored),
+            (resume.read_score_sums(spark, f"{folder}/score_sums"), run.score_sum_stage)):
+        assert not got.isEmpty()
+        assert_same_rows(got, [tuple(r) for r in want.select(got.columns).collect()])
+    resumed = resume.collocations_from_scores(resume.read_scores(spark, f"{folder}/scored"))
+    assert_same_rows(resumed, [tuple(r) for r in run.collocations().collect()])
+
+
 def test_long_words_are_too_large_to_broadcast(spark):
     words = spark.createDataFrame([("a" * 100,), (None,)], "word STRING")
     assert is_small(words) and is_small(words.limit(0))
