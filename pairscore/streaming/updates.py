@@ -30,6 +30,10 @@ MERGE_COLUMNS = "ngram STRING, year INT, match_count BIGINT, decade INT"
 UPDATE_COLUMNS = "update_id BIGINT, scanned_at TIMESTAMP, arrived_at TIMESTAMP"
 
 
+#: Every batch of the refresh rescores the decades it touches, so it takes many files at once.
+FILES_PER_REFRESH = 1000
+
+
 def read_update_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The ``gram_updates`` table as a file stream with its declared schema.
 
@@ -192,7 +196,8 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
         U.refresh_decades(published, merged, touched, stops, min_npmi, rel_min_npmi,
                           f"{work}/rescore-{batch_id}-{uuid.uuid4().hex}")
 
-    query = (read_update_stream(spark, data_dir).writeStream.foreachBatch(apply_batch)
+    query = (read_update_stream(spark, data_dir, FILES_PER_REFRESH)
+             .writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     _run_to_end(query)
     return U.read_published(spark, published)
