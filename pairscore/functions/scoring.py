@@ -37,6 +37,22 @@ def relative(score: Column, score_sum: Column) -> Column:
     return F.when(score_sum != 0, score / score_sum)
 
 
+def log_likelihood(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
+    """Dunning's log-likelihood ratio of a pair's two-by-two table of counts.
+
+    It grows with the evidence: the same proportions at ten times the counts
+    give ten times the ratio.  Cells without occurrences add nothing.
+    """
+    c12, c1, c2, n = (c.cast("double") for c in (c12, c1, c2, n))
+
+    def cell(observed: Column, row: Column, column: Column) -> Column:
+        ratio = F.try_divide(observed * n, row * column)
+        return F.when(observed > 0, observed * F.log(ratio)).otherwise(0.0)
+
+    return 2 * (cell(c12, c1, c2) + cell(c1 - c12, c1, n - c2)
+                + cell(c2 - c12, n - c1, c2) + cell(n - c1 - c2 + c12, n - c1, n - c2))
+
+
 def is_perfect(c12: Column, c1: Column, c2: Column) -> Column:
     """Both words occur only with each other; judged on the integer counts."""
     return (c12 > 0) & (c12 == c1) & (c12 == c2)

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from pairscore.functions import scoring as S
 from pairscore.functions.parsing import trim_space
+from pairscore.operators import records
 from pairscore.operators.joins import maybe_broadcast
+from pairscore.plans.requests import (distinct_limits, limits_with_year, run_requested_collocations,
+                                      runnable_requests)
 from pairscore.plans.run import CollocationRun
 from pairscore.plans.stages import corpus_run
-from pairscore.sources.tables import read_table
+from pairscore.sources.stages import materialize, new_run_dir
+from pairscore.sources.tables import read_gram_lines, read_stop_words, read_table
 
 
 def judged_pairs(judgments: DataFrame) -> DataFrame:
@@ -65,6 +69,44 @@ def judgment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(~good & ~sel, 1)).alias("tn"))
 
 
+def requested_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each submitted run against the human verdicts.
+
+    A run answers for the judged pairs that occur within its year limits, so
+    runs over different years are each measured on their own pairs.
+    """
+    work, keys = new_run_dir(spark, "run-quality"), ["decade", "w1", "w2"]
+    verdicts = materialize(latest_verdicts(read_table(spark, data_dir, "pair_judgments")),
+                           f"{work}/verdicts")
+    # Submitted runs are a short list kept by hand.
+    runs = runnable_requests(read_table(spark, data_dir, "run_requests")).collect()
+    years = distinct_limits(runs)
+    places = spark.createDataFrame([(r.run_id, years.index((r.first_year, r.last_year))) for r in runs],
+                                   "run_id BIGINT, place BIGINT")
+    if not runs:
+        return places.selectExpr(
+            "run_id", *[f"place AS {name}" for name in ("n_good", "n_bad", "good_selected", "bad_selected")],
+            "CAST(NULL AS DOUBLE) AS precision", "CAST(NULL AS DOUBLE) AS recall")
+
+    def tally(pairs: DataFrame, key: str, good: str, bad: str) -> DataFrame:
+        return pairs.join(verdicts, keys).groupBy(key).agg(
+            F.count(F.when(F.col("verdict") == "good", 1)).alias(good),
+            F.count(F.when(F.col("verdict") == "bad", 1)).alias(bad))
+
+    stops = records.stop_word_set(read_stop_words(spark, data_dir))
+    occurring = records.kept_records(read_gram_lines(spark, data_dir), stops).join(
+        maybe_broadcast(verdicts.select(*keys)), keys, "left_semi").select(*keys, "year").distinct()
+    covered = occurring.select(*keys, F.explode(limits_with_year(years)).alias("_in")).select(
+        *keys, "_in.place").distinct()
+    chosen = run_requested_collocations(spark, data_dir)
+    counts = ("n_good", "n_bad", "good_selected", "bad_selected")
+    return (places.join(tally(covered, "place", "n_good", "n_bad"), "place", "left")
+            .join(tally(chosen, "run_id", "good_selected", "bad_selected"), "run_id", "left")
+            .select("run_id", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts])
+            .select("*", F.try_divide("good_selected", F.col("good_selected") + F.col("bad_selected"))
+                    .alias("precision"), F.try_divide("good_selected", "n_good").alias("recall")))
+
+
 def learned_threshold_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per decade, the absolute threshold that best reproduces the verdicts.
 

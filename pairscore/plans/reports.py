@@ -398,3 +398,50 @@ def decade_vocabulary(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
         "decade", F.when(F.col("n") > 0, F.col("_top") / F.col("n")).alias("top_first_share"))
     return sizes.join(shares, "decade").select(
         "decade", "n_words", "n_first_words", "n_second_words", "top_first_share")
+
+
+def collocation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the counts attest each collocation and each scored perfect pair.
+
+    NPMI is high for any two rare words that meet once.  ``llr``, the
+    log-likelihood ratio, is small for such chance finds and large for pairs
+    with many occurrences.
+    """
+    perfect = S.is_perfect(F.col("c12"), F.col("c1"), F.col("c2"))
+    chosen = perfect | selection_predicate(DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI)
+    return corpus_run(spark, data_dir).relative.where(F.col("npmi").isNotNull() & chosen).select(
+        "decade", "w1", "w2", "c12", "npmi",
+        S.log_likelihood(F.col("c12"), F.col("c1"), F.col("c2"), F.col("n")).alias("llr"),
+        perfect.alias("is_perfect"))
+
+
+def usage_change(scored: DataFrame) -> DataFrame:
+    """``decade, word, n_shared, similarity``: each word's company against the decade before.
+
+    A word's profile holds its partners with a positive score, apart for each
+    side, weighted by the score; ``similarity`` is the cosine of two profiles.
+    Every score is sent to its own decade and, as the earlier one, to the next.
+    One grouping by pair then puts both side by side, so no word's partners
+    ever meet in one task.
+    """
+    now, before = F.col("now"), F.col("before")
+    missing = F.lit(None).cast("double")
+    placed = scored.where(S.rounded(F.col("npmi")) > 0).select("w1", "w2", F.inline(F.array(
+        F.struct(F.col("decade").alias("decade"), F.col("npmi").alias("now"), missing.alias("before")),
+        F.struct((F.col("decade") + 10).alias("decade"), missing.alias("now"),
+                 F.col("npmi").alias("before")))))
+    pairs = placed.groupBy("decade", "w1", "w2").agg(F.max("now").alias("now"),
+                                                     F.max("before").alias("before"))
+    words = pairs.select("decade", "now", "before", F.explode(F.array("w1", "w2")).alias("word"))
+    compared = words.groupBy("decade", "word").agg(
+        F.sum(now * now).alias("now_squares"), F.sum(before * before).alias("before_squares"),
+        F.coalesce(F.sum(now * before), F.lit(0.0)).alias("products"),
+        F.count(now * before).alias("n_shared"))
+    return compared.where("now_squares > 0 AND before_squares > 0").select(
+        "decade", "word", "n_shared",
+        (F.col("products") / (F.sqrt("now_squares") * F.sqrt("before_squares"))).alias("similarity"))
+
+
+def word_usage_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose partners changed since the decade before have a low similarity."""
+    return usage_change(corpus_run(spark, data_dir).scored)

@@ -8,7 +8,7 @@ applies its own thresholds to the scores of its limits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions.parsing import finite_number
@@ -52,6 +52,22 @@ def runnable_requests(requests: DataFrame) -> DataFrame:
             .select("run_id", "min_npmi", "rel_min_npmi", "first_year", "last_year"))
 
 
+def distinct_limits(runs: list[Row]) -> list[tuple[int | None, int | None]]:
+    """The different year limits of some runs, in the order of their first use."""
+    return list(dict.fromkeys((r.first_year, r.last_year) for r in runs))
+
+
+def limits_with_year(years: list[tuple[int | None, int | None]]) -> Column:
+    """Those of the limits that hold ``year``, as an array of structs with their ``place``."""
+    year = F.col("year")
+    limits = F.array(*[F.struct(F.lit(place).cast("bigint").alias("place"),
+                                F.lit(first).cast("int").alias("first_year"),
+                                F.lit(last).cast("int").alias("last_year"))
+                       for place, (first, last) in enumerate(years)])
+    return F.filter(limits, lambda r: (r["first_year"].isNull() | (year >= r["first_year"]))
+                    & (r["last_year"].isNull() | (year <= r["last_year"])))
+
+
 def _runs_over(kept: DataFrame, years: list[tuple[int | None, int | None]], runs: list[Row],
                work_dir: str) -> DataFrame:
     """Collocations of all runs with one of these year limits.
@@ -61,15 +77,8 @@ def _runs_over(kept: DataFrame, years: list[tuple[int | None, int | None]], runs
     place in ``years`` leads every key.
     """
     spark = kept.sparkSession
-    year = F.col("year")
-    limits = F.array(*[F.struct(F.lit(place).cast("bigint").alias("place"),
-                                F.lit(first).cast("int").alias("first_year"),
-                                F.lit(last).cast("int").alias("last_year"))
-                       for place, (first, last) in enumerate(years)])
-    matching = F.filter(limits, lambda r: (r["first_year"].isNull() | (year >= r["first_year"]))
-                        & (r["last_year"].isNull() | (year <= r["last_year"])))
     # One numeric key per (limits, decade): decades are non-negative INTs.
-    tagged = (kept.select(F.explode(matching).alias("_in"), "decade", "w1", "w2", "match_count")
+    tagged = (kept.select(F.explode(limits_with_year(years)).alias("_in"), "decade", "w1", "w2", "match_count")
               .select((F.col("_in.place") * _DECADE_SPAN + F.col("decade")).alias("place_decade"),
                       "w1", "w2", "match_count"))
     run = CollocationRun(tagged, group="place_decade", work_dir=work_dir)
@@ -99,7 +108,7 @@ def run_requested_collocations(spark: SparkSession, data_dir: str,
     # Submitted runs are a short list kept by hand; their arguments, not data,
     # come to the driver.
     accepted = runs.orderBy("run_id").collect()
-    years = list(dict.fromkeys((r.first_year, r.last_year) for r in accepted))
+    years = distinct_limits(accepted)
     results = [_runs_over(kept, years[i:i + MAX_LIMITS_PER_PASS], accepted, f"{work}/from{i}")
                for i in range(0, len(years), MAX_LIMITS_PER_PASS)]
     if not results:

@@ -454,3 +454,69 @@ SELECT p.decade, count(*) AS n_words, CAST(sum(f) AS BIGINT) AS n_first_words,
        CAST(sum(s) AS BIGINT) AS n_second_words,
        CASE WHEN any_value(t.n) > 0 THEN any_value(top.top_c1) / any_value(t.n) END AS top_first_share
 FROM per_word p JOIN top USING (decade) JOIN totals t USING (decade) GROUP BY p.decade"""
+
+
+def _cell(observed: str, row: str, column: str) -> str:
+    return (f"CASE WHEN {observed} > 0 THEN ({observed}) * ln(({observed})::DOUBLE * n "
+            f"/ (({row})::DOUBLE * ({column}))) ELSE 0 END")
+
+
+COLLOCATION_EVIDENCE = _BASE + f"""
+SELECT decade, w1, w2, c12, npmi,
+       2 * ({_cell("c12", "c1", "c2")} + {_cell("c1 - c12", "c1", "n - c2")}
+            + {_cell("c2 - c12", "n - c1", "c2")} + {_cell("n - c1 - c2 + c12", "n - c1", "n - c2")}) AS llr,
+       c12 = c1 AND c12 = c2 AS is_perfect
+FROM relative
+WHERE npmi IS NOT NULL AND ((c12 = c1 AND c12 = c2) OR npmi >= 0.5 OR rel_npmi >= 0.2)"""
+
+WORD_USAGE_CHANGE = _BASE + """,
+entry AS (SELECT decade, w1 AS word, w2 AS other, 1 AS side, npmi FROM scored WHERE round(npmi, 9) > 0
+          UNION ALL SELECT decade, w2, w1, 2, npmi FROM scored WHERE round(npmi, 9) > 0),
+profile AS (SELECT decade, word, sqrt(sum(npmi * npmi)) AS length FROM entry GROUP BY ALL),
+shared AS (SELECT a.decade, a.word, count(*) AS n_shared, sum(a.npmi * b.npmi) AS products
+           FROM entry a JOIN entry b ON b.decade = a.decade - 10 AND b.word = a.word
+             AND b.other = a.other AND b.side = a.side GROUP BY ALL)
+SELECT a.decade, a.word, coalesce(s.n_shared, 0) AS n_shared,
+       coalesce(s.products / (a.length * b.length), 0) AS similarity
+FROM profile a JOIN profile b ON b.decade = a.decade - 10 AND b.word = a.word
+LEFT JOIN shared s ON s.decade = a.decade AND s.word = a.word"""
+
+RESUMED_STOPPED_RUNS = r"""
+WITH line AS (
+  SELECT run_folder, file_path, line_no, file_path LIKE 'out2/%' AS second,
+         regexp_extract(value, '^(-?[0-9]+) ([^ \t]+) ([^ \t]+)\t([^\t]+)$', ['d', 'w1', 'w2', 'v']) AS m
+  FROM run_folders
+  WHERE NOT contains(file_path, '/_temporary/')
+    AND regexp_full_match(value, '(-?[0-9]+) ([^ \t]+) ([^ \t]+)\t([^\t]+)')),
+pair AS (
+  SELECT run_folder, m.d::INTEGER AS decade, m.w1 AS w1, m.w2 AS w2, arg_min(second, (file_path, line_no)) AS second,
+         string_split(arg_min(m.v, (file_path, line_no)), ' ') AS v
+  FROM line WHERE m.w1 <> '*' GROUP BY ALL),
+counted AS (
+  SELECT *, v[1]::DOUBLE AS c12, v[2]::DOUBLE AS n, v[3]::DOUBLE AS left_info,
+         sum(v[1]::DOUBLE) OVER (PARTITION BY run_folder, decade, w2) AS c2
+  FROM pair WHERE second),
+scored AS (
+  SELECT run_folder, decade, w1, w2, (ln(c12) - ln(c2) + left_info) / -ln(c12 / n) AS npmi
+  FROM counted WHERE c12 > 0 AND c12 <> n
+  UNION ALL
+  SELECT run_folder, decade, w1, w2, v[1]::DOUBLE FROM pair WHERE NOT second AND isfinite(v[1]::DOUBLE)),
+judged AS (
+  SELECT *, sum(npmi) OVER (PARTITION BY run_folder, decade) AS s,
+         count(*) OVER (PARTITION BY run_folder, decade, w1) AS n1,
+         count(*) OVER (PARTITION BY run_folder, decade, w2) AS n2
+  FROM scored)
+SELECT run_folder, decade, w1, w2, npmi FROM judged
+WHERE (n1 > 1 OR n2 > 1) AND (npmi >= 0.5 OR CASE WHEN s <> 0 THEN npmi / s >= 0.2 END)"""
+
+COLLOCATIONS_OF_OWN_TEXTS = _with(_STOPS, r"""
+line AS (SELECT coalesce('=' || source, '') AS decade, unnest(string_split(text, chr(10))) AS line
+         FROM documents),
+token AS (SELECT decade, regexp_extract_all(line, '[\p{L}\p{N}]+|[^ \t\r\p{L}\p{N}]') AS t FROM line),
+every AS (SELECT decade, unnest(t[:-2]) AS w1, unnest(t[2:]) AS w2 FROM token WHERE len(t) > 1),
+kept AS (SELECT decade, w1, w2, 1 AS match_count FROM every
+         WHERE regexp_full_match(w1, '[A-Za-z]+') AND regexp_full_match(w2, '[A-Za-z]+')
+           AND lower(w1) NOT IN (SELECT word FROM stops) AND lower(w2) NOT IN (SELECT word FROM stops))""",
+    _SCORED) + """
+SELECT CASE WHEN decade <> '' THEN decade[2:] END AS source, w1, w2, c12, npmi FROM relative
+WHERE npmi IS NOT NULL AND NOT (c12 = c1 AND c12 = c2) AND (npmi >= 0.5 OR rel_npmi >= 0.2)"""

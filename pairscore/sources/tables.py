@@ -54,6 +54,19 @@ PAIR_JUDGMENTS = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+RUN_FOLDERS = T.StructType([
+    T.StructField("run_folder", T.StringType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("value", T.StringType()),
+])
+
+DOCUMENTS = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("source", T.StringType()),
+])
+
 SCHEMAS = {
     "gram_lines": GRAM_LINES,
     "gram_updates": GRAM_UPDATES,
@@ -61,6 +74,8 @@ SCHEMAS = {
     "run_requests": RUN_REQUESTS,
     "stage_lines": STAGE_LINES,
     "pair_judgments": PAIR_JUDGMENTS,
+    "run_folders": RUN_FOLDERS,
+    "documents": DOCUMENTS,
 }
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("gram_lines", "gram_updates", "stop_words", "run_requests", "stage_lines",
-          "pair_judgments")
+          "pair_judgments", "run_folders", "documents")
 
 
 def data_dir(sf: str) -> str:

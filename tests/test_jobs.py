@@ -290,3 +290,26 @@ def test_classifier_held_out_accuracy(spark):
     good = sum(r.verdict == "good" for r in rated)
     majority = max(good, len(rated) - good)
     assert correct >= majority
+
+
+def test_requested_runs_are_measured_on_the_judged_pairs_of_their_years(spark):
+    from pairscore.sources.tables import read_table
+    sf = data_dir(SF)
+    verdicts = {(r.decade, r.w1, r.w2): r.verdict for r in judgments.latest_verdicts(
+        read_table(spark, sf, "pair_judgments")).collect()}
+    seen = {(r.year, r.w1, r.w2) for r in stages.kept_bigram_records(spark, sf).collect()}
+    picked = {}
+    for r in requests.run_requested_collocations(spark, sf).collect():
+        picked.setdefault(r.run_id, set()).add((r.decade, r.w1, r.w2))
+    want = {}
+    for run in requests.runnable_requests(read_table(spark, sf, "run_requests")).collect():
+        first = -1 if run.first_year is None else run.first_year
+        last = 9999 if run.last_year is None else run.last_year
+        pairs = {(y // 10 * 10, a, b) for y, a, b in seen if first <= y <= last} & verdicts.keys()
+        chosen = pairs & picked.get(run.run_id, set())
+        good, bad, good_in, bad_in = (sum(verdicts[p] == v for p in some)
+                                      for some in (pairs, chosen) for v in ("good", "bad"))
+        want[run.run_id] = (good, bad, good_in, bad_in, good_in / (good_in + bad_in) if chosen else None,
+                            good_in / good if good else None)
+    got = {r[0]: tuple(r)[1:] for r in judgments.requested_run_quality(spark, sf).collect()}
+    assert got == want and any(w[2] for w in want.values())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pairscore.plans import judgments, reports, requests, resume, sql, stages, updates
+from pairscore.plans import judgments, own_texts, reports, requests, resume, sql, stages, updates
 from pairscore.streaming import updates as live
 from tests.conftest import assert_same_rows, data_dir
 
@@ -63,6 +63,10 @@ CASES = [
     (live.daily_update_arrivals, sql.DAILY_UPDATE_ARRIVALS),
     (live.stream_update_pair_counts, sql.STREAM_UPDATE_PAIR_COUNTS),
     (resume.resume_from_stage_lines, sql.RESUMED_COLLOCATIONS),
+    (resume.resume_stopped_runs, sql.RESUMED_STOPPED_RUNS),
+    (reports.collocation_evidence, sql.COLLOCATION_EVIDENCE),
+    (reports.word_usage_change, sql.WORD_USAGE_CHANGE),
+    (own_texts.collocations_of_own_texts, sql.COLLOCATIONS_OF_OWN_TEXTS),
 ]
 
 
