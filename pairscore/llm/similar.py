@@ -38,6 +38,8 @@ COMMON = 50
 COMMON_SHINGLES = 100_000
 #: With how many others of a large group of copies a document is compared at first.
 PIVOTS = 16
+#: How many pairs between two components are compared before the others between them.
+BRIDGES = 16
 #: Documents that are compared within one task at a time.
 CELL = 2048
 #: The shingles before a row's own that its set shares with others, the nearest first.
@@ -235,8 +237,17 @@ class NearDuplicates:
         more = self._keep(self._across(shared, components).join(first, ["a", "b"], "left_anti"),
                           "tree-pairs")
         if not more.isEmpty():
-            links = links.unionAll(self._verified(more, "tree"))
-            components = self._components(links, "components")
+            # The likeliest pairs between two components mostly connect them; only where
+            # they do not are all the other pairs compared.
+            more = self._keep(self._between(more, components), "between")
+            bridges = more.where(F.col("place") <= BRIDGES).select("a", "b")
+            links = links.unionAll(self._verified(bridges, "bridge"))
+            components = self._components(links, "bridged-components")
+            rest = self._keep(self._between(more.where(F.col("place") > BRIDGES), components)
+                              .select("a", "b"), "tree-rest")
+            if not rest.isEmpty():
+                links = links.unionAll(self._verified(rest, "tree"))
+                components = self._components(links, "components")
         named = self.sets.select("set_id", "doc_id").join(components, "set_id")
         least = self._keep(named.groupBy("component").agg(F.min("doc_id").alias("least")), "least")
         classes = self._keep(
@@ -310,7 +321,20 @@ class NearDuplicates:
             dealt(rows.where("component != largest"), "down", "across", True))
         keys = ["shingle", "row", "column"]
         return (cells.repartition(*keys).sortWithinPartitions(*keys, "query")
-                .mapInArrow(search_cells, "a long, b long").distinct())
+                .mapInArrow(search_cells, "a long, b long, slack long").distinct())
+
+    def _between(self, pairs: DataFrame, components: DataFrame) -> DataFrame:
+        """``a, b, slack, place``: pairs that no links connect, numbered within two components.
+
+        Those whose points leave the most room for a link come first.
+        """
+        pairs = pairs.select("a", "b", "slack")
+        for side in ("a", "b"):
+            pairs = pairs.join(components.select(F.col("set_id").alias(side),
+                                                 F.col("component").alias(f"{side}_in")), side, "left")
+        a, b = F.coalesce("a_in", "a"), F.coalesce("b_in", "b")
+        order = Window.partitionBy(F.least(a, b), F.greatest(a, b)).orderBy(F.desc("slack"), "a", "b")
+        return pairs.where(a != b).select("a", "b", "slack", F.row_number().over(order).alias("place"))
 
     def _verified(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that link: first by their count vectors, then by their shingles."""
@@ -354,24 +378,26 @@ def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def search_rows(cells: pa.Table, starts: np.ndarray) -> np.ndarray:
-    """The pairs of whole cells; small ones have one leaf, which is compared directly."""
+    """The pairs of whole cells and the share that they may have in common; small ones have one leaf, which is compared directly."""
     ids, sizes = cells["set_id"].to_numpy(), cells["n"].to_numpy()
     component, query = cells["component"].to_numpy(), cells["query"].to_numpy()
     points = as_points(cells["point"])
     earlier = np.column_stack([cells[name].to_numpy() for name in EARLIER])
     n_queries = np.add.reduceat(query.astype(np.int64), starts[:-1])
     n_targets = np.diff(starts) - n_queries
-    found = [np.zeros((0, 2), np.int64)]
+    found = [np.zeros((0, 3), np.int64)]
 
     def keep(one: np.ndarray, two: np.ndarray) -> None:
         apart = component[one] != component[two]
         one, two = one[apart], two[apart]
         shared = np.minimum(points[one], points[two]).sum(axis=1)
         near = linked(shared, sizes[one], sizes[two])
-        one, two = one[near], two[near]
+        one, two, shared = one[near], two[near], shared[near]
+        slack = 1000 * shared.astype(np.int64) // (sizes[one] + sizes[two])
         # A pair that shares an earlier shingle is found in that shingle's cells.
         new = ~(earlier[one][:, :, None] == earlier[two][:, None, :]).any(axis=(1, 2))
-        found.append(np.column_stack([ids[one[new]], ids[two[new]]]))
+        a, b = ids[one[new]], ids[two[new]]
+        found.append(np.column_stack([np.minimum(a, b), np.maximum(a, b), slack[new]]))
 
     for at in np.flatnonzero((n_targets > FAN_OUT) & (n_queries > 0)):
         middle = starts[at] + n_targets[at]
@@ -389,11 +415,12 @@ def search_rows(cells: pa.Table, starts: np.ndarray) -> np.ndarray:
         ends = np.cumsum(width[some])
         within = np.arange(ends[-1]) - np.repeat(ends - width[some], width[some])
         keep(np.repeat(one[some], width[some]), np.repeat(begin[some], width[some]) + within)
-    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+    return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1]),
+                            "slack": pa.array(pairs[:, 2])})
 
 
 def bounded_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
