@@ -136,16 +136,17 @@ def scan_secrets(documents: DataFrame, ratios: list[float], text: str = "text")
     """Add ``spans``: places of all secrets, by start and then kind.
 
     ``start`` and ``end`` count code points, the end is exclusive.  A word that
-    looks random is added only where no pattern found anything.  Missing and
-    empty texts have no spans.
+    looks random is added unless one span of a pattern covers all of it: a
+    pattern may find only a part, such as the digits before a key.  Missing
+    and empty texts have no spans.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     patterns = [find_spans(whole, kind, *rule) for kind, rule in KINDS.items()]
     based = documents.withColumn("base_spans", F.array_sort(F.concat(*patterns)))
     words = find_spans(whole, RANDOM, CANDIDATE, 1, 16)
     added = F.filter(words, lambda word: (
-        ~F.exists("base_spans", lambda base: (base["start"] < word["end"])
-                  & (word["start"] < base["end"]))
+        ~F.exists("base_spans", lambda base: (base["start"] <= word["start"])
+                  & (word["end"] <= base["end"]))
         & looks_random(F.substring(whole, word["start"] + 1, word["end"] - word["start"]),
                        ratios)))
     return based.withColumn("spans", F.array_sort(F.concat("base_spans", added)))
