@@ -1,8 +1,9 @@
 """Toxicity by a subsequence string kernel, robust to gaps and inserted characters.
 
 Two words are similar when they share many subsequences of three characters,
-where a subsequence may skip characters at a price per skipped one.  So
-``idiot``, ``id-iot`` and ``i.d.i.o.t`` stay close.  A support vector machine on
+where a subsequence may skip letters at a price per skipped one.  Punctuation and
+invisible characters are taken out first, at a fixed price.  So ``idiot``,
+``id-iot`` and ``i...d...i...o...t`` stay close.  A support vector machine on
 this kernel separates insulting from ordinary words.  It is trained in the
 Nyström approximation: words are described by their similarity to a few
 landmark words.  A document is as toxic as its worst word.
@@ -13,8 +14,13 @@ table of weights, and scoring a text is a look-up per subsequence.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,9 +35,11 @@ from pairscore.sources.stages import materialize, new_run_dir
 #: At most so many labelled documents are used for training.
 TRAINING_DOCUMENTS = 8_000
 LANDMARKS = 200
-#: What each skipped character costs a subsequence, and how many may be skipped in each gap.
+#: What each skipped letter costs a subsequence, and how many may be skipped in each gap.
 GAP_DECAY = 0.5
 MAX_GAP = 2
+#: What punctuation and invisible characters between its letters cost it, however many.
+BREAK_PRICE = 0.5
 #: How much more frequent in toxic documents an insult is, and how many words may reach
 #: its frequency there by chance.
 MIN_LIFT = 10
@@ -43,77 +51,127 @@ EDGE = SYMBOLS - 1
 TABLE = SYMBOLS ** 3
 
 
+@lru_cache(maxsize=1)
 def symbol_classes() -> np.ndarray:
-    """Each byte's class: letters in either case, digits read as letters, others.
+    """Each character's class: letters in either case, digits read as letters, others.
 
-    Class 0 stands for punctuation, which only ever fills gaps.  Bytes of
-    non-ASCII letters share the classes above the letters; the last class marks
-    the edges of a word.
+    Class 0 stands for punctuation and invisible characters, -1 for spaces.
+    Accented letters count as plain ones; letters of other scripts share the
+    classes above the letters.  The last class marks the edges of a word.
     """
-    classes = np.zeros(256, np.int64)
+    classes = np.zeros(sys.maxunicode + 1, np.int8)
+    for code in range(128, len(classes)):
+        character = chr(code)
+        kind = unicodedata.category(character)[0]
+        if kind == "Z":
+            classes[code] = -1
+        elif kind in "LNM" and not re.match("COMBINING|VARIATION|.*FILLER",
+                                            unicodedata.name(character, "")):
+            plain = unicodedata.normalize("NFKD", character)[0].lower()
+            classes[code] = (ord(plain) - 96 if "a" <= plain <= "z"
+                             else 27 + code % (EDGE - 27))
     for i in range(26):
         classes[65 + i] = classes[97 + i] = 1 + i
     for written, meant in zip("013457@", "oieasta"):
         classes[ord(written)] = classes[ord(meant)]
-    classes[128:] = 27 + np.arange(128) % (EDGE - 27)
+    classes[[9, 10, 11, 12, 13, 32]] = -1
     return classes
 
 
-CLASSES = symbol_classes()
+def read_symbols(texts: Texts) -> Texts:
+    """The class of every character instead of the UTF-8 bytes."""
+    data, offsets = texts
+    first = (data & 0xC0) != 0x80
+    at = np.flatnonzero(first)
+    lead = data[at]
+    codes = lead.astype(np.int32)
+    for more, least, bits in ((1, 0xC0, 11), (2, 0xE0, 16), (3, 0xF0, 21)):
+        wide = np.flatnonzero(lead >= least)
+        follow = data[np.minimum(at[wide] + more, len(data) - 1)] & 0x3F
+        codes[wide] = (codes[wide] << 6 | follow) & ((1 << bits) - 1)
+    return Texts(symbol_classes()[np.minimum(codes, sys.maxunicode)],
+                 np.concatenate([[0], np.cumsum(first)])[offsets])
 
 
-def join_spelled(words: Words, data: np.ndarray) -> Words:
-    """Join runs of single characters, as in ``i d i o t``, into one word."""
-    single = words.ends - words.starts == 1
+class Spelled(NamedTuple):
+    """The letters of some words without what stands between them.
+
+    ``breaks`` counts the places before each letter where something was taken out.
+    """
+    letters: np.ndarray
+    breaks: np.ndarray
+    words: Words
+
+
+def spell(symbols: Texts, words: Words) -> Spelled:
+    """Take everything but letters out of words that together hold all letters."""
+    inside = symbols.data > 0
+    where = np.flatnonzero(inside)
+    before = np.concatenate([[0], np.cumsum(inside)])
+    return Spelled(symbols.data[where].astype(np.int64),
+                   np.cumsum(np.diff(where, prepend=-1) > 1),
+                   Words(before[words.starts], before[words.ends], words.doc))
+
+
+def spell_listed(texts: Texts) -> Spelled:
+    """Every text as one word."""
+    symbols = read_symbols(texts)
+    return spell(symbols, Words(symbols.offsets[:-1], symbols.offsets[1:],
+                                np.arange(len(symbols.offsets) - 1)))
+
+
+def spell_documents(texts: Texts) -> Spelled:
+    """The words of documents; those without letters vanish.
+
+    Neighbours of at most one letter each, as in ``i d i o t`` or ``i - d - i - o - t``,
+    are one word.
+    """
+    symbols = read_symbols(texts)
+    shown = np.where(symbols.data < 0, ord(" "), ord("x"))
+    letters, breaks, words = spell(symbols, find_words(Texts(shown, symbols.offsets)))
+    single = words.ends - words.starts <= 1
     joined = np.zeros(len(single), bool)
-    joined[1:] = (single[1:] & single[:-1] & (words.doc[1:] == words.doc[:-1])
-                  & (words.starts[1:] == words.ends[:-1] + 1))
+    joined[1:] = single[1:] & single[:-1] & (words.doc[1:] == words.doc[:-1])
     first = np.flatnonzero(~joined)
     last = np.append(first[1:], len(single)) - 1 if len(first) else first
-    return Words(words.starts[first], words.ends[last], words.doc[first])
-
+    starts, ends, doc = words.starts[first], words.ends[last], words.doc[first]
+    kept = ends > starts
+    return Spelled(letters, breaks, Words(starts[kept], ends[kept], doc[kept]))
 
-def trim(words: Words, data: np.ndarray) -> Words:
-    """Take punctuation off both ends of words; words of nothing else vanish."""
-    letters = np.concatenate([[0], np.cumsum(CLASSES[data] > 0)])
-    where = np.append(np.flatnonzero(CLASSES[data] > 0), len(data))
-    before, upto = letters[words.starts], letters[words.ends]
-    kept = upto > before
-    return Words(where[before[kept]], where[upto[kept] - 1] + 1, words.doc[kept])
 
+def subsequences(spelled: Spelled) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Codes, words and weights of all subsequences, one pair of gaps at a time.
 
-def subsequences(texts: Texts, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Codes and words of all subsequences, one pair of gaps at a time, with their weight."""
-    symbols = CLASSES[texts.data]
-    word = np.full(len(symbols) + 1, -1, np.int32)
+    Whatever was taken out between its letters costs a subsequence ``BREAK_PRICE`` once.
+    """
+    letters, breaks, words = spelled
     lengths = words.ends - words.starts
-    if len(lengths):
-        inside = np.repeat(words.starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-        word[inside + np.arange(len(inside))] = np.repeat(np.arange(len(lengths)), lengths)
-    word = word[:-1]
+    word = np.repeat(np.arange(len(lengths)), lengths)
+
+    def price(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return np.where(breaks[start] == breaks[end], 1.0, BREAK_PRICE)
+
     for one in range(1, MAX_GAP + 2):
         for two in range(1, MAX_GAP + 2):
-            n = max(len(symbols) - one - two, 0)
-            a, b, c = symbols[:n], symbols[one:one + n], symbols[one + two:one + two + n]
-            at = np.flatnonzero((word[:n] >= 0) & (word[:n] == word[one + two:])
-                                & (a > 0) & (b > 0) & (c > 0))
-            code = (a[at] * SYMBOLS + b[at]) * SYMBOLS + c[at]
-            yield code, word[:n][at], GAP_DECAY ** (one + two - 2)
+            n = max(len(letters) - one - two, 0)
+            at = np.flatnonzero(word[:n] == word[one + two:])
+            code = (letters[at] * SYMBOLS + letters[at + one]) * SYMBOLS + letters[at + one + two]
+            yield code, word[at], GAP_DECAY ** (one + two - 2) * price(at, at + one + two)
     long = np.flatnonzero(lengths > 1)
     starts, ends = words.starts[long], words.ends[long]
-    yield (EDGE * SYMBOLS + symbols[starts]) * SYMBOLS + symbols[starts + 1], long, 1.0
-    yield (symbols[ends - 2] * SYMBOLS + symbols[ends - 1]) * SYMBOLS + EDGE, long, 1.0
+    yield ((EDGE * SYMBOLS + letters[starts]) * SYMBOLS + letters[starts + 1], long,
+           price(starts, starts + 1))
+    yield ((letters[ends - 2] * SYMBOLS + letters[ends - 1]) * SYMBOLS + EDGE, long,
+           price(ends - 2, ends - 1))
 
 
 def describe(words: list[str]) -> np.ndarray:
     """Subsequence weights of a few words, each row of length 1 (or 0 if it has none)."""
     rows = np.zeros((len(words), TABLE), np.float32)
-    texts = as_bytes(pa.array(words, pa.string()))
-    n = len(words)
-    spans = Words(texts.offsets[:-1], texts.offsets[1:], np.arange(n))
-    for code, word, weight in subsequences(texts, spans):
+    for code, word, weight in subsequences(spell_listed(as_bytes(pa.array(words, pa.string())))):
         np.add.at(rows, (word, code), weight)
-    return rows / np.maximum(np.sqrt((rows ** 2).sum(axis=1, keepdims=True)), 1e-9)
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
+    return rows
 
 
 def train_machine(similar: np.ndarray, positive: np.ndarray, cost: np.ndarray,
@@ -140,19 +198,19 @@ class ToxicityModel:
     intercept: float
     steep: float = 4.0
 
-    def word_margins(self, texts: Texts, words: Words) -> np.ndarray:
-        total = np.zeros(len(words.starts))
-        norm = np.zeros(len(words.starts))
-        for code, word, weight in subsequences(texts, words):
+    def word_margins(self, spelled: Spelled) -> np.ndarray:
+        total = np.zeros(len(spelled.words.starts))
+        norm = np.zeros(len(total))
+        for code, word, weight in subsequences(spelled):
             total += np.bincount(word, self.table[code] * weight, len(total))
-            norm += np.bincount(word, minlength=len(total)) * weight ** 2
+            norm += np.bincount(word, weight ** 2, len(total))
         return total / np.sqrt(np.maximum(norm, 1)) + self.intercept
 
     def worst_margins(self, texts: Texts) -> np.ndarray:
         """The margin of each document's worst word; very low for texts without words."""
-        words = trim(join_spelled(find_words(texts), texts.data), texts.data)
+        spelled = spell_documents(texts)
         worst = np.full(len(texts.offsets) - 1, -30.0)
-        np.maximum.at(worst, words.doc, self.word_margins(texts, words))
+        np.maximum.at(worst, spelled.words.doc, self.word_margins(spelled))
         return worst
 
     def score(self, texts: Texts) -> np.ndarray:
@@ -195,23 +253,29 @@ def fit_words(counts: pd.DataFrame, n_toxic: int, n_clean: int,
     positive, others = list(insults["word"]), list(clean["word"])
     negative = others[:10 * landmarks]
     anchors = describe(positive[:landmarks // 2] + negative[:landmarks // 2])
+    # Other subsequences are no part of any similarity to a landmark.
+    used = np.flatnonzero(anchors.any(axis=0))
+    anchors = anchors[:, used]
     values, vectors = np.linalg.eigh(anchors @ anchors.T)
     kept = values > 1e-4
     project = anchors.T @ (vectors[:, kept] / np.sqrt(values[kept]))
 
     def embed(words: list[str]) -> np.ndarray:
-        return np.concatenate([describe(words[i:i + 200]) @ project
-                               for i in range(0, len(words), 200)])
+        return np.concatenate([describe(words[i:i + 50])[:, used] @ project
+                               for i in range(0, len(words), 50)])
 
-    all_others = as_bytes(pa.array(others, pa.string()))
-    spans = Words(all_others.offsets[:-1], all_others.offsets[1:], np.arange(len(others)))
+    # In parts, as each letter takes many times its own size while words are compared.
+    all_others = [spell_listed(as_bytes(pa.array(others[i:i + 10_000], pa.string())))
+                  for i in range(0, len(others), 10_000)]
     weight = insults["toxic"].to_numpy() / insults["toxic"].sum()
     good, bad = embed(positive), embed(negative)
     for _ in range(HARD_ROUNDS):
         cost = np.concatenate([weight, np.full(len(bad), 1 / len(bad))])
         weights = train_machine(np.concatenate([good, bad]), np.arange(len(cost)) < len(good), cost)
-        model = ToxicityModel((project @ weights[:-1]).astype(np.float32), float(weights[-1]))
-        margins = model.word_margins(all_others, spans)
+        table = np.zeros(TABLE, np.float32)
+        table[used] = project @ weights[:-1]
+        model = ToxicityModel(table, float(weights[-1]))
+        margins = np.concatenate([model.word_margins(part) for part in all_others])
         hardest = np.argsort(-margins, kind="stable")[:2 * landmarks]
         bad = np.concatenate([bad, embed([others[i] for i in hardest])])
     return model
