@@ -8,6 +8,7 @@ so that no decade is ever sorted inside a single task.
 
 from __future__ import annotations
 
+import itertools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -324,7 +325,8 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
-def extend_chains(collocations: DataFrame, work_dir: str, max_words: int = 8) -> DataFrame:
+def extend_chains(collocations: DataFrame, work_dir: str,
+                  max_words: int | None = None) -> DataFrame:
     """Follow each collocation ``a b`` through ``b c``, ``c d`` and on.
 
     ``decade, words, n_words, chain_npmi, n_others, complete``: of several
@@ -332,8 +334,8 @@ def extend_chains(collocations: DataFrame, work_dir: str, max_words: int = 8) ->
     those passed over along the way.  So every collocation gives at most one
     chain, and a common middle word never multiplies its partners.  A chain
     ends where no collocation continues it or where a word would repeat;
-    ``complete`` is false for one that ``max_words`` cut.  ``chain_npmi`` is the
-    weakest link's score.
+    ``complete`` is false for one that ``max_words`` cut; without it none is cut.
+    ``chain_npmi`` is the weakest link's score.
     """
     best = top_k(collocations, ["decade", "w1"], strongest_first(), 1)
     sizes = collocations.groupBy("decade", "w1").agg(F.count(F.lit(1)).alias("n"))
@@ -344,12 +346,12 @@ def extend_chains(collocations: DataFrame, work_dir: str, max_words: int = 8) ->
     chains = collocations.select(
         "decade", F.array("w1", "w2").alias("words"), F.col("npmi").alias("chain_npmi"),
         F.lit(0).cast("bigint").alias("n_others"), F.lit(False).alias("complete"))
-    for length in range(3, max_words + 2):
+    for length in itertools.count(3):
         joined = chains.withColumn("last", F.element_at("words", -1)).join(
             onward, ["decade", "last"], "left")
         goes_on = (~F.col("complete") & F.col("next").isNotNull()
                    & ~F.array_contains("words", F.coalesce("next", "last")))
-        if length > max_words:
+        if max_words is not None and length > max_words:
             chains = joined.select("decade", "words", "chain_npmi", "n_others",
                                    (~goes_on).alias("complete"))
             break

@@ -54,8 +54,6 @@ def test_multiword_chains_brute_force(spark, colloc):
             found = sorted(onward.get((d, words[-1]), []))
             if not found or found[0][1] in words:
                 complete = True
-            elif len(words) == 8:
-                break
             else:
                 words.append(found[0][1])
                 score, others = min(score, found[0][2]), others + len(found) - 1
@@ -75,6 +73,10 @@ def test_chains_go_on_end_on_loops_and_count_what_they_pass_over(spark):
     cut = reports.extend_chains(table, new_run_dir(spark, "chains"), max_words=3).collect()
     assert {r.words: r.complete for r in cut} == {
         "a b c": False, "x b c": False, "b c d": True, "o p q": True}
+    long = spark.createDataFrame([(1990, f"w{i}", f"w{i + 1}", 0.9) for i in range(11)], table.schema)
+    whole = reports.extend_chains(long, new_run_dir(spark, "chains")).collect()
+    assert max((r.n_words, r.complete) for r in whole) == (12, True)
+    assert all(r.complete for r in whole)
 
 
 def test_an_emptied_decade_loses_its_published_rows(spark):
