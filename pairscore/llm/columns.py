@@ -71,8 +71,12 @@ def as_bytes(column: pa.Array) -> Texts:
 
 def find_words(texts: Texts) -> Words:
     """Runs of bytes other than space and the control characters 9 to 13."""
+    return find_runs(texts, (texts.data != 32) & ((texts.data < 9) | (texts.data > 13)))
+
+
+def find_runs(texts: Texts, inside: np.ndarray) -> Words:
+    """Runs of the bytes marked as ``inside``, none of which crosses the end of a text."""
     data, offsets = texts
-    inside = (data != 32) & ((data < 9) | (data > 13))
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[False], inside])
@@ -89,11 +93,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A random 64-bit value per byte; upper-case ASCII letters share their lower case's."""
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A random 64-bit value per byte; upper-case ASCII letters may share their lower case's."""
     values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -108,10 +113,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(texts: Texts, words: Words) -> np.ndarray:
     """64-bit hashes of words, equal for spellings that differ in ASCII case only."""
+    return hash_ranges(texts, words, fold_case=True)
+
+
+def hash_ranges(texts: Texts, words: Words, fold_case: bool = False) -> np.ndarray:
+    """64-bit hashes of byte ranges."""
     size = 1 << max(int(len(texts.data)).bit_length(), 20)
     up, down = _powers(size)
     sums = np.zeros(len(texts.data) + 1, np.uint64)
-    np.cumsum(_byte_values()[texts.data] * up[:len(texts.data)], out=sums[1:])
+    np.cumsum(_byte_values(fold_case)[texts.data] * up[:len(texts.data)], out=sums[1:])
     return mix((sums[words.ends] - sums[words.starts]) * down[words.starts])
 
 
