@@ -14,95 +14,25 @@ are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pairscore.llm.columns import keyed_texts, text_slices
+from pairscore.llm.tokens import read_vocabulary, token_ids
 
 WINDOW = 2048
-#: The token that ends every document.
-END_OF_DOCUMENT = 1
 #: Sequences of one task are numbered from a multiple of this.
 SEQUENCES_PER_TASK = 1 << 40
-#: Words whose token ids a process remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-WORDS_AT_ONCE = 1000
 #: Tokens of finished sequences held before they are passed on.
 OUTPUT_TOKENS = 1 << 19
 
 SCHEMA = ("doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
 
-#: White space, a space and more white space: only here is the start of a space no boundary.
-WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
-
-
-class WordIds:
-    """Token ids of words, encoded once and then remembered.
-
-    The byte-level vocabulary never merges across the start of a single space, so
-    a text's ids are those of its words, each with the space before it.  Texts
-    with wide gaps or special tokens are encoded as a whole.
-    """
-
-    def __init__(self, vocabulary: str) -> None:
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [token.content for token in
-                        self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
-        #: Bytes that each token stands for; the vocabulary writes every byte as one character.
-        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self.widths[number] = len(token)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words: those with a plain space before them end to end, then cut apart."""
-        plain = [word for word in words if word[:1] == " " and word[1:2].strip()]
-        for first in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[first:first + WORDS_AT_ONCE]
-            ids = np.frombuffer(self._encode(["".join(part)])[0], "<u4")
-            ends = np.cumsum([len(word.encode()) for word in part])
-            cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends, "left") + 1
-            start = 0
-            for word, end in zip(part, cuts.tolist()):
-                self.known[word] = ids[start:end].tobytes()
-                start = end
-        others = [word for word in words if word not in self.known]
-        self.known.update(zip(others, self._encode(others)))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in
-                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text and the end token."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        split = [None if WIDE_GAP.search(text) or any(token in text for token in self.special)
-                 else text.replace(" ", "\0 ").split("\0") if "\0" not in text else None
-                 for text in texts]
-        self._learn(list({word for words in split if words for word in words}
-                         - self.known.keys()))
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for text, words in zip(texts, split):
-            parts = self._encode([text]) if words is None else map(self.known.__getitem__, words)
-            yield np.frombuffer(b"".join([*parts, end]), "<u4")
-
-
-@lru_cache(maxsize=1)
-def word_ids(vocabulary: str) -> WordIds:
-    """One memory per Python process, which later tasks find filled."""
-    return WordIds(vocabulary)
-
 
 class Packer:
     """Windows of one task; finished sequences are lists of pieces ``(doc, start, ids, total)``."""
@@ -174,14 +104,14 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = word_ids(shared.value), Packer(window)
+        tokenizer, packer = token_ids(shared.value), Packer(window)
         number = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
 
         def sequences() -> Iterator[list[tuple]]:
-            for part, _ in text_slices(batches):
-                encoded = words.encode(part.column(1).to_pylist())
-                for doc, ids in zip(part.column(0).to_pylist(), encoded):
-                    yield from packer.add(doc, ids)
+            for part, content in text_slices(batches):
+                ids, offsets = tokenizer.encode(part.column(1), content)
+                for doc, start, end in zip(part.column(0).to_pylist(), offsets, offsets[1:]):
+                    yield from packer.add(doc, ids[start:end])
             yield from packer.finish()
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
@@ -208,15 +138,9 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW)
     return keyed_texts(documents, "doc_id").mapInArrow(pack, SCHEMA)
 
 
-def read_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
-    """A tokenizer file's text, from ``folder`` or the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        return file.read()
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document's tokens lie in the packed sequences, with a checksum per piece."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(documents, read_vocabulary()).select(
+    return pack_documents(documents, read_vocabulary("byte_bpe_50k.json")).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
