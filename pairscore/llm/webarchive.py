@@ -36,7 +36,8 @@ from pairscore.sources.stages import materialize, new_run_dir
 #: Index lines per compressed block.
 BLOCK_LINES = 1000
 
-CAPTURE = "key string, page_id long, file string, start long, length long"
+# Ids are passed on as text: pandas turns numbers beside missing ones into floating point.
+CAPTURE = "key string, page_id string, file string, start long, length long"
 RECORD = ("page_id long, url string, payload_bytes long, payload_digest string, "
           "record_type string, refers_to long, payload binary")
 
@@ -56,23 +57,24 @@ def url_key(url: Column) -> Column:
 def with_originals(pages: DataFrame) -> DataFrame:
     """Add ``payload_digest`` and ``refers_to``: the first page with the same content, if another.
 
-    The first page is the one with the smallest id.  Originals are counted before
-    they are joined, and both sides are written first, so that content shared by a
+    The first page is the one with the smallest id.  A page without an id is never
+    referred to and refers to none.  Pages that share an id are told apart by their
+    content.  Originals are counted before they are joined, and both sides are written first, so that content shared by a
     large part of all pages is joined in several tasks.
     """
     run_dir = new_run_dir(pages.sparkSession, "payloads")
-    html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = materialize(pages.select("page_id", F.sha1(html).alias("sha1")),
-                          f"{run_dir}/digests")
+    sha1 = F.sha1(F.coalesce(F.col("html"), F.lit("")).cast("binary")).alias("sha1")
+    digests = materialize(pages.select("page_id", sha1), f"{run_dir}/digests")
     shared = materialize(
         digests.groupBy("sha1").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
         .where("n > 1").drop("n"), f"{run_dir}/shared")
     revisits = digests.join(shared, "sha1").where("page_id > original").select(
-        "page_id", F.col("original").alias("refers_to"))
-    return pages.join(revisits.dropDuplicates(["page_id"]), "page_id", "left")
+        "page_id", "sha1", F.col("original").alias("refers_to"))
+    return (pages.select("page_id", "url", "html", sha1)
+            .join(revisits.dropDuplicates(["page_id", "sha1"]), ["page_id", "sha1"], "left").drop("sha1"))
 
 
-def warc_record(page_id: int, url: str | None, html: str | None, refers_to: int | None) -> bytes:
+def warc_record(page_id: str | None, url: str | None, html: str | None, refers_to: str | None) -> bytes:
     """One compressed record: an HTTP response, or a revisit that keeps only its headers."""
     payload = (html or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -96,8 +98,8 @@ def warc_record(page_id: int, url: str | None, html: str | None, refers_to: int
                          6, mtime=0)
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def record_id(page_id: str | None) -> str:
+    return f"<urn:page:{page_id or ''}>"
 
 
 def parse_record(data: bytes) -> dict[str, Any]:
@@ -110,7 +112,8 @@ def parse_record(data: bytes) -> dict[str, Any]:
                 if line.lower().startswith(b"content-length"))
 
     def page(name: str) -> int | None:
-        return int(headers[name][len("<urn:page:"):-1]) if name in headers else None
+        digits = headers.get(name, "")[len("<urn:page:"):-1]
+        return int(digits) if digits else None
 
     url = headers.get("WARC-Target-URI")
     return {
@@ -128,7 +131,8 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``page_id, url, html, refers_to`` as one WARC file per task; returns the captures."""
-    keyed = pages.select("page_id", "url", "html", "refers_to", url_key(F.col("url")).alias("key"))
+    keyed = pages.select(F.col("page_id").cast("string"), "url", "html",
+                         F.col("refers_to").cast("string"), url_key(F.col("url")).alias("key"))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = _file_system(folder)
@@ -138,8 +142,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for frame in frames:
                 rows = []
                 for row in frame.itertuples(index=False):
-                    refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                    data = warc_record(row.page_id, row.url, row.html, refers_to)
+                    data = warc_record(row.page_id, row.url, row.html, row.refers_to)
                     rows.append((row.key, row.page_id, name, out.tell(), len(data)))
                     out.write(data)
                 yield pd.DataFrame(rows, columns=["key", "page_id", "file", "start", "length"])
@@ -190,7 +193,7 @@ def read_ranges(ranges: DataFrame, folder: str, schema: str,
                     name, source = row.file, store.open_input_file(f"{path}/{row.file}")
                 source.seek(row.start)
                 rows.extend(parse(source.read(row.length), row))
-            yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     return ranges.sortWithinPartitions("file", "start").mapInPandas(read, schema)
 
