@@ -32,7 +32,8 @@ class Best:
             return
         scores = np.concatenate([self.scores[query], scores[kept]])
         keys = np.concatenate([self.keys[query], keys[kept]])
-        order = np.lexsort((keys, -scores))[:k]
+        # The complement orders downwards and, unlike the negative, never overflows.
+        order = np.lexsort((keys, ~scores))[:k]
         self.scores[query], self.keys[query] = scores[order], keys[order]
 
     def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

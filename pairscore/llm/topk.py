@@ -12,12 +12,14 @@ Vectors are compared as whole numbers, so equal scores are equal exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore.llm.ranking import Best, rank_best
 from pairscore.sources.stages import materialize, new_run_dir
 
 #: Vectors per block, and queries that are searched together.
@@ -25,8 +27,9 @@ BLOCK = 4096
 QUERY_BLOCK = 4096
 #: Lists are walked in steps that grow from this many vectors.
 FIRST_STEP = 64
-#: Whole numbers up to here are exact as floating-point numbers.
+#: Whole numbers up to here are exact as floating-point numbers, and as 64-bit ones.
 EXACT = 2.0 ** 53
+LONGEST = 2.0 ** 63
 
 
 def usable(vector: Column) -> Column:
@@ -36,48 +39,50 @@ def usable(vector: Column) -> Column:
 
 
 def whole_vectors(df: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """``key, vector`` with every component x as floor(scale * x); unusable rows are left out."""
+    """``key, vector`` with every component x as floor(scale * x); unusable rows are left out.
+
+    Components beyond 64 bits count as the largest 64-bit number of their sign.
+    """
     return df.where(F.col(key).isNotNull() & usable(F.col(vector))).select(
         F.col(key).alias("key"),
-        F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
+        F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
         .alias("vector"))
 
 
-class Best:
-    """The k best scores of each query so far; ties go to the smaller key."""
-
-    def __init__(self, queries: int, k: int) -> None:
-        self.scores = np.full((queries, k), -np.inf)
-        self.keys = np.full((queries, k), np.iinfo(np.int64).max)
-
-    def offer(self, query: int, scores: np.ndarray, keys: np.ndarray) -> None:
-        k = self.scores.shape[1]
-        kept = scores >= self.scores[query, -1]
-        scores = np.concatenate([self.scores[query], scores[kept]])
-        keys = np.concatenate([self.keys[query], keys[kept]])
-        order = np.lexsort((keys, -scores))[:k]
-        self.scores[query], self.keys[query] = scores[order], keys[order]
-
-
 class SortedLists:
     """A block of vectors with its per-dimension lists."""
 
     def __init__(self, keys: np.ndarray, vectors: np.ndarray) -> None:
-        self.keys, self.vectors = keys, vectors
+        self.keys, self.vectors, self.floats = keys, vectors, vectors.astype(float)
         self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, axis=0)
+        self.values = np.take_along_axis(self.floats, self.order, axis=0)
+        self.greatest = np.abs(self.floats).max(initial=0)
+
+    def products(self, at: np.ndarray, wanted: np.ndarray, limit: float) -> np.ndarray:
+        """Exact inner products, none of which exceeds ``limit``; those beyond 64 bits are cut off."""
+        if limit < EXACT:
+            return (self.floats[at] @ wanted.astype(float)).astype(np.int64)
+        if limit < LONGEST:
+            return self.vectors[at] @ wanted
+        longest = np.iinfo(np.int64)
+        exact = self.vectors[at].astype(object) @ wanted.astype(object)
+        return np.array([min(max(score, longest.min + 1), longest.max) for score in exact], np.int64)
 
     def search(self, query: int, own: int, wanted: np.ndarray, best: Best) -> None:
         """Offer ``best`` every vector that may belong to the query's result."""
         n = len(self.keys)
         rising, falling = np.flatnonzero(wanted < 0), np.flatnonzero(wanted > 0)
+        weight = wanted.astype(float)
+        limit = self.greatest * np.abs(weight).sum()
+        # Bounds are rounded where whole numbers are not exact as floating-point numbers.
+        error = 0.0 if limit < EXACT else limit * len(wanted) / EXACT
         met = np.zeros(n, bool)
         depth, step = 0, FIRST_STEP
         while depth < n:
             # The best that a vector not met so far can reach.
-            bound = (self.values[depth, rising] @ wanted[rising]
-                     + self.values[n - 1 - depth, falling] @ wanted[falling])
-            if bound < best.scores[query, -1]:
+            bound = (self.values[depth, rising] @ weight[rising]
+                     + self.values[n - 1 - depth, falling] @ weight[falling])
+            if bound + error < best.least(query):
                 return
             upto = min(depth + step, n)
             new = np.zeros(n, bool)
@@ -88,31 +93,35 @@ class SortedLists:
             new &= ~met
             met |= new
             at = np.flatnonzero(new & (self.keys != own))
-            best.offer(query, self.vectors[at] @ wanted, self.keys[at])
+            best.offer(query, self.products(at, wanted, limit), self.keys[at])
             depth, step = upto, 2 * step
 
 
-def search_block(vectors: DataFrame, query_keys: np.ndarray, queries: np.ndarray,
-                 k: int) -> DataFrame:
-    """The k best of each partition for a bounded set of queries of one length."""
+def search_block(vectors: DataFrame, queries: list[tuple[int, np.ndarray]], k: int) -> DataFrame:
+    """``query_id, vec_id, score``: the k best of each task for a bounded set of queries."""
+    shared = vectors.sparkSession.sparkContext.broadcast(queries)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = Best(len(query_keys), k)
+        queries = shared.value
+        best = Best(len(queries), k)
         for batch in batches:
             for first in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(first, BLOCK)
-                flat = part.column(1).flatten().to_numpy(zero_copy_only=False)
-                lists = SortedLists(part.column(0).to_numpy(),
-                                    flat.reshape(part.num_rows, queries.shape[1]))
-                for i, own in enumerate(query_keys):
-                    lists.search(i, own, queries[i], best)
-        found = np.isfinite(best.scores)
+                keys, lengths = part.column(0).to_numpy(), part.column(1).value_lengths().to_numpy()
+                flat = part.column(1).flatten().to_numpy()
+                for length in np.unique(lengths):
+                    same = lengths == length
+                    lists = SortedLists(keys[same], flat[np.repeat(same, lengths)].reshape(-1, length)
+                                        if length else np.zeros((same.sum(), 0), np.int64))
+                    for i, (own, wanted) in enumerate(queries):
+                        if len(wanted) == length:
+                            lists.search(i, own, wanted, best)
+        query, keys, scores = best.found()
         yield pa.record_batch({
-            "query_id": pa.array(np.repeat(query_keys, found.sum(axis=1)), pa.int64()),
-            "vec_id": pa.array(best.keys[found], pa.int64()),
-            "score": pa.array(best.scores[found].astype(np.int64))})
+            "query_id": pa.array([queries[i][0] for i in query], pa.int64()),
+            "vec_id": pa.array(keys), "score": pa.array(scores)})
 
-    same_length = vectors.where(F.size("vector") == queries.shape[1])
-    return same_length.mapInArrow(search, "query_id long, vec_id long, score long")
+    return vectors.mapInArrow(search, "query_id long, vec_id long, score long")
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
@@ -121,34 +130,21 @@ def top_products(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
 
     A query is compared with all vectors of its length but those with its own
     key.  Vectors that are missing or hold missing or non-finite components take
-    no part.  Queries are searched in blocks of ``QUERY_BLOCK``, of which one at
-    a time is held by the driver and sent to the tasks; every task returns at
-    most k rows per query.  Components beyond about 10^7 would make scores
-    inexact and raise an error.
+    no part.  ``QUERY_BLOCK`` queries at a time are held by the driver and searched
+    for in one pass over all vectors; every task returns at most k rows per query.
+    Scores are exact; those beyond 64 bits count as the nearest 64-bit number.
     """
     spark = vectors.sparkSession
     run_dir = new_run_dir(spark, "topk")
     everything = whole_vectors(vectors, key, vector, scale)
-    asked = materialize(
-        whole_vectors(queries, key, vector, scale)
-        .withColumn("block", F.floor(F.monotonically_increasing_id() % (1 << 33) / QUERY_BLOCK))
-        .withColumn("part", F.spark_partition_id()).withColumn("length", F.size("vector")),
-        f"{run_dir}/queries")
-    found = None
-    for group in asked.select("part", "block", "length").distinct().collect():
-        rows = asked.where((F.col("part") == group.part) & (F.col("block") == group.block)
-                           & (F.col("length") == group.length)).toPandas()
-        block = np.array(rows["vector"].tolist(), float).reshape(len(rows), group.length)
-        if block.size and np.abs(block).max() ** 2 * block.shape[1] >= EXACT:
-            raise ValueError("vector components are too large for exact scores")
-        part = search_block(everything, rows["key"].to_numpy(), block, k)
-        part = materialize(part, f"{run_dir}/found-{group.part}-{group.block}-{group.length}")
-        found = part if found is None else found.unionAll(part)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    asked = materialize(whole_vectors(queries, key, vector, scale), f"{run_dir}/queries")
+    rows = asked.repartition(1 + asked.count() // QUERY_BLOCK).toLocalIterator()
+    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    number = 0
+    while some := [(row.key, np.array(row.vector, np.int64)) for row in islice(rows, QUERY_BLOCK)]:
+        part = materialize(search_block(everything, some, k), f"{run_dir}/found-{number}")
+        found, number = found.unionAll(part) if number else part, number + 1
+    return rank_best(found, "query_id", "vec_id", k)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
