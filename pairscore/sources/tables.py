@@ -119,11 +119,16 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan Hadoop SequenceFiles of (long, text) records as ``rec_key, value``.
+    """Scan Hadoop SequenceFiles of (64-bit number, text) records as ``rec_key, value``.
 
-    This is the 2-gram corpus's distribution container.  It needs a classic
-    SparkContext; convert once to Parquet and read that afterwards.
+    This is the form in which the 2-gram corpus is published, compressed or not.
+    ``createDataFrame`` would send every record through a Python worker.  The two
+    steps that it ends with convert the records within the JVM and are enough here,
+    as the files fix both types.  They need a classic SparkContext, so import a
+    corpus once (``plans.imports``) and read the resulting table afterwards.
     """
-    rdd = spark.sparkContext.sequenceFile(
+    context = spark.sparkContext
+    records = context.sequenceFile(
         path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-    return spark.createDataFrame(rdd, GRAM_LINES)
+    rows = context._jvm.SerDeUtil.toJavaArray(records._to_java_object_rdd())
+    return DataFrame(spark._jsparkSession.applySchemaToPythonRDD(rows.rdd(), GRAM_LINES.json()), spark)

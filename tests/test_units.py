@@ -265,6 +265,11 @@ def test_sequence_file_round_trip(spark):
     back = read_sequence_lines(spark, path)
     assert [f.name for f in back.schema.fields] == ["rec_key", "value"]
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    assert "Python" not in plan_text(back)
+
+
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_named_filters(spark):
