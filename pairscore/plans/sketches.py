@@ -11,7 +11,7 @@ from pairscore.operators.joins import join_small
 from pairscore.operators.sampling import sample_records
 from pairscore.plans.run import CollocationRun
 from pairscore.plans.stages import corpus_run
-from pairscore.sources.stages import materialize
+from pairscore.sources.stages import materialize, new_run_dir
 from pairscore.sources.tables import read_gram_lines, read_stop_words
 
 # HyperLogLog++ relative standard deviation; 1% keeps every decade well
@@ -19,6 +19,8 @@ from pairscore.sources.tables import read_gram_lines, read_stop_words
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most m / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Theta sketches keep at most 2 ** 14 hashes: an error of about 1% of the larger set.
+SKETCH_LOG_ENTRIES = 14
 
 
 def approx_distinct_pairs_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,33 @@ def approx_distinct_pairs_per_decade(spark: SparkSession, data_dir: str) -> Data
         F.approx_count_distinct(pair, DISTINCT_RSD).cast("double").alias("approx_pairs"))
 
 
+def pair_summaries(kept: DataFrame) -> DataFrame:
+    """``decade, pairs``: a theta sketch of each decade's distinct pairs, of bounded size."""
+    pair = F.concat_ws(" ", "w1", "w2")
+    return kept.groupBy("decade").agg(
+        F.theta_sketch_agg(pair, SKETCH_LOG_ENTRIES).alias("pairs"))
+
+
+def summary_overlaps(summaries: DataFrame) -> DataFrame:
+    """Estimates of how many pairs every two decades share and have between them.
+
+    There is one summary per decade, so comparing each with all later ones is cheap.
+    """
+    a, b = summaries.alias("a"), summaries.alias("b")
+    estimate = F.theta_sketch_estimate
+    return a.join(b, F.col("a.decade") < F.col("b.decade")).select(
+        F.col("a.decade").alias("decade_a"), F.col("b.decade").alias("decade_b"),
+        estimate(F.theta_intersection("a.pairs", "b.pairs")).cast("double").alias("n_common"),
+        estimate(F.theta_union("a.pairs", "b.pairs", SKETCH_LOG_ENTRIES)).cast("double").alias("n_either"))
+
+
+def decade_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many word pairs any two decades share, estimated from stored summaries alone."""
+    stops = records.stop_word_set(read_stop_words(spark, data_dir))
+    kept = records.kept_records(read_gram_lines(spark, data_dir), stops)
+    return summary_overlaps(materialize(pair_summaries(kept), f"{new_run_dir(spark, 'overlap')}/summaries"))
+
+
 def approx_npmi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the scores per decade."""
     scored = corpus_run(spark, data_dir).scored.where(F.col("npmi").isNotNull())

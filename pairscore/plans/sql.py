@@ -520,3 +520,28 @@ kept AS (SELECT decade, w1, w2, 1 AS match_count FROM every
     _SCORED) + """
 SELECT CASE WHEN decade <> '' THEN decade[2:] END AS source, w1, w2, c12, npmi FROM relative
 WHERE npmi IS NOT NULL AND NOT (c12 = c1 AND c12 = c2) AND (npmi >= 0.5 OR rel_npmi >= 0.2)"""
+
+PAIR_HISTORY_BREAKS = _BASE + """,
+history AS (
+  SELECT w1, w2, decade, round(npmi, 9) AS x, count(*) OVER (PARTITION BY w1, w2) AS n,
+         row_number() OVER (PARTITION BY w1, w2 ORDER BY decade) AS at
+  FROM scored WHERE npmi IS NOT NULL
+),
+splits AS (
+  SELECT later.w1, later.w2, later.n, later.decade AS break_decade,
+         avg(h.x) FILTER (h.at < later.at) AS mean_before, avg(h.x) FILTER (h.at >= later.at) AS mean_after,
+         round(var_pop(h.x) FILTER (h.at < later.at) * (later.at - 1)
+               + var_pop(h.x) FILTER (h.at >= later.at) * (later.n - later.at + 1), 9) AS cost
+  FROM history later JOIN history h USING (w1, w2)
+  WHERE later.n >= 4 AND later.at BETWEEN 3 AND later.n - 1
+  GROUP BY later.w1, later.w2, later.n, later.decade, later.at
+)
+SELECT w1, w2, CAST(n AS INTEGER) AS n_decades, break_decade, mean_before, mean_after FROM splits
+QUALIFY row_number() OVER (PARTITION BY w1, w2 ORDER BY cost, break_decade) = 1"""
+
+JUDGED_PAIR_HISTORIES = _BASE + _SELECTED + r""",
+asked AS (SELECT DISTINCT regexp_replace(w1, '^\s+|\s+$', '', 'g') AS w1,
+                          regexp_replace(w2, '^\s+|\s+$', '', 'g') AS w2 FROM pair_judgments)
+SELECT s.w1, s.w2, s.decade, s.c12, CASE WHEN s.n > 0 THEN s.c12 / s.n END AS share, s.npmi,
+       EXISTS (SELECT 1 FROM sel c WHERE c.decade = s.decade AND c.w1 = s.w1 AND c.w2 = s.w2) AS selected
+FROM scored s JOIN asked USING (w1, w2)"""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from pairscore.plans import judgments, own_texts, reports, requests, resume, sql, stages, updates
+from pairscore.plans import histories, judgments, own_texts, reports, requests, resume, sql, stages, updates
 from pairscore.streaming import updates as live
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
     (stages.extract_collocations, sql.COLLOCATIONS),
     (stages.parse_gram_records, sql.PARSED_RECORDS),
+    (histories.pair_history_breaks, sql.PAIR_HISTORY_BREAKS),
+    (histories.look_up_pair_histories, sql.JUDGED_PAIR_HISTORIES),
     (stages.quarantine_malformed_lines, sql.QUARANTINED_LINES),
     (stages.normalized_stop_words, sql.NORMALIZED_STOP_WORDS),
     (stages.kept_bigram_records, sql.KEPT_RECORDS),
