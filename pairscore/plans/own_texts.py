@@ -7,17 +7,21 @@ documents takes the place of a decade: it is counted and scored on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.operators import records
+from pairscore.operators.joins import join_small
 from pairscore.plans.run import DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI, CollocationRun
+from pairscore.sources.stages import materialize, new_run_dir
 from pairscore.sources.tables import read_stop_words, read_table, spread
 
 # A run of letters and numbers, or any other character but white space within a line.
 # A line end is thus a token of its own and parts the words around it.
 TOKEN = r"[\p{L}\p{N}]+|[^ \t\r\p{L}\p{N}]"
 LETTERS = r"\A[A-Za-z]+\z"
+#: Tokens shown on either side of an occurrence.
+CONTEXT = 5
 
 
 def text_bigrams(documents: DataFrame) -> DataFrame:
@@ -33,6 +37,11 @@ def text_bigrams(documents: DataFrame) -> DataFrame:
     return pairs.where(F.col("w1").rlike(LETTERS) & F.col("w2").rlike(LETTERS))
 
 
+def marked_source() -> Column:
+    """Joins match no NULL, so sources are marked and the missing one is the empty text."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
 def text_collocations(documents: DataFrame, stop_words: DataFrame,
                       min_npmi: float = DEFAULT_MIN_NPMI,
                       rel_min_npmi: float = DEFAULT_REL_MIN_NPMI,
@@ -42,9 +51,7 @@ def text_collocations(documents: DataFrame, stop_words: DataFrame,
     Documents without a source form a group of their own.
     """
     pairs = records.drop_stop_words(text_bigrams(documents), records.stop_word_set(stop_words))
-    # Joins match no NULL, so sources are marked and the missing one is the empty text.
-    marked = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    run = CollocationRun(pairs.select(marked.alias("group"), "w1", "w2",
+    run = CollocationRun(pairs.select(marked_source().alias("group"), "w1", "w2",
                                       F.lit(1).cast("bigint").alias("match_count")), "group", work_dir)
     source = F.when(F.col("group") != "", F.expr("substring(group, 2)"))
     return run.selected(min_npmi, rel_min_npmi).select(source.alias("source"), "w1", "w2", "c12", "npmi")
@@ -54,3 +61,33 @@ def collocations_of_own_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run over the documents table, each source on its own."""
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
     return text_collocations(documents, read_stop_words(spark, data_dir))
+
+
+def concordance(documents: DataFrame, collocations: DataFrame, context: int = CONTEXT) -> DataFrame:
+    """``doc_id, line_no, token_no, w1, w2, before, after``: every place of every collocation.
+
+    ``collocations`` are those of ``text_collocations``.  Lines and tokens are numbered
+    from 1; ``before`` and ``after`` hold the nearest tokens of the same line.
+    """
+    lines = documents.where(F.col("text").isNotNull()).select(
+        "doc_id", marked_source().alias("group"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    tokens = lines.select("doc_id", "group", "line", F.regexp_extract_all(
+        "text", F.lit(TOKEN), F.lit(0)).alias("tokens")).where(F.size("tokens") > 1)
+    at = F.col("at")
+    places = tokens.select("*", F.posexplode(F.slice("tokens", 2, F.size("tokens"))).alias("at", "w2")).select(
+        "doc_id", "group", (F.col("line") + 1).alias("line_no"), (at + 1).alias("token_no"),
+        F.get("tokens", at).alias("w1"), "w2",
+        F.array_join(F.slice("tokens", F.greatest(at - context + 1, F.lit(1)), F.least(at, F.lit(context))),
+                     " ").alias("before"),
+        F.array_join(F.slice("tokens", at + 3, context), " ").alias("after"))
+    wanted = collocations.select(marked_source().alias("group"), "w1", "w2")
+    words = places.where(F.col("w1").rlike(LETTERS) & F.col("w2").rlike(LETTERS))
+    return join_small(words, wanted, ["group", "w1", "w2"], "left_semi").select(
+        "doc_id", "line_no", "token_no", "w1", "w2", "before", "after")
+
+
+def collocation_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the collocations of the documents table stand, with the words around them."""
+    found = materialize(collocations_of_own_texts(spark, data_dir),
+                        f"{new_run_dir(spark, 'concordance')}/collocations")
+    return concordance(spread(read_table(spark, data_dir, "documents"), "doc_id"), found)

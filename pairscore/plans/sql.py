@@ -545,3 +545,20 @@ asked AS (SELECT DISTINCT regexp_replace(w1, '^\s+|\s+$', '', 'g') AS w1,
 SELECT s.w1, s.w2, s.decade, s.c12, CASE WHEN s.n > 0 THEN s.c12 / s.n END AS share, s.npmi,
        EXISTS (SELECT 1 FROM sel c WHERE c.decade = s.decade AND c.w1 = s.w1 AND c.w2 = s.w2) AS selected
 FROM scored s JOIN asked USING (w1, w2)"""
+
+COLLOCATION_CONCORDANCE = f"""
+WITH own AS ({COLLOCATIONS_OF_OWN_TEXTS}),""" + r"""
+line AS (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
+                generate_subscripts(string_split(text, chr(10)), 1) AS line_no FROM documents),
+token AS (SELECT *, regexp_extract_all(line, '[\p{L}\p{N}]+|[^ \t\r\p{L}\p{N}]') AS t FROM line),
+word AS (SELECT doc_id, source, line_no, unnest(t) AS w1, unnest(range(1, len(t) + 1)) AS token_no FROM token),
+place AS (
+  SELECT *, lead(w1) OVER line AS w2,
+         string_agg(w1, ' ') OVER (PARTITION BY doc_id, line_no ORDER BY token_no
+                                   ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS before,
+         string_agg(w1, ' ') OVER (PARTITION BY doc_id, line_no ORDER BY token_no
+                                   ROWS BETWEEN 2 FOLLOWING AND 6 FOLLOWING) AS after
+  FROM word WINDOW line AS (PARTITION BY doc_id, line_no ORDER BY token_no))
+SELECT doc_id, line_no, token_no, w1, w2, coalesce(before, '') AS before, coalesce(after, '') AS after
+FROM place JOIN (SELECT w1, w2, coalesce('=' || source, '') AS own FROM own) USING (w1, w2)
+WHERE own = coalesce('=' || source, '')"""

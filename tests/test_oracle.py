@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_dir
 CASES = [
     (stages.extract_collocations, sql.COLLOCATIONS),
     (stages.parse_gram_records, sql.PARSED_RECORDS),
+    (own_texts.collocation_concordance, sql.COLLOCATION_CONCORDANCE),
     (histories.pair_history_breaks, sql.PAIR_HISTORY_BREAKS),
     (histories.look_up_pair_histories, sql.JUDGED_PAIR_HISTORIES),
     (stages.quarantine_malformed_lines, sql.QUARANTINED_LINES),
