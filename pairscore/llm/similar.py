@@ -1,4 +1,4 @@
-"""Exact groups of near-duplicate documents, by Jaccard similarity of word shingles.
+"""Groups of near-duplicate documents, by Jaccard similarity of word shingles.
 
 Two documents link when their sets of five-word shingles have a Jaccard
 similarity of 0.75 or more; a group is everything that links connect.
@@ -9,10 +9,14 @@ the sum of the smaller coordinates of their points.  An R-tree over the points
 applies the same bound to whole boxes of documents.
 
 One tree over everything would have to compare nearly all documents, as the bound
-prunes little high up.  So trees are built among documents that share one of
-their rarest shingles, which all linked documents do.  Equal sets count once, and
-documents that are known to be connected are never compared again; large groups
-of copies therefore cost a comparison per document, not per pair.
+prunes little high up.  So trees are built among documents that agree in a band of
+MinHash values.  Two documents that link agree in none of the ``BANDS`` bands with
+a chance of at most 1 in 40 million; all other steps are exact but for 32-bit
+fingerprints of shingles, of which two different ones are rarely equal.
+
+Equal sets count once.  Each set is first compared with one pivot per band, which
+connects most groups of copies; trees only compare sets that this left apart, and
+the pairs are verified where the tree finds them.
 """
 
 from __future__ import annotations
@@ -20,9 +24,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.llm.columns import keyed_texts, mix, shingle_sets, text_slices
@@ -32,18 +35,13 @@ from pairscore.sources.stages import materialize, new_run_dir
 #: Coordinates of the points in the trees, and documents per leaf and nodes per parent.
 DIMENSIONS = 128
 FAN_OUT = 32
-#: A shingle found in so many documents counts as common; common shingles are the last that
-#: documents are matched by.  Which ones are known changes the cost, never the result.
-COMMON = 50
-COMMON_SHINGLES = 100_000
-#: With how many others of a large group of copies a document is compared at first.
-PIVOTS = 16
-#: How many pairs between two components are compared before the others between them.
-BRIDGES = 16
-#: Documents that are compared within one task at a time.
-CELL = 2048
-#: The shingles before a row's own that its set shares with others, the nearest first.
-EARLIER = ("earlier_1", "earlier_2", "earlier_3", "earlier_4")
+#: Bands of MinHash values, and values per band.
+BANDS = 32
+BAND_VALUES = 3
+#: Shingles of the queries, and of the targets, that are compared within one task at a time.
+CELL_SHINGLES = 1 << 20
+#: Fingerprints are looked up by so many of their bits before they are compared in full.
+LOOKUP = 1 << 16
 
 
 def linked(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -59,38 +57,23 @@ def set_ids(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes).view(np.int64)
 
 
-def count_vector(shingles: np.ndarray) -> np.ndarray:
-    """Shingles per group; there are about half to as many groups as shingles.
-
-    The number of groups is a power of two, so a longer vector folds into a
-    shorter one.  255 stands for 255 or more.
-    """
-    width = max(1 << max(len(shingles).bit_length() - 1, 0), DIMENSIONS)
-    counts = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
-    return np.minimum(counts, 255).astype(np.uint8)
-
-
-def as_point(counts: np.ndarray) -> np.ndarray:
-    """A count vector folded to ``DIMENSIONS`` coordinates of one byte."""
-    return np.minimum(counts.astype(np.int64).reshape(-1, DIMENSIONS).sum(axis=0), 255).astype(np.uint8)
-
-
-def as_points(column: pa.Array) -> np.ndarray:
-    """Points of many rows; 255 or more becomes a number that bounds nothing."""
-    points = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-    points = points.reshape(-1, DIMENSIONS).astype(np.int32)
-    points[points == 255] = 1 << 20
-    return points
+def fingerprints(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(32)).astype(np.uint32)
 
 
-def most_shared(a: np.ndarray, b: np.ndarray) -> int:
-    """The most shingles that the sets of two count vectors can share."""
-    width = min(len(a), len(b))
-    a = a.astype(np.int64).reshape(-1, width)
-    b = b.astype(np.int64).reshape(-1, width)
-    if (a == 255).any() and (b == 255).any():
-        return np.iinfo(np.int32).max
-    return int(np.minimum(a.sum(axis=0), b.sum(axis=0)).sum())
+def band_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``BANDS`` numbers per set; sets without shingles have zeros."""
+    keys = np.zeros((len(offsets) - 1, BANDS), np.uint64)
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        prints, starts = fingerprints(shingles), offsets[filled]
+        factors = np.random.default_rng(11).integers(0, 1 << 31, (BANDS, BAND_VALUES), np.uint32) * 2 + 1
+        for band in range(BANDS):
+            key = np.full(len(filled), band, np.uint64)
+            for factor in factors[band]:
+                key = mix(key + np.minimum.reduceat(prints * factor, starts) + np.uint64(1))
+            keys[filled, band] = key
+    return keys.view(np.int64)
 
 
 class CountTree:
@@ -123,89 +106,29 @@ class CountTree:
 
 
 def describe_documents(texts: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, point, counts`` of each document."""
+    """``doc_id, n_shingles, set_id, bands`` of each document."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, content in text_slices(batches):
             shingles, offsets = shingle_sets(content)
-            vectors = [count_vector(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
-            points = [as_point(vector).tobytes() for vector in vectors]
+            keys = band_keys(shingles, offsets)
+            ends = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
             yield pa.record_batch({
                 "doc_id": part.column(0), "n_shingles": pa.array(np.diff(offsets)),
-                "set_id": pa.array(set_ids(shingles, offsets)), "point": pa.array(points),
-                "counts": pa.array([v.tobytes() for v in vectors])})
+                "set_id": pa.array(set_ids(shingles, offsets)),
+                "bands": pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))})
 
-    return texts.mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id long, point binary, counts binary")
+    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, bands array<long>")
 
 
-def common_shingles(texts: DataFrame) -> pd.DataFrame:
-    """Shingles of many documents and in about how many they occur, the rarest first.
-
-    Tasks report only what repeats among their own documents, and at most
-    ``COMMON_SHINGLES`` rows reach the driver.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def repeated() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch({"shingle": pa.array(values[counts > 2].view(np.int64)),
-                                    "documents": pa.array(counts[counts > 2])})
-
-        for _, content in text_slices(batches):
-            held.append(shingle_sets(content)[0])
-            size += len(held[-1])
-            if size > 1 << 22:
-                yield repeated()
-                held, size = [], 0
-        if held:
-            yield repeated()
-
-    return (texts.mapInArrow(count, "shingle long, documents long")
-            .groupBy("shingle").agg(F.sum("documents").alias("documents"))
-            .where(F.col("documents") >= COMMON)
-            .orderBy(F.desc("documents"), "shingle").limit(COMMON_SHINGLES).toPandas()
-            .sort_values(["documents", "shingle"]))
-
-
-def rare_shingles(texts: DataFrame, common: pd.DataFrame) -> DataFrame:
-    """``shingle, part, parts, set_id``: each set's rarest shingles, a quarter of them.
-
-    Sets that link share one of these.  Rows of shingles that very many sets have
-    are dealt into several parts.
-    """
-    by_value = common.sort_values("shingle")
-    known = by_value["shingle"].to_numpy(np.int64)
-    rank = common["shingle"].rank(method="first").to_numpy(np.int64) if len(common) else known
-    place = np.empty(len(common), np.int64)
-    place[rank - 1] = np.arange(1, len(common) + 1)
-    parts_of = -(-by_value["documents"].to_numpy(np.int64) // (2 * CELL))
-    shared = texts.sparkSession.sparkContext.broadcast((known, place, parts_of))
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, place, parts_of = shared.value
-        seen: set[int] = set()
-        for _, content in text_slices(batches):
-            shingles, offsets = shingle_sets(content)
-            ids, sizes = set_ids(shingles, offsets), np.diff(offsets)
-            new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool)
-            values = shingles.view(np.int64)
-            commonness, parts = np.zeros(len(values), np.int64), np.ones(len(values), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-                found = known[at] == values
-                commonness[found], parts[found] = place[at[found]], parts_of[at[found]]
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((values, commonness, owner))
-            position = np.arange(len(values)) - np.repeat(offsets[:-1], sizes)
-            taken = np.where(new, sizes - -(-3 * sizes // 4) + 1, 0)
-            chosen = position < taken[owner]
-            rows, doc = order[chosen], owner[chosen]
-            yield pa.record_batch({
-                "shingle": pa.array(values[rows]), "part": pa.array(ids[doc] % parts[rows]),
-                "parts": pa.array(parts[rows]), "set_id": pa.array(ids[doc])})
-
-    return texts.mapInArrow(select, "shingle long, part long, parts long, set_id long")
+def fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``set_id, prints``: the fingerprints of each text's shingles."""
+    for _, content in text_slices(batches):
+        shingles, offsets = shingle_sets(content)
+        prints = fingerprints(shingles)
+        yield pa.record_batch({
+            "set_id": pa.array(set_ids(shingles, offsets)),
+            "prints": pa.array([prints[a:b].tobytes() for a, b in zip(offsets, offsets[1:])],
+                               pa.binary())})
 
 
 class NearDuplicates:
@@ -218,240 +141,180 @@ class NearDuplicates:
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, f"{self.folder}/{name}")
 
-    def _components(self, links: DataFrame, name: str) -> DataFrame:
-        edges = links.select(F.lit(0).alias("all"), F.col("a").alias("w1"), F.col("b").alias("w2"))
-        return self._keep(connected_words(edges, f"{self.folder}/{name}-steps", "all").select(
-            F.col("word").alias("set_id"), F.col("cluster").alias("component")), name)
-
     def groups(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` of every document."""
         documents = self._keep(describe_documents(self.texts), "documents")
-        self.sets = self._keep(
+        sets = self._keep(
             documents.where("n_shingles > 0").groupBy("set_id").agg(
                 F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-                F.first("point").alias("point"), F.first("counts").alias("counts")), "sets")
-        shared = self._shared_shingles()
-        first = self._keep(self._stars(shared), "star-pairs")
-        links = self._verified(first, "star")
-        components = self._components(links, "star-components")
-        more = self._keep(self._across(shared, components).join(first, ["a", "b"], "left_anti"),
-                          "tree-pairs")
-        if not more.isEmpty():
-            # The likeliest pairs between two components mostly connect them; only where
-            # they do not are all the other pairs compared.
-            more = self._keep(self._between(more, components), "between")
-            bridges = more.where(F.col("place") <= BRIDGES).select("a", "b")
-            links = links.unionAll(self._verified(bridges, "bridge"))
-            components = self._components(links, "bridged-components")
-            rest = self._keep(self._between(more.where(F.col("place") > BRIDGES), components)
-                              .select("a", "b"), "tree-rest")
-            if not rest.isEmpty():
-                links = links.unionAll(self._verified(rest, "tree"))
-                components = self._components(links, "components")
-        named = self.sets.select("set_id", "doc_id").join(components, "set_id")
-        least = self._keep(named.groupBy("component").agg(F.min("doc_id").alias("least")), "least")
-        classes = self._keep(
-            self.sets.select("set_id", "doc_id").join(components, "set_id", "left")
-            .join(least, "component", "left")
-            .select("set_id", F.coalesce("least", "doc_id").alias("component_id")), "classes")
+                F.first("bands").alias("bands")), "sets")
+        shared = self._shared_bands(sets)
+        needed = shared.select("set_id").distinct().join(sets, "set_id").select(
+            F.col("doc_id").alias("key")).distinct()
+        prints = self._keep(self.texts.join(needed, "key", "left_semi").select("key", "text")
+                            .mapInArrow(fingerprint_rows, "set_id long, prints binary"), "prints")
+        links = self._pivot_links(shared, prints)
+        stars = self._stars(links)
+        links = links.unionAll(self._tree_links(shared, stars, prints))
+        components = self._components(links, stars)
+        named = self._keep(
+            sets.select("set_id", "doc_id").join(components, "set_id", "left")
+            .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component")), "named")
+        least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        classes = self._keep(named.join(least, "component").select("set_id", "component_id"), "classes")
         # Sets without shingles are in no class, so their documents stay alone.
         return documents.join(classes, "set_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
-    def _shared_shingles(self) -> DataFrame:
-        """The rare shingles that several sets have, with one set of each part as pivot.
-
-        Which set that is depends on the shingle, so a document meets up to ``PIVOTS``
-        others of a large group of copies and nearly surely links to one.
+    def _shared_bands(self, sets: DataFrame) -> DataFrame:
+        """``band, set_id, n, pivot``: bands that several sets have; the pivot is one of these."""
+        rows = sets.select(F.explode("bands").alias("band"), "set_id", "n")
+        pivots = rows.groupBy("band").agg(
+            F.min("set_id").alias("pivot"), F.max("set_id").alias("last"),
+            F.min_by("n", "set_id").alias("pivot_n")).where("pivot < last").drop("last")
+        return self._keep(rows.join(pivots, "band"), "shared")
+
+    def _pivot_links(self, shared: DataFrame, prints: DataFrame) -> DataFrame:
+        """``a, b``: pivots and the sets that link to them."""
+        pairs = (shared.where("pivot < set_id and 4 * least(n, pivot_n) >= 3 * greatest(n, pivot_n)")
+                 .select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct())
+        for side in ("b", "a"):
+            pairs = pairs.join(prints.select(F.col("set_id").alias(side),
+                                             F.col("prints").alias(f"prints_{side}")), side)
+        return self._keep(pairs.select("a", "b", "prints_a", "prints_b")
+                          .mapInArrow(linked_pairs, "a long, b long"), "pivot-links")
+
+    def _stars(self, links: DataFrame) -> DataFrame:
+        """``set_id, star``: linked sets under the least pivot that is one or two links away."""
+        nearest = self._keep(links.groupBy(F.col("b").alias("set_id")).agg(F.min("a").alias("star")),
+                             "nearest")
+        further = nearest.select(F.col("set_id").alias("star"), F.col("star").alias("further"))
+        return self._keep(nearest.join(further, "star", "left").select(
+            "set_id", F.coalesce("further", "star").alias("star")), "stars")
+
+    def _tree_links(self, shared: DataFrame, stars: DataFrame, prints: DataFrame) -> DataFrame:
+        """Links between sets that share a band but no star, found by count trees.
+
+        Of each band's sets, those outside the largest star are queries and all are
+        targets.  Both are dealt into cells of bounded size, so that every query meets
+        every target in one cell.  Of bands that the same sets share, one is enough.
         """
-        part = Window.partitionBy("shingle", "part")
-        rows = rare_shingles(self.texts, common_shingles(self.texts)).withColumn(
-            "place", F.struct(F.xxhash64("set_id", F.col("shingle") % PIVOTS), "set_id"))
-        return self._keep(
-            rows.withColumn("pivot", F.min("place").over(part)["set_id"])
-            .withColumn("last", F.max("place").over(part)["set_id"])
-            .where((F.col("pivot") != F.col("last")) | (F.col("parts") > 1))
-            .drop("last", "place"), "shared")
-
-    def _stars(self, shared: DataFrame) -> DataFrame:
-        """Pairs of each set with its pivot, and of pivots of one shingle with the least."""
-        pivots = shared.where("parts > 1").select("shingle", "pivot").distinct()
-        least = pivots.groupBy("shingle").agg(F.min("pivot").alias("a"))
-        return (shared.select(F.least("pivot", "set_id").alias("a"),
-                              F.greatest("pivot", "set_id").alias("b"))
-                .unionAll(pivots.join(least, "shingle").select("a", F.col("pivot").alias("b")))
-                .where("a < b").distinct())
-
-    def _across(self, shared: DataFrame, components: DataFrame) -> DataFrame:
-        """Pairs with a common rare shingle that are not connected yet, by count trees.
-
-        Of each shingle's sets, those outside the largest component are queries and
-        all are targets.  Both are dealt into cells of bounded size, so that every
-        query meets every target in one cell.  Sets that share many rare shingles meet
-        as often; rows carry the shingles just before their own, so that most of these
-        meetings are known to be repeats.
-        """
-        # Where none comes before, the set's own id stands in, which no other set has.
-        ordered = Window.partitionBy("set_id").orderBy("shingle")
         members = self._keep(
-            shared.select("shingle", "set_id").distinct().join(components, "set_id", "left")
-            .select("shingle", "set_id", F.coalesce("component", "set_id").alias("component"),
-                    *[F.coalesce(F.lag("shingle", back).over(ordered), "set_id").alias(name)
-                      for back, name in enumerate(EARLIER, 1)]), "members")
-        sizes = members.groupBy("shingle", "component").count()
-        split = self._keep(
-            sizes.groupBy("shingle").agg(
-                F.max_by("component", F.struct("count", "component")).alias("largest"),
-                F.sum("count").alias("targets"),
-                (F.sum("count") - F.max("count")).alias("queries")).where("queries > 0")
-            .select("shingle", "largest", F.ceil(F.col("targets") / CELL).alias("across"),
-                    F.ceil(F.col("queries") / CELL).alias("down")), "split")
-        rows = members.join(split, "shingle").join(
-            self.sets.select("set_id", "n", "point"), "set_id")
-        columns = ["shingle", "set_id", "component", "n", "point", *EARLIER]
+            shared.select("band", "set_id", "n").join(stars, "set_id", "left")
+            .select("band", "set_id", "n", F.coalesce("star", "set_id").alias("star")), "members")
+        sizes = members.groupBy("band", "star").agg(
+            F.sum("n").alias("size"), F.count("*").alias("sets"),
+            F.bit_xor(F.xxhash64("set_id")).alias("mark"))
+        bands = sizes.groupBy("band").agg(
+            F.max_by("star", F.struct("size", "star")).alias("largest"),
+            F.ceil(F.sum("size") / CELL_SHINGLES).alias("across"),
+            F.ceil((F.sum("size") - F.max("size")) / CELL_SHINGLES).alias("down"),
+            F.sum("sets").alias("sets"), F.bit_xor("mark").alias("mark")).where("down > 0")
+        bands = self._keep(
+            bands.groupBy("sets", "mark").agg(
+                F.min(F.struct("band", "largest", "across", "down")).alias("one")).select("one.*"), "bands")
+        rows = members.join(bands, "band")
 
         def dealt(rows: DataFrame, own: str, other: str, query: bool) -> DataFrame:
             names = ("row", "column") if query else ("column", "row")
             return rows.select(
-                *columns, F.lit(query).alias("query"),
+                "band", "set_id", "star", F.lit(query).alias("query"),
                 F.pmod(F.xxhash64("set_id"), own).alias(names[0]),
                 F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(names[1]))
 
         cells = dealt(rows, "across", "down", False).unionByName(
-            dealt(rows.where("component != largest"), "down", "across", True))
-        keys = ["shingle", "row", "column"]
-        return (cells.repartition(*keys).sortWithinPartitions(*keys, "query")
-                .mapInArrow(search_cells, "a long, b long, slack long").distinct())
-
-    def _between(self, pairs: DataFrame, components: DataFrame) -> DataFrame:
-        """``a, b, slack, place``: pairs that no links connect, numbered within two components.
+            dealt(rows.where("star != largest"), "down", "across", True))
+        keys = ["band", "row", "column"]
+        return self._keep(
+            cells.join(prints, "set_id").repartition(*keys).sortWithinPartitions(*keys, "query")
+            .mapInArrow(search_cells, "a long, b long").distinct(), "tree-links")
 
-        Those whose points leave the most room for a link come first.
-        """
-        pairs = pairs.select("a", "b", "slack")
+    def _components(self, links: DataFrame, stars: DataFrame) -> DataFrame:
+        """``set_id, component`` of all linked sets; only links between stars are followed."""
         for side in ("a", "b"):
-            pairs = pairs.join(components.select(F.col("set_id").alias(side),
-                                                 F.col("component").alias(f"{side}_in")), side, "left")
-        a, b = F.coalesce("a_in", "a"), F.coalesce("b_in", "b")
-        order = Window.partitionBy(F.least(a, b), F.greatest(a, b)).orderBy(F.desc("slack"), "a", "b")
-        return pairs.where(a != b).select("a", "b", "slack", F.row_number().over(order).alias("place"))
-
-    def _verified(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that link: first by their count vectors, then by their shingles."""
-        def both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-            for side in ("a", "b"):
-                pairs = pairs.join(table.select(
-                    F.col("set_id").alias(side),
-                    *[F.col(c).alias(f"{c}_{side}") for c in table.columns if c != "set_id"]), side)
-            return pairs
-
-        # Most pairs fail by their points, which are much shorter than the count vectors.
-        near = self._keep(both(pairs, self.sets.select("set_id", "n", F.col("point").alias("counts")))
-                          .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-                          .mapInArrow(bounded_pairs, "a long, b long"), f"{name}-near")
-        possible = self._keep(both(near, self.sets.select("set_id", "n", "counts"))
-                              .mapInArrow(bounded_pairs, "a long, b long"), f"{name}-possible")
-        needed = (possible.select(F.col("a").alias("set_id"))
-                  .union(possible.select(F.col("b").alias("set_id"))).distinct()
-                  .join(self.sets, "set_id").select(F.col("doc_id").alias("key")).distinct())
-        contents = self._keep(self.texts.join(needed, "key", "left_semi").select("key", "text")
-                              .mapInArrow(shingle_bytes, "set_id long, shingles binary")
-                              .dropDuplicates(["set_id"]), f"{name}-contents")
-        return self._keep(both(possible, contents).mapInArrow(linked_pairs, "a long, b long"),
-                          f"{name}-links")
+            links = links.join(stars.select(F.col("set_id").alias(side), F.col("star").alias(f"{side}_in")),
+                               side, "left")
+        edges = self._keep(
+            links.select(F.lit(0).alias("all"), F.coalesce("a_in", "a").alias("w1"),
+                         F.coalesce("b_in", "b").alias("w2")).where("w1 != w2").distinct(), "star-edges")
+        joined = self._keep(connected_words(edges, f"{self.folder}/steps", "all").select(
+            F.col("word").alias("star"), F.col("cluster").alias("component")), "joined-stars")
+        # A star's own centre may be in no other star.
+        members = stars.unionByName(joined.select(F.col("star").alias("set_id"), "star")
+                                    .join(stars, "set_id", "left_anti"))
+        return members.join(joined, "star", "left").select(
+            "set_id", F.coalesce("component", "star").alias("component"))
+
+
+def linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sets of shingles have the similarity that makes a link."""
+    for batch in batches:
+        kept = []
+        for a, b in zip(batch.column(2), batch.column(3)):
+            a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
+            both = np.sort(np.concatenate([a, b]), kind="stable")
+            kept.append(bool(linked(np.count_nonzero(both[1:] == both[:-1]), len(a), len(b))))
+        yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(
+            pa.array(kept, pa.bool_()))
 
 
 def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of queries and targets that may link, from rows sorted by cell, targets first."""
+    """Links within each cell, from rows sorted by cell, targets first."""
+    def found(cells: list[pa.Table]) -> pa.RecordBatch:
+        pairs = [pair for cell in cells for pair in cell_links(cell)]
+        return pa.record_batch({"a": pa.array([min(p) for p in pairs], pa.int64()),
+                                "b": pa.array([max(p) for p in pairs], pa.int64())})
+
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
-        cell = np.column_stack([table[name].to_numpy() for name in ("shingle", "row", "column")])
+        cell = np.column_stack([table[name].to_numpy() for name in ("band", "row", "column")])
         starts = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]).any(axis=1)]))
         # The last cell may go on in the next batch.
         rest = table.slice(starts[-1])
-        if len(starts) > 1:
-            yield _pair_batch(search_rows(table.slice(0, starts[-1]), starts))
+        yield found([table.slice(a, b - a) for a, b in zip(starts, starts[1:])])
     if rest is not None:
-        yield _pair_batch(search_rows(rest, np.array([0, len(rest)])))
-
-
-def search_rows(cells: pa.Table, starts: np.ndarray) -> np.ndarray:
-    """The pairs of whole cells and the share that they may have in common; small ones have one leaf, which is compared directly."""
-    ids, sizes = cells["set_id"].to_numpy(), cells["n"].to_numpy()
-    component, query = cells["component"].to_numpy(), cells["query"].to_numpy()
-    points = as_points(cells["point"])
-    earlier = np.column_stack([cells[name].to_numpy() for name in EARLIER])
-    n_queries = np.add.reduceat(query.astype(np.int64), starts[:-1])
-    n_targets = np.diff(starts) - n_queries
-    found = [np.zeros((0, 3), np.int64)]
-
-    def keep(one: np.ndarray, two: np.ndarray) -> None:
-        apart = component[one] != component[two]
-        one, two = one[apart], two[apart]
-        shared = np.minimum(points[one], points[two]).sum(axis=1)
-        near = linked(shared, sizes[one], sizes[two])
-        one, two, shared = one[near], two[near], shared[near]
-        slack = 1000 * shared.astype(np.int64) // (sizes[one] + sizes[two])
-        # A pair that shares an earlier shingle is found in that shingle's cells.
-        new = ~(earlier[one][:, :, None] == earlier[two][:, None, :]).any(axis=(1, 2))
-        a, b = ids[one[new]], ids[two[new]]
-        found.append(np.column_stack([np.minimum(a, b), np.maximum(a, b), slack[new]]))
-
-    for at in np.flatnonzero((n_targets > FAN_OUT) & (n_queries > 0)):
-        middle = starts[at] + n_targets[at]
-        targets = slice(starts[at], middle)
-        tree = CountTree(points[targets], sizes[targets])
-        for first in range(middle, starts[at + 1], FAN_OUT):
-            some = slice(first, min(first + FAN_OUT, starts[at + 1]))
-            one, two = tree.search(points[some], sizes[some])
-            keep(one + first, two + starts[at])
-    small = np.where(n_targets <= FAN_OUT, n_queries, 0)
-    one = np.flatnonzero(query & np.repeat(n_targets <= FAN_OUT, np.diff(starts)))
-    width, begin = np.repeat(n_targets, small), np.repeat(starts[:-1], small)
-    for first in range(0, len(one), 1 << 12):
-        some = slice(first, first + (1 << 12))
-        ends = np.cumsum(width[some])
-        within = np.arange(ends[-1]) - np.repeat(ends - width[some], width[some])
-        keep(np.repeat(one[some], width[some]), np.repeat(begin[some], width[some]) + within)
-    return np.unique(np.concatenate(found), axis=0)
-
-
-def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1]),
-                            "slack": pa.array(pairs[:, 2])})
-
-
-def bounded_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose count vectors allow a link."""
-    for batch in batches:
-        column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-        shared = np.array([most_shared(np.frombuffer(a.as_buffer(), np.uint8),
-                                       np.frombuffer(b.as_buffer(), np.uint8))
-                           for a, b in zip(column["counts_a"], column["counts_b"])], np.int64)
-        kept = linked(shared, column["n_a"].to_numpy(), column["n_b"].to_numpy())
-        yield pa.record_batch({"a": column["a"], "b": column["b"]}).filter(pa.array(kept))
-
-
-def shingle_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, content in text_slices(batches):
-        shingles, offsets = shingle_sets(content)
-        yield pa.record_batch({
-            "set_id": pa.array(set_ids(shingles, offsets)),
-            "shingles": pa.array([shingles[a:b].tobytes() for a, b in zip(offsets, offsets[1:])])})
-
-
-def linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sets of shingles have the similarity that makes a link."""
-    for batch in batches:
-        column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-        kept = []
-        for a, b in zip(column["shingles_a"], column["shingles_b"]):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = np.sort(np.concatenate([a, b]), kind="stable")
-            kept.append(bool(linked((both[1:] == both[:-1]).sum(), len(a), len(b))))
-        yield pa.record_batch({"a": column["a"], "b": column["b"]}).filter(pa.array(kept, pa.bool_()))
+        yield found([rest])
+
+
+def cell_links(cell: pa.Table) -> list[tuple[int, int]]:
+    """Links that connect stars of one cell; a link between stars already connected is left out."""
+    ids, star = cell["set_id"].to_numpy(), cell["star"].to_numpy().copy()
+    n_targets = len(ids) - int(np.count_nonzero(cell["query"].to_numpy()))
+    if not 0 < n_targets < len(ids):
+        return []
+    held = cell["prints"].to_pylist()
+    sizes = np.array([len(row) // 4 for row in held])
+    prints = np.frombuffer(b"".join(held), np.uint32)
+    starts = np.cumsum(sizes) - sizes
+    points = np.bincount(np.repeat(np.arange(len(ids)) * DIMENSIONS, sizes) + prints % DIMENSIONS,
+                         minlength=len(ids) * DIMENSIONS).reshape(-1, DIMENSIONS).astype(np.int32)
+    places = (prints % LOOKUP).astype(np.int64)
+    tree = CountTree(points[:n_targets], sizes[:n_targets])
+    present, links = np.zeros(LOOKUP, bool), []
+    for first in range(n_targets, len(ids), FAN_OUT):
+        some = slice(first, first + FAN_OUT)
+        near, target = tree.search(points[some], sizes[some])
+        for query in np.unique(near):
+            others, query = target[near == query], first + query
+            others = others[star[others] != star[query]]
+            if not len(others):
+                continue
+            own = slice(starts[query], starts[query] + sizes[query])
+            present[places[own]] = True
+            ends = np.cumsum(sizes[others])
+            begins = ends - sizes[others]
+            at = np.arange(ends[-1]) + np.repeat(starts[others] - begins, sizes[others])
+            shared = np.add.reduceat(present[places[at]], begins, dtype=np.int64)
+            present[places[own]] = False
+            for other in others[linked(shared, sizes[query], sizes[others])]:
+                if star[other] != star[query]:
+                    both = np.isin(prints[starts[other]:starts[other] + sizes[other]], prints[own])
+                    if linked(np.count_nonzero(both), sizes[query], sizes[other]):
+                        links.append((int(ids[query]), int(ids[other])))
+                        star[star == star[other]] = star[query]
+    return links
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
