@@ -10,6 +10,7 @@ Everything runs on DataFrame functions; the models are tables of logarithms.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,35 +36,61 @@ TRAINING_STRINGS = 20_000
 MIN_RATIO = 0.5
 
 SPAN = "struct<start:int,kind_no:int,kind:string,end:int>"
+#: Spans of a text are handled in blocks, so that long lists are copied once per block.
+BLOCK = 256
 
 
-def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Places of the pattern's leftmost matches whose group has at least ``least`` characters.
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def blocks(items: Column) -> Column:
+    """A list as a list of blocks; the last may be empty."""
+    return bind(items, lambda whole: F.transform(
+        F.sequence(F.lit(0), (F.size(whole) / BLOCK).cast("int")),
+        lambda i: F.slice(whole, i * BLOCK + 1, BLOCK)))
+
+
+def running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``first``, and after it the result of ``step(result before, item)`` for every item."""
+    def extend(done: Column, block: Column) -> Column:
+        new = F.aggregate(block, F.slice(done, -1, 1), lambda part, item: F.concat(
+            part, F.array(step(F.element_at(part, -1), item))))
+        return F.concat(done, F.slice(new, 2, BLOCK))
+
+    return F.aggregate(blocks(items), F.array(first), extend)
+
+
+def find_spans(text: Column, kind: str, pattern: str, group: int,
+               wanted: Callable[[Column], Column]) -> Column:
+    """Places of the pattern's leftmost matches whose group is ``wanted``.
 
     Splitting at the matches gives the texts between them, so the lengths of
     both lead from one match to the next.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    steps = F.arrays_zip(whole.alias("whole"), inner.alias("inner"),
-                         F.slice(gaps, 1, F.size(whole)).alias("gap"))
+    steps = F.arrays_zip(F.transform(whole, F.length).alias("length"), inner.alias("inner"),
+                         F.transform(F.split(text, pattern, -1), F.length).alias("gap"))
     number = [*KINDS, RANDOM].index(kind)
 
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + F.length(item["gap"])
-        end = start + F.length(item["whole"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind_no"),
-                        F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(
-            F.length(item["inner"]) >= least, F.concat(state["spans"], F.array(span)))
-            .otherwise(state["spans"]).alias("spans"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    found = F.aggregate(steps, first, step, lambda state: state["spans"])
+    def step(before: Column, item: Column) -> Column:
+        start = before["end"] + item["gap"]
+        return F.struct(start.alias("start"), F.lit(number).alias("kind_no"),
+                        F.when(wanted(item["inner"]), F.lit(kind)).alias("kind"),
+                        (start + item["length"]).alias("end"))
+
+    first = F.struct(F.lit(0), F.lit(number), F.lit(None), F.lit(0)).cast(SPAN)
+    matches = F.filter(steps, lambda item: item["inner"].isNotNull())
+    found = F.filter(running(matches, first, step), lambda span: span["kind"].isNotNull())
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def has_length(least: int) -> Callable[[Column], Column]:
+    return lambda string: F.length(string) >= least
+
+
 def symbol(character: Column) -> Column:
     """The class of a character, from 0 to ``SYMBOLS`` - 1."""
     code = F.ascii(character)
@@ -80,9 +107,9 @@ def symbol_pairs(string: Column) -> Column:
     ordinary words in capitals stay ordinary.
     """
     folded = F.when(string.rlike("[a-z]"), string).otherwise(F.lower(string))
-    classes = F.transform(F.split(folded, ""), symbol)
-    return F.transform(F.sequence(F.lit(1), F.length(string) - 1), lambda i: (
-        F.element_at(classes, i) * SYMBOLS + F.element_at(classes, i + 1)))
+    return bind(F.transform(F.split(folded, ""), symbol), lambda classes: F.transform(
+        F.sequence(F.lit(1), F.length(string) - 1),
+        lambda i: F.element_at(classes, i) * SYMBOLS + F.element_at(classes, i + 1)))
 
 
 def train_ratios(samples: DataFrame, limit: int = TRAINING_STRINGS) -> list[float]:
@@ -111,7 +138,8 @@ def train_ratios(samples: DataFrame, limit: int = TRAINING_STRINGS) -> list[floa
 
 def looks_random(string: Column, ratios: list[float]) -> Column:
     """Whether the mean ratio over a string's character pairs is high enough."""
-    table = F.array(*[F.lit(ratio) for ratio in ratios])
+    # One literal, as a thousand of them would take seconds to plan.
+    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     total = F.aggregate(symbol_pairs(string), F.lit(0.0),
                         lambda sum_, pair: sum_ + F.element_at(table, pair + 1))
     return total > MIN_RATIO * (F.length(string) - 1)
@@ -141,15 +169,23 @@ def scan_secrets(documents: DataFrame, ratios: list[float], text: str = "text")
     and empty texts have no spans.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    patterns = [find_spans(whole, kind, *rule) for kind, rule in KINDS.items()]
+    patterns = [find_spans(whole, kind, pattern, group, has_length(least))
+                for kind, (pattern, group, least) in KINDS.items()]
+    words = find_spans(whole, RANDOM, CANDIDATE, 1, lambda word: looks_random(word, ratios))
     based = documents.withColumn("base_spans", F.array_sort(F.concat(*patterns)))
-    words = find_spans(whole, RANDOM, CANDIDATE, 1, 16)
-    added = F.filter(words, lambda word: (
-        ~F.exists("base_spans", lambda base: (base["start"] <= word["start"])
-                  & (word["end"] <= base["end"]))
-        & looks_random(F.substring(whole, word["start"] + 1, word["end"] - word["start"]),
-                       ratios)))
-    return based.withColumn("spans", F.array_sort(F.concat("base_spans", added)))
+
+    def covered_until(before: Column, span: Column) -> Column:
+        return F.when(span["kind"] == RANDOM, before).otherwise(F.greatest(before, span["end"]))
+
+    def without_covered(spans: Column) -> Column:
+        reach = F.slice(running(spans, F.lit(0), covered_until), 2, F.size(spans))
+        kept = F.filter(F.arrays_zip(spans.alias("span"), reach.alias("reach")), lambda both: (
+            (both["span"]["kind"] != RANDOM) | (both["span"]["end"] > both["reach"])))
+        return F.transform(kept, lambda both: both["span"])
+
+    # At equal starts a pattern's span comes first, so all that can cover a word precede it.
+    return based.withColumn("spans", bind(F.array_sort(F.concat("base_spans", words)),
+                                          without_covered))
 
 
 def written(spans: Column) -> Column:
@@ -162,18 +198,25 @@ def mask_secrets(scanned: DataFrame, text: str = "text", mask: str = "[SECRET]")
     """Replace every span by ``mask``; overlapping spans become one."""
     whole = F.col(text)
 
-    def step(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        gap = F.substring(whole, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(state["out"], F.array(gap, F.lit(mask))))
-                        .otherwise(state["out"]).alias("out"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    masked = F.aggregate("spans", first, step, lambda state: F.concat(
-        F.array_join(state["out"], ""),
-        F.substring(whole, state["at"] + 1, F.length(whole) - state["at"])))
-    return scanned.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(whole))
+    def mask_all(ends: Column) -> Column:
+        # The text before each span that begins after all earlier ones, and the mask.
+        gaps = F.filter(F.arrays_zip(F.transform("spans", lambda span: span["start"]).alias("end"),
+                                     ends.alias("start")),
+                        lambda gap: gap["end"] >= gap["start"])
+        masked = F.transform(blocks(gaps), mask_block)
+        return F.concat(F.array_join(masked, ""), F.substring(
+            whole, F.element_at(ends, -1) + 1, F.length(whole)))
+
+    def mask_block(block: Column) -> Column:
+        first = F.get(block, 0)["start"]
+        part = F.substring(whole, first + 1, F.get(block, F.size(block) - 1)["end"] - first)
+        return bind(part, lambda part: F.array_join(F.transform(block, lambda gap: F.concat(
+            F.substring(part, gap["start"] - first + 1, gap["end"] - gap["start"]),
+            F.lit(mask))), ""))
+
+    ends = running(F.col("spans"), F.lit(0), lambda before, span: F.greatest(before, span["end"]))
+    return scanned.withColumn(text, F.when(F.size("spans") > 0, bind(ends, mask_all))
+                              .otherwise(whole))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
