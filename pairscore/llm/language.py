@@ -14,11 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairscore.llm.columns import (Texts, as_bytes, keyed_texts, mix, sum_per_document,
-                                   text_slices)
+from pairscore.llm.columns import Texts, keyed_texts, mix, sum_per_document, text_slices
 from pairscore.llm.labelled import fold
 
 NGRAM_BYTES = 5
@@ -31,6 +30,8 @@ TRAINING_DOCUMENTS = 1_000
 MIN_DOCUMENTS = 3
 #: ... and when it is at least this frequent there, compared with its most frequent language.
 MIN_RATE = 0.25
+#: At most so many n-grams of a language, the most frequent ones, enter its filter.
+MAX_NGRAMS = 200_000
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
 
@@ -60,9 +61,13 @@ def slots(hashes: np.ndarray, j: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``masks``: for each group of 64 languages, a table of language bit masks."""
+    """``masks``: for each group of 64 languages, a table of language bit masks.
+
+    ``usual`` is the number of the most frequent language.
+    """
     languages: list[str]
     masks: list[np.ndarray]
+    usual: int = 0
 
     def density(self, language: int) -> float:
         """The chance that an unknown n-gram seems to be in a language's filter."""
@@ -89,59 +94,88 @@ class LanguageFilters:
         return shares
 
 
-def build_filters(samples: dict[str, list[str]]) -> LanguageFilters:
-    """Filters of the n-grams that occur in several texts of each language.
+def build_filters(ngrams: dict[str, tuple[np.ndarray, np.ndarray]],
+                  usual: str | None = None) -> LanguageFilters:
+    """Filters from each language's n-gram hashes and the shares of its texts that hold them.
 
-    A language with few texts enters the n-grams of a single text too.  Texts
-    quote other languages, so an n-gram is left out of a language where it is
-    much rarer than in another.
+    Texts quote other languages, so an n-gram is left out of a language where it
+    is much rarer than in another.
     """
-    languages = sorted(samples)
+    languages = sorted(ngrams)
     masks = [np.zeros(FILTER_SLOTS, np.uint64) for _ in range(0, len(languages), 64)]
-    found = []
-    for language in languages:
-        seen = [np.unique(ngram_hashes(as_bytes(pa.array([text])))) for text in samples[language]]
-        values, counts = np.unique(np.concatenate(seen), return_counts=True)
-        least = min(MIN_DOCUMENTS, 1 + len(seen) // 10)
-        kept = (counts >= least) & (values != 0)
-        found.append((values[kept], counts[kept] / len(seen)))
-    every = np.unique(np.concatenate([values for values, _ in found])) if found else []
+    every = np.unique(np.concatenate([ngrams[x][0] for x in languages])) if languages else []
     highest = np.zeros(len(every))
-    for values, rates in found:
+    for values, rates in ngrams.values():
         at = np.searchsorted(every, values)
         highest[at] = np.maximum(highest[at], rates)
-    for i, (values, rates) in enumerate(found):
+    for i, language in enumerate(languages):
+        values, rates = ngrams[language]
         kept = values[rates >= MIN_RATE * highest[np.searchsorted(every, values)]]
         for j in range(HASHES):
             masks[i // 64][slots(kept, j)] |= np.uint64(1 << (i % 64))
-    return LanguageFilters(languages, masks)
+    return LanguageFilters(languages, masks, languages.index(usual) if usual else 0)
+
+
+def per_language(values: dict[str, float]) -> Column:
+    """The value that belongs to a row's ``lang``."""
+    pairs = [F.lit(x) for language, value in values.items() for x in (language, float(value))]
+    return F.element_at(F.create_map(*pairs), F.col("lang"))
+
+
+def distinct_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, ngram`` for each different n-gram of each text."""
+    for part, texts in text_slices(batches):
+        hashes = ngram_hashes(texts)
+        found = [np.unique(hashes[start:end])
+                 for start, end in zip(texts.offsets[:-1], texts.offsets[1:])]
+        owner = np.repeat(np.arange(len(found)), [len(values) for values in found])
+        yield pa.record_batch({"lang": part.column(0).take(pa.array(owner)),
+                               "ngram": pa.array(np.concatenate(found).view(np.int64))})
 
 
 def train_languages(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageFilters:
     """Learn from at most ``limit`` documents of each non-null ``lang``.
 
     Those with the smallest hash of ``doc_id`` are taken, so the sample does not
-    depend on partitioning.  One small sorted sample per language is brought to
-    the driver.
+    depend on partitioning.  All languages are counted in one pass and sampled
+    in a second.  Their n-grams are counted on the executors; only those found
+    in several texts of a language reach the driver, ``MAX_NGRAMS`` of each at
+    most.  A language with few texts enters the n-grams of a single text too.
     """
-    usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    samples = {}
-    for row in usable.select("lang").distinct().collect():
-        chosen = (usable.where(F.col("lang") == row.lang).select("doc_id")
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-        texts = (usable.where(F.col("lang") == row.lang)
-                 .join(F.broadcast(chosen.distinct()), "doc_id").select("text").collect())
-        samples[row.lang] = [text.text for text in texts]
-    return build_filters({k: v for k, v in samples.items() if v})
+    usable = (documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+              .select("lang", "text", F.xxhash64("doc_id").alias("place")))
+    totals = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
+    if not totals:
+        return build_filters({})
+    # Hashes are spread evenly: this many smallest ones hold the sample almost surely.
+    highest = {language: 2.0 ** 64 * min((2 * limit + 50) / total, 1) - 2.0 ** 63
+               for language, total in totals.items()}
+    texts = {language: min(total, limit) for language, total in totals.items()}
+    least = {language: min(MIN_DOCUMENTS, 1 + n // 10) for language, n in texts.items()}
+    by_place = Window.partitionBy("lang").orderBy("place", "text")
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "ngram")
+    found = (usable.where(F.col("place").cast("double") <= per_language(highest))
+             .withColumn("number", F.row_number().over(by_place)).where(F.col("number") <= limit)
+             .select("lang", "text").mapInArrow(distinct_ngrams, "lang string, ngram long")
+             .where("ngram != 0").groupBy("lang", "ngram").count()
+             .where(F.col("count") >= per_language(least))
+             .withColumn("number", F.row_number().over(by_count))
+             .where(F.col("number") <= MAX_NGRAMS).select("lang", "ngram", "count").toPandas())
+    ngrams = {language: (np.zeros(0, np.uint64), np.zeros(0)) for language in totals}
+    for language, rows in found.groupby("lang"):
+        ngrams[language] = (rows["ngram"].to_numpy(np.int64).view(np.uint64),
+                            rows["count"].to_numpy() / texts[language])
+    return build_filters(ngrams, max(sorted(totals), key=totals.get))
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``doc_id, lang_pred, score`` of every document.
 
     The language with the most corrected hits is taken, ties by name; the score
-    is its part of the hits of all languages.  Texts that are missing or hold no
-    letter are ``und`` with score 0, as is every text when no language was
-    learned.
+    is its part of the hits of all languages.  Texts without a hit, such as those
+    shorter than an n-gram, get the most frequent language with score 0.  Texts
+    that are missing or hold no letter are ``und`` with score 0, as is every text
+    when no language was learned.
     """
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
@@ -152,7 +186,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
                     "lang_pred": pa.array([UNDETERMINED] * part.num_rows),
                     "score": pa.array(np.zeros(part.num_rows))})
                 continue
-            best = shares.argmax(axis=1)
+            best = np.where(shares.any(axis=1), shares.argmax(axis=1), filters.usual)
             score = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
             lettered = part.column(2).to_numpy(zero_copy_only=False)
             yield pa.record_batch({

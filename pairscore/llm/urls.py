@@ -73,6 +73,30 @@ def url_parts(host: Column, path: Column, url: Column) -> Column:
     return F.filter(parts, lambda x: ~x.isin("host:", "path:", "digit:"))
 
 
+def equal_parts(judged: DataFrame, min_support: float = MIN_SUPPORT) -> dict[str, str]:
+    """Frequent parts that occur in the same addresses as another, with the first such part.
+
+    Mining finds every combination of parts, so a few dozen parameters that
+    always come together would make more combinations than can be listed.
+    """
+    least = min_support * judged.count()
+    where = F.sum(F.xxhash64("parts").cast("decimal(20,0)"))
+    groups = (judged.select("parts", F.explode("parts").alias("part"))
+              .groupBy("part").agg(F.count("*").alias("n"), where.alias("addresses"))
+              .where(F.col("n") >= least)
+              .groupBy("n", "addresses").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+              .where(F.size("parts") > 1).collect())
+    return {part: row.parts[0] for row in groups for part in row.parts[1:]}
+
+
+def merge_parts(parts: Column, equal: dict[str, str]) -> Column:
+    """Parts with each of the ``equal`` ones replaced by the part that stands for it."""
+    if not equal:
+        return parts
+    names = F.create_map(*[F.lit(x) for pair in equal.items() for x in pair])
+    return F.array_distinct(F.transform(parts, lambda p: F.coalesce(F.try_element_at(names, p), p)))
+
+
 def mine_rules(judged: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE,
                max_parts: int = MAX_PARTS) -> list[tuple[str, ...]]:
@@ -129,8 +153,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str = "
     split = pages.withColumns({"host": host, "path": path})
     judged = split.select(url_parts(F.col("host"), F.col("path"), F.col(url)).alias("parts"),
                           decided["verdict"].alias("verdict")).where("verdict IS NOT NULL")
-    mined = mine_rules(judged)
-    by_parts = fits_any(url_parts(F.col("host"), F.col("path"), F.col(url)), mined)
+    equal = equal_parts(judged)
+    mined = mine_rules(judged.withColumn("parts", merge_parts(F.col("parts"), equal)))
+    by_parts = fits_any(merge_parts(url_parts(F.col("host"), F.col("path"), F.col(url)), equal),
+                        mined)
     return split.withColumns({
         "rule": decided["rule"],
         "verdict": F.coalesce(decided["verdict"],
