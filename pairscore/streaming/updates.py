@@ -30,11 +30,13 @@ MERGE_COLUMNS = "ngram STRING, year INT, match_count BIGINT, decade INT"
 UPDATE_COLUMNS = "update_id BIGINT, scanned_at TIMESTAMP, arrived_at TIMESTAMP"
 
 
-#: Every batch of the refresh rescores the decades it touches, so it takes many files at once.
-FILES_PER_REFRESH = 1000
+#: Every batch writes the state of all its partitions, and the refresh rescores the decades it
+#: touches.  Batches are therefore sized by what a job can work on, however many files that is.
+BYTES_PER_BATCH = 1 << 30
 
 
-def read_update_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_update_stream(spark: SparkSession, data_dir: str,
+                       bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The ``gram_updates`` table as a file stream with its declared schema.
 
     A folder is watched for new files; a single file is read as a one-file
@@ -44,7 +46,7 @@ def read_update_stream(spark: SparkSession, data_dir: str, files_per_batch: int
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = (spark.readStream.schema(GRAM_UPDATES)
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option("maxBytesPerTrigger", bytes_per_batch))
     if fs.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
@@ -196,7 +198,7 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
         U.refresh_decades(published, merged, touched, stops, min_npmi, rel_min_npmi,
                           f"{work}/rescore-{batch_id}-{uuid.uuid4().hex}")
 
-    query = (read_update_stream(spark, data_dir, FILES_PER_REFRESH)
+    query = (read_update_stream(spark, data_dir)
              .writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     _run_to_end(query)

@@ -13,7 +13,8 @@ from pairscore.operators.joins import is_small
 from pairscore.plans import judgments, reports, requests, resume, sketches, sql, stages
 from pairscore.plans.updates import (publish_decades, read_published,
                                      refresh_collocations_after_merge)
-from pairscore.sources.stages import new_run_dir
+from pairscore.sources.stages import committed_folders, new_run_dir
+from pairscore.sources.tables import read_table
 from pairscore.streaming import updates as live
 from tests.conftest import assert_same_rows, data_dir
 
@@ -315,3 +316,20 @@ def test_requested_runs_are_measured_on_the_judged_pairs_of_their_years(spark):
                             good_in / good if good else None)
     got = {r[0]: tuple(r)[1:] for r in judgments.requested_run_quality(spark, sf).collect()}
     assert got == want and any(w[2] for w in want.values())
+
+
+@pytest.fixture
+def feed_in_files(spark, tmp_path):
+    """The small tables with the update feed in twelve files."""
+    updates = read_table(spark, data_dir("sf0.001"), "gram_updates")
+    updates.repartition(12).write.parquet(f"{tmp_path}/gram_updates.parquet")
+    read_table(spark, data_dir("sf0.001"), "stop_words").write.parquet(f"{tmp_path}/stop_words.parquet")
+    return str(tmp_path)
+
+
+def test_daily_arrivals_take_many_small_files_in_one_batch(spark, feed_in_files):
+    work = new_run_dir(spark, "test-arrivals")
+    got = live.daily_update_arrivals(spark, feed_in_files, work).collect()
+    assert sorted(got) == sorted(live.daily_update_arrivals(spark, data_dir("sf0.001")).collect())
+    for log in ("rows", "updates"):
+        assert len(committed_folders(spark, f"{work}/{log}/_batch=*/version=*")) == 1
