@@ -333,3 +333,10 @@ def test_daily_arrivals_take_many_small_files_in_one_batch(spark, feed_in_files)
     assert sorted(got) == sorted(live.daily_update_arrivals(spark, data_dir("sf0.001")).collect())
     for log in ("rows", "updates"):
         assert len(committed_folders(spark, f"{work}/{log}/_batch=*/version=*")) == 1
+
+
+def test_streamed_pair_counts_take_many_small_files_in_one_batch(spark, feed_in_files):
+    work = new_run_dir(spark, "test-pair-counts")
+    got = live.stream_update_pair_counts(spark, feed_in_files, work).collect()
+    assert sorted(got) == sorted(live.stream_update_pair_counts(spark, data_dir("sf0.001")).collect())
+    assert len(committed_folders(spark, f"{work}/counts/_batch=*/version=*")) == 1
