@@ -340,3 +340,11 @@ def test_streamed_pair_counts_take_many_small_files_in_one_batch(spark, feed_in_
     got = live.stream_update_pair_counts(spark, feed_in_files, work).collect()
     assert sorted(got) == sorted(live.stream_update_pair_counts(spark, data_dir("sf0.001")).collect())
     assert len(committed_folders(spark, f"{work}/counts/_batch=*/version=*")) == 1
+
+
+def test_deduped_feed_takes_many_small_files_in_one_batch(spark, feed_in_files):
+    work = new_run_dir(spark, "test-dedupe")
+    got = live.dedupe_update_deliveries(spark, feed_in_files, work)
+    assert got.count() == live.dedupe_update_deliveries(spark, data_dir("sf0.001")).count()
+    batches = spark.read.text(f"{work}/checkpoint/commits", pathGlobFilter="[0-9]*")
+    assert batches.select(F.input_file_name()).distinct().count() == 1
