@@ -134,3 +134,18 @@ def test_words_that_keep_the_same_company_are_near(company):
     for word, vector in words.items():
         nearest = max((other for other in words if other != word), key=lambda other: vector @ words[other])
         assert nearest[0] == word[0]
+
+
+def test_resampled_counts_are_made_only_for_the_selected_words(spark):
+    run = corpus_run(spark, data_dir("sf0.001"))
+    one = run.collocations().orderBy("decade", "w1", "w2").limit(1)
+    assert intervals.score_intervals(run, one).count() == 1
+    for name in ("c12", "c1", "c2"):
+        assert spark.read.parquet(f"{run.work_dir}/resampled-{name}").count() == 1
+
+
+def test_packed_vectors_come_back_unchanged():
+    vectors = np.array([[0, 255], [1, 256], [2**16, 0], [2**32, 7], [2.0**60, 1]])
+    column = intervals.packed(vectors)
+    assert [len(value) for value in column.to_pylist()] == [2, 4, 8, 16, 16]
+    assert (intervals.unpacked(column, 2) == vectors).all()
