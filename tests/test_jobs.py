@@ -327,6 +327,15 @@ def feed_in_files(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_ended_chains_are_written_once(spark):
+    table = spark.createDataFrame([(1900, *pair, 0.5) for pair in ("ab", "bc", "cd", "de", "xy", "yz")],
+                                  "decade int, w1 string, w2 string, npmi double")
+    work = new_run_dir(spark, "chains")
+    chains = reports.extend_chains(table, work).count()
+    written = spark.read.parquet(f"{work}/chains*")
+    assert written.where("complete").count() == chains == 4
+
+
 def test_daily_arrivals_take_many_small_files_in_one_batch(spark, feed_in_files):
     work = new_run_dir(spark, "test-arrivals")
     got = live.daily_update_arrivals(spark, feed_in_files, work).collect()
