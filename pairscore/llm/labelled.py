@@ -1,4 +1,4 @@
-"""Bounded training samples: labelled documents chosen by a hash of their id."""
+"""Labelled documents for training: all of them, or a bounded sample chosen by a hash of their id."""
 
 from __future__ import annotations
 
@@ -11,6 +11,12 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(-1))
 
 
+def marked_documents(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of all documents marked 0 or 1; of repeated ids one label is used."""
+    return (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``key, text, label`` of at most ``limit`` labelled documents.
 
@@ -19,9 +25,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: i
     are broadcast; ``limit`` bounds them.  Rows whose label or id is missing
     are left out; of repeated ids one label is used.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    chosen = marked_documents(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select(
         F.col("doc_id").alias("key"), "text", "label")

@@ -9,7 +9,7 @@ of the scores of the training documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +19,21 @@ from pyspark.sql import functions as F
 
 from pairscore.llm.columns import (Texts, find_words, hash_words, keyed_texts, sum_per_document,
                                    text_slices)
-from pairscore.llm.labelled import fold, labelled_texts
+from pairscore.llm.labelled import fold, marked_documents
+from pairscore.sources.stages import materialize, new_run_dir
 
-#: At most so many labelled documents are used for training.
-TRAINING_DOCUMENTS = 20_000
-#: Preference pairs drawn for training.
+#: Preference pairs drawn for training: so many for each document, and so many in all at least.
+PAIRS_EACH = 5
 TRAINING_PAIRS = 100_000
+#: Pairs are drawn within groups of about so many documents.
+GROUP_DOCUMENTS = 10_000
 RIDGE = 1.0
 #: Distance of the two quantiles whose mean is the cut.
 CUT_MARGIN = 0.01
+#: The quantiles are off by at most one document in so many.
+CUT_ACCURACY = 100_000
+#: Numbers that ``features`` gives for a document.
+N_FEATURES = 28
 
 
 def features(texts: Texts) -> np.ndarray:
@@ -84,53 +90,109 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.strength(rows) - self.cut, -30, 30)))
 
 
-def fit_preferences(rows: np.ndarray, good: np.ndarray, pairs: int = TRAINING_PAIRS,
+def _sums(groups: DataFrame, add: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all groups of what ``add`` makes of a group's good and bad documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for group in batch.to_pylist():
+                found = add(group["part"], _matrix(group["good"]), _matrix(group["bad"]))
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.record_batch({"sums": pa.array([total.ravel()], pa.list_(pa.float64()))})
+
+    return np.sum([row.sums for row in groups.mapInArrow(run, "sums array<double>").toLocalIterator()], axis=0)
+
+
+def _matrix(rows: bytes) -> np.ndarray:
+    return np.frombuffer(rows).reshape(-1, N_FEATURES)
+
+
+def group_documents(measured: DataFrame, groups: int) -> DataFrame:
+    """``part, good, bad``: the features of all documents, dealt into groups by their key."""
+    def gather(table: pa.Table) -> pa.Table:
+        rows = np.array(table.column("row").to_pylist(), dtype=float).reshape(-1, N_FEATURES)
+        keys, good = (table.column(name).to_numpy() for name in ("key", "label"))
+        order = np.lexsort([*rows.T, keys])
+        rows, good = rows[order], good[order] == 1
+        return pa.table({"part": table.column("part")[:1], "good": [rows[good].tobytes()],
+                         "bad": [rows[~good].tobytes()]})
+
+    part = F.pmod(F.xxhash64("key"), F.lit(groups)).alias("part")
+    return measured.select(part, "key", "label", "row").groupBy("part").applyInArrow(
+        gather, "part long, good binary, bad binary")
+
+
+def fit_preferences(groups: DataFrame, n_groups: int, n_good: int, n_bad: int,
                     ridge: float = RIDGE) -> QualityModel:
-    """Learn from ``pairs`` drawn preferences of a good over a bad document.
+    """Learn from preferences of good over bad documents, drawn within every group.
 
     The cut is the quantile of all training scores below which the share of
     bad documents lies, taken midway between the quantiles just under and over
     it so that it does not touch either kind.  Without both kinds there is nothing to prefer: every
     document then scores 0.5 or, when all are bad, just below.
     """
-    width = rows.shape[1]
-    if good.all() or not good.any():
-        cut = 1e-3 if len(good) and not good.any() else 0.0
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), cut)
-    center, spread = rows.mean(axis=0), np.maximum(rows.std(axis=0), 1e-6)
-    scaled = np.clip((rows - center) / spread, -8, 8)
-    draw = np.random.default_rng(11)
-    differences = (scaled[draw.choice(np.flatnonzero(good), pairs)]
-                   - scaled[draw.choice(np.flatnonzero(~good), pairs)])
-    weights = np.zeros(width)
+    if not n_good or not n_bad:
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES),
+                            1e-3 if n_bad else 0.0)
+    count = n_good + n_bad
+    center = _sums(groups, lambda _, good, bad: good.sum(axis=0) + bad.sum(axis=0)) / count
+    spread = np.maximum(np.sqrt(_sums(groups, lambda _, good, bad: (
+        ((good - center) ** 2).sum(axis=0) + ((bad - center) ** 2).sum(axis=0))) / count), 1e-6)
+    weights = np.zeros(N_FEATURES)
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(differences @ weights, -30, 30)))
-        slope = differences.T @ (1 - chance) - ridge * weights
-        curve = (differences * (chance * (1 - chance))[:, None]).T @ differences
-        step = np.linalg.solve(curve + ridge * np.eye(width), slope)
-        weights += step
+        def add(part: int, good: np.ndarray, bad: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            if not len(good) or not len(bad):
+                return np.zeros((N_FEATURES + 1, N_FEATURES))
+            pairs = max(PAIRS_EACH * (len(good) + len(bad)), TRAINING_PAIRS // n_groups)
+            draw = np.random.default_rng([11, part])
+            good, bad = (np.clip((rows - center) / spread, -8, 8) for rows in (good, bad))
+            # Every document takes part about equally often as others of its kind.
+            differences = (good[draw.permutation(pairs) % len(good)] - bad[draw.permutation(pairs) % len(bad)])
+            chance = 1 / (1 + np.exp(-np.clip(differences @ weights, -30, 30)))
+            return np.vstack([differences.T @ (1 - chance),
+                              (differences * (chance * (1 - chance))[:, None]).T @ differences])
+
+        sums = _sums(groups, add).reshape(N_FEATURES + 1, N_FEATURES)
+        step = np.linalg.solve(sums[1:] + ridge * np.eye(N_FEATURES), sums[0] - ridge * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    share = 1 - good.mean()
-    around = np.clip([share - CUT_MARGIN, share + CUT_MARGIN], 0, 1)
-    return QualityModel(center, spread, weights,
-                        float(np.quantile(scaled @ weights, around).mean()))
+    model = QualityModel(center, spread, weights, 0.0)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch.to_pylist():
+                yield pa.record_batch({"strength": np.concatenate(
+                    [model.strength(_matrix(group[kind])) for kind in ("good", "bad")])})
 
+    share = n_bad / count
+    around = np.clip([share - CUT_MARGIN, share + CUT_MARGIN], 0, 1).tolist()
+    cuts = groups.mapInArrow(rate, "strength double").agg(
+        F.percentile_approx("strength", around, CUT_ACCURACY)).first()[0]
+    return QualityModel(center, spread, weights, float(np.mean(cuts)))
 
-def train_quality(documents: DataFrame, labels: DataFrame,
-                  limit: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fit the ranking on at most ``limit`` documents that ``labels.quality`` marks."""
+
+def train_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit the ranking on all documents that ``labels.quality`` marks.
+
+    Texts are measured where they lie; only their features are joined with the
+    labels.  Groups are of bounded size, but hold documents of both kinds.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            yield pa.record_batch({"key": part.column(0), "label": part.column(2),
-                                   "row": pa.array(list(features(texts)))})
-
-    sample = labelled_texts(documents, labels, "quality", limit)
-    found = sample.mapInArrow(measure, "key long, label int, row array<double>").toPandas()
-    found = found.sort_values("key", kind="stable")
-    width = features(Texts(np.zeros(0, np.uint8), np.zeros(2, np.int64))).shape[1]
-    rows = np.array(found["row"].tolist(), dtype=float).reshape(-1, width)
-    return fit_preferences(rows, found["label"].to_numpy() == 1)
+            yield pa.record_batch({"doc_id": part.column(0), "row": pa.array(
+                list(features(texts)), pa.list_(pa.float64()))})
+
+    folder = new_run_dir(documents.sparkSession, "quality")
+    rows = keyed_texts(documents, "doc_id").mapInArrow(measure, "doc_id long, row array<double>")
+    measured = materialize(rows.join(marked_documents(labels, "quality"), "doc_id").select(
+        F.col("doc_id").alias("key"), "label", "row"), f"{folder}/measured")
+    counts = {row.label: row["count"] for row in measured.groupBy("label").count().collect()}
+    n_good, n_bad = counts.get(1, 0), counts.get(0, 0)
+    n_groups = max(1, min((n_good + n_bad) // GROUP_DOCUMENTS, min(n_good, n_bad) // 30))
+    groups = materialize(group_documents(measured, n_groups), f"{folder}/groups")
+    return fit_preferences(groups, n_groups, n_good, n_bad)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
