@@ -29,24 +29,38 @@ TAIL = 0.05
 #: More repeats of one record are rarer than one in a million.
 MOST_REPEATS = 9
 #: Vectors are worked on for so many rows at a time, which bounds a task's memory.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
+
+
+def hashed(values: np.ndarray, seeds: np.ndarray, size: int) -> np.ndarray:
+    """XXH64 of whole numbers of 4 or 8 bytes, as ``xxhash64`` gives it for columns."""
+    one, two, three, four, five = (np.uint64(prime) for prime in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def rotate(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+    found = seeds + (five + np.uint64(size))
+    if size == 8:
+        found = rotate(found ^ (rotate(values * two, 31) * one), 27) * one + four
+    else:
+        found = rotate(found ^ (values * one), 23) * two + three
+    for bits, prime in ((33, two), (29, three)):
+        found ^= found >> np.uint64(bits)
+        found *= prime
+    found ^= found >> np.uint64(32)
+    return found
 
 
 def repeats(keys: np.ndarray, resamplings: int, seed: int) -> np.ndarray:
     """How often each record counts in each resampling: Poisson numbers with mean 1."""
-    def mix(x: np.ndarray) -> np.ndarray:
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
-
-    # Each hash gives two numbers of 32 bits.
-    steps = np.arange(1, resamplings // 2 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    start = mix(keys.astype(np.int64).view(np.uint64) ^ mix(np.full(1, seed, np.uint64)))
-    numbers = mix(start[:, None] + steps).view(np.uint32)[:, :resamplings]
+    of_keys = hashed(keys.astype(np.int64).view(np.uint64), np.full(1, 42, np.uint64), 8)
+    numbers = hashed(np.arange(1, resamplings + 1, dtype=np.uint64), of_keys[:, None], 4)
+    numbers = hashed(np.full(1, seed & 0xFFFFFFFF, np.uint64), numbers, 4) >> np.uint64(1)
     found, below = np.zeros(numbers.shape, np.uint8), 0.0
     for n in range(MOST_REPEATS):
         below += math.exp(-1) / math.factorial(n)
-        found += numbers >= np.uint32(below * 2**32)
+        found += numbers >= np.uint64(int(below * 2**63))
     return found
 
 

@@ -149,3 +149,12 @@ def test_packed_vectors_come_back_unchanged():
     column = intervals.packed(vectors)
     assert [len(value) for value in column.to_pylist()] == [2, 4, 8, 16, 16]
     assert (intervals.unpacked(column, 2) == vectors).all()
+
+
+def test_resamplings_follow_from_the_hash_of_the_key(spark):
+    keys = [0, 1, -5, 2**62 + 3]
+    rows = spark.createDataFrame([(key,) for key in keys], "key long").selectExpr(
+        "transform(sequence(1, 6), n -> shiftrightunsigned(xxhash64(key, n, 7), 1) / double(9223372036854775808)) shares")
+    shares = np.array([row.shares for row in rows.collect()])
+    found = intervals.repeats(np.array(keys), 6, 7)
+    assert ((found == 0) == (shares < np.exp(-1))).all() and ((found <= 1) == (shares < 2 * np.exp(-1))).all()
