@@ -1,20 +1,24 @@
 """The update feed read as a stream.
 
-Every job keeps its progress (and state, where it aggregates) in a
-checkpoint folder, so a stopped job restarts where it left off without
-emitting or counting an update twice.  Aggregating jobs run in update mode:
-each micro-batch appends its changed rows, tagged with the batch id, to a
-result log; readers take the newest row per key.  A batch rewritten after a
-restart overwrites its own folder, so replays are idempotent.
+Every job keeps its progress in a checkpoint folder and what it knows of
+earlier batches in logs beside it, so a stopped job restarts where it left
+off without emitting or counting an update twice.  Each micro-batch adds its
+new updates, or the sums over them, to a log; readers add the sums up.  A
+batch replayed after a restart finds what it has committed and writes only
+the rest.
+
+The logs are plain tables and not operator state: state reports figures on all
+its partitions from every task, so its cost grows with the square of their number.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairscore.functions import parsing as P
 from pairscore.operators import records
@@ -30,7 +34,7 @@ MERGE_COLUMNS = "ngram STRING, year INT, match_count BIGINT, decade INT"
 UPDATE_COLUMNS = "update_id BIGINT, scanned_at TIMESTAMP, arrived_at TIMESTAMP"
 
 
-#: Every batch writes the state of all its partitions, and the refresh rescores the decades it
+#: Every batch looks up the updates of earlier ones, and the refresh rescores the decades it
 #: touches.  Batches are therefore sized by what a job can work on, however many files that is.
 BYTES_PER_BATCH = 1 << 30
 
@@ -63,14 +67,11 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def append_changes_log(stream: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation to the end, logging each batch's changed rows."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{log_path}/_batch={batch_id}")
-
-    query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run_to_end(query)
+def take_batches(stream: DataFrame, checkpoint: str,
+                 take: Callable[[DataFrame, int], None]) -> None:
+    """Hand all batches that are there to ``take``, each with its number."""
+    _run_to_end(stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
 def write_batch_once(batch: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -88,14 +89,24 @@ def write_batch_once(batch: DataFrame, folder: str, partition_by: str | None = N
     writer.parquet(new_version(folder))
 
 
-def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str],
-                values: Sequence[str]) -> DataFrame:
-    """The newest logged row of each key, over committed batch versions only."""
+def read_log(spark: SparkSession, log_path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows that committed batches wrote to a log."""
     folders = committed_folders(spark, f"{log_path}/_batch=*/version=*")
-    log = spark.read.option("basePath", log_path).parquet(*folders)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def log_new_updates(spark: SparkSession, batch: DataFrame, batch_id: int, log_path: str) -> DataFrame:
+    """Log each update of a batch once, unless an earlier batch had it, and read these back."""
+    folder = f"{log_path}/_batch={batch_id}"
+    earlier = [path for path in committed_folders(spark, f"{log_path}/_batch=*/version=*")
+               if f"/_batch={batch_id}/" not in path]
+    new = batch.dropDuplicates(["update_id"])
+    if earlier:
+        seen = (batch.sparkSession.read.schema(GRAM_UPDATES).parquet(*earlier)
+                .select(F.col("update_id").alias("_seen")))
+        new = new.join(seen, F.col("update_id").eqNullSafe(F.col("_seen")), "left_anti")
+    write_batch_once(new, folder)
+    return spark.read.schema(GRAM_UPDATES).parquet(*committed_folders(spark, f"{folder}/version=*"))
 
 
 def dedupe_update_deliveries(spark: SparkSession, data_dir: str,
@@ -114,45 +125,54 @@ def daily_update_arrivals(spark: SparkSession, data_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Per UTC arrival date: rows, distinct updates, late and malformed updates.
 
-    Two stateful streams: one counts delivered rows; the other removes
-    redeliveries first and counts distinct updates.  Copies of an update are
-    identical, so they share an arrival date.
+    Each batch counts its delivered rows, and then those of its updates that no
+    earlier batch delivered.  Copies of an update are identical, so they share
+    an arrival date.
     """
     work = work_dir or new_run_dir(spark, "arrivals")
-    rows = (read_update_stream(spark, data_dir)
-            .groupBy(utc_date("arrived_at").alias("arrival_date"))
-            .agg(F.count(F.lit(1)).alias("n_rows")))
-    append_changes_log(rows, f"{work}/rows", f"{work}/rows_checkpoint")
-
-    stream = read_update_stream(spark, data_dir).dropDuplicates(["update_id"])
-    flagged = stream.withColumn("_parsed", P.line_parses(F.col("value")))
-    distinct = flagged.groupBy(utc_date("arrived_at").alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("n_updates"),
-        F.count(F.when(U.is_late(), 1)).alias("n_late"),
-        F.count(F.when(~F.col("_parsed"), 1)).alias("n_malformed"))
-    append_changes_log(distinct, f"{work}/updates", f"{work}/updates_checkpoint")
-
-    totals = read_latest(spark, f"{work}/rows", ["arrival_date"], ["n_rows"])
-    per_update = read_latest(spark, f"{work}/updates", ["arrival_date"],
-                             ["n_updates", "n_late", "n_malformed"])
-    return totals.join(per_update, "arrival_date", "left").select(
-        "arrival_date", "n_rows",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-          for c in ("n_updates", "n_late", "n_malformed")])
+    date = utc_date("arrived_at").alias("arrival_date")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch.groupBy(date).agg(F.count(F.lit(1)).alias("n_rows")),
+                         f"{work}/rows/_batch={batch_id}")
+        new = log_new_updates(spark, batch, batch_id, f"{work}/distinct")
+        write_batch_once(new.groupBy(date).agg(
+            F.count(F.lit(1)).alias("n_updates"),
+            F.count(F.when(U.is_late(), 1)).alias("n_late"),
+            F.count(F.when(~P.line_parses(F.col("value")), 1)).alias("n_malformed")),
+            f"{work}/updates/_batch={batch_id}")
+
+    take_batches(read_update_stream(spark, data_dir), f"{work}/checkpoint", count_batch)
+
+    def totals(log: str, *names: str) -> DataFrame:
+        counted = read_log(spark, f"{work}/{log}",
+                           ", ".join(["arrival_date DATE", *[f"{name} BIGINT" for name in names]]))
+        return counted.groupBy("arrival_date").agg(*[F.sum(name).alias(name) for name in names])
+
+    per_update = ("n_updates", "n_late", "n_malformed")
+    return totals("rows", "n_rows").join(totals("updates", *per_update), "arrival_date", "left").select(
+        "arrival_date", "n_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in per_update])
 
 
 def stream_update_pair_counts(spark: SparkSession, data_dir: str,
                               work_dir: str | None = None) -> DataFrame:
     """Running pair counts of the distinct updates that pass every filter."""
     work = work_dir or new_run_dir(spark, "update-counts")
-    stops = maybe_broadcast(records.stop_word_set(read_stop_words(spark, data_dir)))
-    stream = read_update_stream(spark, data_dir).dropDuplicates(["update_id"])
-    kept = records.kept_records(
-        stream.select(F.col("update_id").alias("rec_key"), "value"), stops)
-    counts = kept.groupBy("decade", "w1", "w2").agg(
-        F.sum("match_count").alias("c12"), F.count(F.lit(1)).alias("n_updates"))
-    append_changes_log(counts, f"{work}/counts", f"{work}/checkpoint")
-    return read_latest(spark, f"{work}/counts", ["decade", "w1", "w2"], ["c12", "n_updates"])
+    stops = records.stop_word_set(read_stop_words(spark, data_dir))
+
+    def add_up(counted: DataFrame, c12: str, n_updates: F.Column) -> DataFrame:
+        return counted.groupBy("decade", "w1", "w2").agg(
+            F.sum(c12).alias("c12"), F.sum(n_updates).alias("n_updates"))
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        new = log_new_updates(spark, batch, batch_id, f"{work}/updates")
+        kept = records.kept_records(new.select(F.col("update_id").alias("rec_key"), "value"), stops)
+        write_batch_once(add_up(kept, "match_count", F.lit(1)), f"{work}/counts/_batch={batch_id}")
+
+    take_batches(read_update_stream(spark, data_dir), f"{work}/checkpoint", count_batch)
+    counts = read_log(spark, f"{work}/counts",
+                      "decade INT, w1 STRING, w2 STRING, c12 BIGINT, n_updates BIGINT")
+    return add_up(counts, "c12", F.col("n_updates"))
 
 
 def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
@@ -198,8 +218,5 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
         U.refresh_decades(published, merged, touched, stops, min_npmi, rel_min_npmi,
                           f"{work}/rescore-{batch_id}-{uuid.uuid4().hex}")
 
-    query = (read_update_stream(spark, data_dir)
-             .writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    _run_to_end(query)
+    take_batches(read_update_stream(spark, data_dir), f"{work}/checkpoint", apply_batch)
     return U.read_published(spark, published)

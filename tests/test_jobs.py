@@ -4,6 +4,7 @@ idempotent writes and restarts."""
 from __future__ import annotations
 
 import math
+import pathlib
 from collections import defaultdict
 
 import pytest
@@ -357,3 +358,21 @@ def test_deduped_feed_takes_many_small_files_in_one_batch(spark, feed_in_files):
     assert got.count() == live.dedupe_update_deliveries(spark, data_dir("sf0.001")).count()
     batches = spark.read.text(f"{work}/checkpoint/commits", pathGlobFilter="[0-9]*")
     assert batches.select(F.input_file_name()).distinct().count() == 1
+
+
+@pytest.mark.parametrize("job, total", [
+    (live.stream_update_pair_counts, "n_updates"),
+    (live.daily_update_arrivals, "n_updates")])
+def test_updates_redelivered_in_a_later_batch_count_once(spark, tmp_path, job, total):
+    # The updates are made up for the test.
+    row = "{0} update_id, TIMESTAMP'2026-03-02' scanned_at, TIMESTAMP'2026-03-03' arrived_at, 'kor vel\t1987\t{0}\t1\t1' value"
+    spark.createDataFrame([("the", "default")], "word string, list_name string").write.parquet(
+        f"{tmp_path}/stop_words.parquet")
+    work = new_run_dir(spark, "test-redelivered")
+    for ids, expected in (((1, 2, 2), 2), ((2, 3, 4), 4)):
+        for n in ids:
+            spark.sql(f"SELECT {row.format(n)}").write.mode("append").parquet(f"{tmp_path}/gram_updates.parquet")
+        got = job(spark, str(tmp_path), work).collect()
+        assert (sum(r[total] for r in got) if total else len(got)) == expected
+    # Operator state would report on all its partitions from every task.
+    assert not (pathlib.Path(work.removeprefix("file:")) / "checkpoint" / "state").exists()
