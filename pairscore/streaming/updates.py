@@ -113,12 +113,9 @@ def dedupe_update_deliveries(spark: SparkSession, data_dir: str,
                              work_dir: str | None = None) -> DataFrame:
     """Each update passed on once, however late or often it was delivered."""
     work = work_dir or new_run_dir(spark, "dedupe")
-    once = read_update_stream(spark, data_dir).dropDuplicates(["update_id"])
-    query = (once.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{work}/updates").option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run_to_end(query)
-    return spark.read.schema(GRAM_UPDATES).parquet(f"{work}/updates")
+    take_batches(read_update_stream(spark, data_dir), f"{work}/checkpoint",
+                 lambda batch, batch_id: log_new_updates(spark, batch, batch_id, f"{work}/updates"))
+    return read_log(spark, f"{work}/updates", GRAM_UPDATES)
 
 
 def daily_update_arrivals(spark: SparkSession, data_dir: str,

@@ -361,7 +361,7 @@ def test_deduped_feed_takes_many_small_files_in_one_batch(spark, feed_in_files):
 
 
 @pytest.mark.parametrize("job, total", [
-    (live.stream_update_pair_counts, "n_updates"),
+    (live.dedupe_update_deliveries, None), (live.stream_update_pair_counts, "n_updates"),
     (live.daily_update_arrivals, "n_updates")])
 def test_updates_redelivered_in_a_later_batch_count_once(spark, tmp_path, job, total):
     # The updates are made up for the test.
