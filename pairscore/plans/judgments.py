@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pairscore.functions import scoring as S
 from pairscore.functions.parsing import trim_space
 from pairscore.operators import records
-from pairscore.operators.joins import maybe_broadcast
+from pairscore.operators.joins import join_small, maybe_broadcast
 from pairscore.plans.requests import (distinct_limits, limits_with_year, run_requested_collocations,
                                       runnable_requests)
 from pairscore.plans.run import CollocationRun
@@ -89,7 +89,7 @@ def requested_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             "CAST(NULL AS DOUBLE) AS precision", "CAST(NULL AS DOUBLE) AS recall")
 
     def tally(pairs: DataFrame, key: str, good: str, bad: str) -> DataFrame:
-        return pairs.join(verdicts, keys).groupBy(key).agg(
+        return join_small(pairs, verdicts, keys).groupBy(key).agg(
             F.count(F.when(F.col("verdict") == "good", 1)).alias(good),
             F.count(F.when(F.col("verdict") == "bad", 1)).alias(bad))
 

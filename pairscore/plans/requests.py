@@ -1,9 +1,9 @@
 """Submitted runs: argument validation and one collocation run per request.
 
 Requests are validated from their typed text before any corpus data is
-read.  Scores depend only on a run's year limits, so each distinct pair of
-limits is scored once, all of them in one scan of the corpus; every run then
-applies its own thresholds to the scores of its limits.
+read.  Scores depend only on those years of a decade that a run's limits leave,
+so every such part of a decade is scored once for all runs that share it, in one
+scan of the corpus; every run then applies its own thresholds to the scores.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pairscore.functions.parsing import finite_number
 from pairscore.operators import records
+from pairscore.operators.joins import join_small
 from pairscore.operators.select import selection_predicate
 from pairscore.plans.run import CollocationRun
 from pairscore.sources.stages import new_run_dir
@@ -20,7 +21,6 @@ from pairscore.sources.tables import read_gram_lines, read_stop_words, read_tabl
 
 # Year limits scored in one pass over the corpus; more are processed in batches.
 MAX_LIMITS_PER_PASS = 64
-_DECADE_SPAN = 1 << 31
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -68,30 +68,36 @@ def limits_with_year(years: list[tuple[int | None, int | None]]) -> Column:
                     & (r["last_year"].isNull() | (year <= r["last_year"])))
 
 
+def years_left(first: Column, last: Column) -> Column:
+    """What two limits leave of ``decade``: its first and last year as one number of two digits."""
+    decade = F.col("decade").cast("bigint")
+    # Missing limits are passed over.
+    return F.greatest(first - decade, F.lit(0)) * 10 + F.least(last - decade, F.lit(9))
+
+
 def _runs_over(kept: DataFrame, years: list[tuple[int | None, int | None]], runs: list[Row],
                work_dir: str) -> DataFrame:
     """Collocations of all runs with one of these year limits.
 
-    The limits are inlined as a literal array; each record is exploded into
-    those that contain its year, so no join is needed to assign records.  Their
-    place in ``years`` leads every key.
+    The limits are inlined as a literal array; each record is exploded into the
+    parts of its decade that they leave and that hold its year, so no join is
+    needed to assign records.  Most runs take most decades whole and share them.
     """
-    spark = kept.sparkSession
-    # One numeric key per (limits, decade): decades are non-negative INTs.
-    tagged = (kept.select(F.explode(limits_with_year(years)).alias("_in"), "decade", "w1", "w2", "match_count")
-              .select((F.col("_in.place") * _DECADE_SPAN + F.col("decade")).alias("place_decade"),
-                      "w1", "w2", "match_count"))
-    run = CollocationRun(tagged, group="place_decade", work_dir=work_dir)
-    rel = run.relative.withColumn("place", F.floor(F.col("place_decade") / _DECADE_SPAN))
-    place_of = {limits: place for place, limits in enumerate(years)}
-    thresholds = spark.createDataFrame(
-        [(place_of[r.first_year, r.last_year], r.run_id, r.min_npmi, r.rel_min_npmi)
-         for r in runs if (r.first_year, r.last_year) in place_of],
-        "place BIGINT, run_id BIGINT, min_npmi DOUBLE, rel_min_npmi DOUBLE")
-    scored = rel.join(F.broadcast(thresholds), "place")
+    parts = F.array_distinct(F.transform(
+        limits_with_year(years), lambda r: years_left(r["first_year"], r["last_year"])))
+    # One numeric key per part of a decade.
+    tagged = kept.select(F.explode(parts).alias("_part"), "decade", "w1", "w2", "match_count").select(
+        (F.col("decade").cast("bigint") * 100 + F.col("_part")).alias("part"), "w1", "w2", "match_count")
+    run = CollocationRun(tagged, group="part", work_dir=work_dir)
+    thresholds = kept.sparkSession.createDataFrame(
+        [r for r in runs if (r.first_year, r.last_year) in years],
+        "run_id BIGINT, min_npmi DOUBLE, rel_min_npmi DOUBLE, first_year INT, last_year INT")
+    decade = F.floor(F.col("part") / 100).cast("int")
+    wanted = run.totals.select("part", decade.alias("decade")).join(
+        F.broadcast(thresholds), F.col("part") % 100 == years_left(F.col("first_year"), F.col("last_year")))
+    scored = join_small(run.relative, wanted, "part")
     picked = scored.where(selection_predicate(F.col("min_npmi"), F.col("rel_min_npmi")))
-    return picked.select("run_id", (F.col("place_decade") % _DECADE_SPAN).cast("int").alias("decade"),
-                         "w1", "w2", "npmi")
+    return picked.select("run_id", "decade", "w1", "w2", "npmi")
 
 
 def run_requested_collocations(spark: SparkSession, data_dir: str,

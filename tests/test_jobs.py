@@ -8,6 +8,7 @@ import pathlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from pairscore.operators.joins import is_small
@@ -376,3 +377,14 @@ def test_updates_redelivered_in_a_later_batch_count_once(spark, tmp_path, job, t
         assert (sum(r[total] for r in got) if total else len(got)) == expected
     # Operator state would report on all its partitions from every task.
     assert not (pathlib.Path(work.removeprefix("file:")) / "checkpoint" / "state").exists()
+
+
+def test_runs_that_take_a_decade_whole_share_its_counts(spark):
+    kept = spark.createDataFrame([(1990, 1993, "kor", "vel", 5), (1990, 1997, "kor", "dun", 3)],
+                                 "decade int, year int, w1 string, w2 string, match_count bigint")
+    runs = [Row(run_id=n, min_npmi=-1.0, rel_min_npmi=-1.0, first_year=first, last_year=last)
+            for n, (first, last) in enumerate([(None, None), (1950, 2000), (1995, None)])]
+    work = new_run_dir(spark, "test-shared")
+    requests._runs_over(kept, requests.distinct_limits(runs), runs, work).collect()
+    # Two pairs and a total of the whole decade, one pair and a total from 1995 on.
+    assert spark.read.parquet(f"{work}/counts").count() == 5
