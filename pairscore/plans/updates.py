@@ -46,12 +46,17 @@ def merge_records(base_records: DataFrame, parsed: DataFrame) -> DataFrame:
     """``ngram, year, match_count, source``: parsed updates applied to the records.
 
     Base rows of a key are summed (repeated lines add); a key with an update
-    takes the latest update's count instead.  Both sides are aggregated per
-    key before the one outer join, so neither side carries duplicates into it.
+    takes the latest update's count instead.  Both sides meet in one shuffle by
+    ngram: its records mostly lie together and stay so, which packs well, and
+    later counts find all years of a pair in one task.
     """
-    base = base_records.groupBy("ngram", "year").agg(F.sum("match_count").alias("_base"))
-    latest = latest_updates(parsed).withColumnRenamed("match_count", "_upd")
-    merged = base.join(latest, ["ngram", "year"], "full_outer")
+    base = base_records.select("ngram", "year", F.col("match_count").alias("_base"),
+                               F.lit(None).cast("bigint").alias("_upd"))
+    latest = latest_updates(parsed).select("ngram", "year", F.lit(None).cast("bigint").alias("_base"),
+                                           F.col("match_count").alias("_upd"))
+    # Each key has at most one latest update.
+    merged = base.unionByName(latest).repartition("ngram").groupBy("ngram", "year").agg(
+        F.sum("_base").alias("_base"), F.max("_upd").alias("_upd"))
     return merged.select(
         "ngram", "year",
         F.coalesce("_upd", "_base").alias("match_count"),
@@ -140,7 +145,8 @@ def refresh_after_merge(spark: SparkSession, data_dir: str) -> tuple[Collocation
     """
     work = new_run_dir(spark, "refresh")
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
-    base = materialize(records.parse_records(read_gram_lines(spark, data_dir)), f"{work}/records")
+    base = materialize(records.parse_records(read_gram_lines(spark, data_dir)).drop("rec_key"),
+                       f"{work}/records")
     stored = f"{work}/collocations"
     base_run = CollocationRun(records.kept_from_records(base, stops), "decade", f"{work}/base")
     publish_decades(base_run.collocations(), stored)

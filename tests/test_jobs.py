@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pairscore.operators.joins import is_small
 from pairscore.plans import judgments, reports, requests, resume, sketches, sql, stages
-from pairscore.plans.updates import (publish_decades, read_published,
+from pairscore.plans.updates import (merge_records, publish_decades, read_published,
                                      refresh_collocations_after_merge)
 from pairscore.sources.stages import committed_folders, new_run_dir
 from pairscore.sources.tables import read_table
@@ -388,3 +388,12 @@ def test_runs_that_take_a_decade_whole_share_its_counts(spark):
     requests._runs_over(kept, requests.distinct_limits(runs), runs, work).collect()
     # Two pairs and a total of the whole decade, one pair and a total from 1995 on.
     assert spark.read.parquet(f"{work}/counts").count() == 5
+
+
+def test_updates_meet_the_records_in_one_shuffle(spark):
+    base = spark.createDataFrame([("kor vel", 1987, 3), ("kor vel", 1987, 4), ("kor vel", 1988, 1)],
+                                 "ngram string, year int, match_count bigint")
+    updates = spark.sql("SELECT 1 update_id, now() arrived_at, 'kor vel' ngram, 1988 year, 9L match_count")
+    merged = merge_records(base, updates)
+    assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, merged.collect())) == [("kor vel", 1987, 7, "base"), ("kor vel", 1988, 9, "update")]
