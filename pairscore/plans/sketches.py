@@ -153,11 +153,27 @@ def connected_words(edges: DataFrame, work_dir: str, group: str = "decade",
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
+def numbered_words(edges: DataFrame, path: str) -> DataFrame:
+    """``decade, word, id``: every word on an edge, numbered in the order of decades and words."""
+    words = (edges.select("decade", F.col("w1").alias("word"))
+             .unionByName(edges.select("decade", F.col("w2").alias("word"))).distinct())
+    return materialize(words.orderBy("decade", "word").withColumn("id", F.monotonically_increasing_id()), path)
+
+
 def collocation_word_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words linked by collocations, directly or through others, grouped per decade."""
     run = corpus_run(spark, data_dir)
-    clusters = connected_words(run.collocations(), f"{run.work_dir}/clusters")
-    sizes = clusters.groupBy("decade", "cluster").agg(
-        F.count(F.lit(1)).alias("cluster_size"))
-    return clusters.join(sizes, ["decade", "cluster"]).select(
+    folder = f"{run.work_dir}/clusters"
+    edges = materialize(run.collocations().select("decade", "w1", "w2"), f"{folder}/collocations")
+    words = numbered_words(edges, f"{folder}/words")
+    # The search writes and shuffles its edges many times, so they hold numbers and not words.
+    for side in ("w1", "w2"):
+        ids = words.select("decade", F.col("word").alias(side), F.col("id").alias(f"_{side}"))
+        edges = edges.join(ids, ["decade", side])
+    linked = edges.select("decade", F.col("_w1").alias("w1"), F.col("_w2").alias("w2"))
+    clusters = materialize(connected_words(linked, folder), f"{folder}/found").select(
+        F.col("word").alias("id"), F.col("cluster").alias("_first"))
+    sizes = clusters.groupBy("_first").agg(F.count(F.lit(1)).alias("cluster_size"))
+    named = sizes.join(words.select(F.col("id").alias("_first"), F.col("word").alias("cluster")), "_first")
+    return words.join(clusters, "id").join(named, "_first").select(
         "decade", "word", "cluster", "cluster_size")

@@ -397,3 +397,10 @@ def test_updates_meet_the_records_in_one_shuffle(spark):
     merged = merge_records(base, updates)
     assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, merged.collect())) == [("kor vel", 1987, 7, "base"), ("kor vel", 1988, 9, "update")]
+
+
+def test_words_are_numbered_in_binary_order(spark):
+    edges = spark.createDataFrame([(1900, "b", "a"), (1900, "Z", "b"), (1890, "c", "a")],
+                                  "decade int, w1 string, w2 string")
+    found = sketches.numbered_words(edges, f"{new_run_dir(spark, 'test-numbers')}/words").orderBy("id").collect()
+    assert [(r.decade, r.word) for r in found] == [(1890, "a"), (1890, "c"), (1900, "Z"), (1900, "a"), (1900, "b")]
