@@ -127,6 +127,24 @@ def test_vectors_keep_the_most_of_the_scores(company):
         assert (first ** 2).sum() >= 0.95 * best
 
 
+def test_vectors_do_not_depend_on_the_size_of_blocks(company):
+    whole, split = (vectors.decade_vectors(company.where("decade = 1900"), 5, 5, rounds=12, cells_per_block=size)
+                    .orderBy("position", "word").toPandas() for size in (1 << 18, 50))
+    assert whole.word.tolist() == split.word.tolist()
+    # The signs of components are free, and so is the order of equal ones; products are not.
+    whole, split = (np.array(found.vector.tolist()) for found in (whole, split))
+    assert np.allclose(whole[:, :2] @ whole[:, :2].T, split[:, :2] @ split[:, :2].T, atol=1e-5)
+
+
+def test_a_vector_travels_once_to_a_block_not_once_per_score(company):
+    cells = company.where("decade = 1900")
+    rows = vectors.second_words(cells, {1900: 2}, 4)
+    words = cells.select("second").distinct().count()
+    assert rows.where("main").count() == words
+    assert words < rows.count() <= 2 * words < cells.count()
+    assert rows.selectExpr("sum(size(scores))").first()[0] == cells.count()
+
+
 def test_words_that_keep_the_same_company_are_near(company):
     found = vectors.decade_vectors(company.where("decade = 1900"), dimensions=5, spare=5)
     words = {row.word: np.array(row.vector) / np.linalg.norm(row.vector)
