@@ -14,7 +14,7 @@ from pairscore.functions import scoring as S
 from pairscore.functions.parsing import trim_space
 from pairscore.operators import records
 from pairscore.operators.joins import join_small, maybe_broadcast
-from pairscore.plans.requests import (distinct_limits, limits_with_year, run_requested_collocations,
+from pairscore.plans.requests import (collocations_of_runs, distinct_limits, limits_with_year,
                                       runnable_requests)
 from pairscore.plans.run import CollocationRun
 from pairscore.plans.stages import corpus_run
@@ -94,11 +94,12 @@ def requested_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(F.col("verdict") == "bad", 1)).alias(bad))
 
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
-    occurring = records.kept_records(read_gram_lines(spark, data_dir), stops).join(
+    kept = records.kept_records(read_gram_lines(spark, data_dir), stops)
+    occurring = kept.join(
         maybe_broadcast(verdicts.select(*keys)), keys, "left_semi").select(*keys, "year").distinct()
     covered = occurring.select(*keys, F.explode(limits_with_year(years)).alias("_in")).select(
         *keys, "_in.place").distinct()
-    chosen = run_requested_collocations(spark, data_dir)
+    chosen = collocations_of_runs(kept, runs, f"{work}/runs", verdicts.select(*keys))
     counts = ("n_good", "n_bad", "good_selected", "bad_selected")
     return (places.join(tally(covered, "place", "n_good", "n_bad"), "place", "left")
             .join(tally(chosen, "run_id", "good_selected", "bad_selected"), "run_id", "left")

@@ -76,8 +76,8 @@ def years_left(first: Column, last: Column) -> Column:
 
 
 def _runs_over(kept: DataFrame, years: list[tuple[int | None, int | None]], runs: list[Row],
-               work_dir: str) -> DataFrame:
-    """Collocations of all runs with one of these year limits.
+               work_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Collocations of all runs with one of these year limits, or those among ``pairs``.
 
     The limits are inlined as a literal array; each record is exploded into the
     parts of its decade that they leave and that hold its year, so no join is
@@ -95,11 +95,30 @@ def _runs_over(kept: DataFrame, years: list[tuple[int | None, int | None]], runs
     decade = F.floor(F.col("part") / 100).cast("int")
     wanted = run.totals.select("part", decade.alias("decade")).join(
         F.broadcast(thresholds), F.col("part") % 100 == years_left(F.col("first_year"), F.col("last_year")))
-    scored = join_small(run.relative, wanted, "part")
+    relative = run.relative.withColumn("decade", decade)
+    if pairs is not None:
+        relative = join_small(relative, pairs, ["decade", "w1", "w2"], "left_semi")
+    scored = join_small(relative, wanted.drop("decade"), "part")
     picked = scored.where(selection_predicate(F.col("min_npmi"), F.col("rel_min_npmi")))
     return picked.select("run_id", "decade", "w1", "w2", "npmi")
 
 
+def collocations_of_runs(kept: DataFrame, runs: list[Row], work_dir: str,
+                         pairs: DataFrame | None = None) -> DataFrame:
+    """``run_id, decade, w1, w2, npmi``: what each run selects from kept records.
+
+    ``pairs`` (``decade, w1, w2``) narrows the result, but not what is scored: a
+    question about some pairs then need not list all collocations of every run.
+    """
+    years = distinct_limits(runs)
+    out = kept.sparkSession.createDataFrame(
+        [], "run_id BIGINT, decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
+    for i in range(0, len(years), MAX_LIMITS_PER_PASS):
+        part = _runs_over(kept, years[i:i + MAX_LIMITS_PER_PASS], runs, f"{work_dir}/from{i}", pairs)
+        out = out.unionByName(part) if i else part
+    return out
+
+
 def run_requested_collocations(spark: SparkSession, data_dir: str,
                                output_dir: str | None = None) -> DataFrame:
     """The whole run once per accepted, unsampled request, each with its own limits.
@@ -114,14 +133,9 @@ def run_requested_collocations(spark: SparkSession, data_dir: str,
     # Submitted runs are a short list kept by hand; their arguments, not data,
     # come to the driver.
     accepted = runs.orderBy("run_id").collect()
-    years = distinct_limits(accepted)
-    results = [_runs_over(kept, years[i:i + MAX_LIMITS_PER_PASS], accepted, f"{work}/from{i}")
-               for i in range(0, len(years), MAX_LIMITS_PER_PASS)]
-    if not results:
-        return spark.createDataFrame([], "run_id BIGINT, decade INT, w1 STRING, w2 STRING, npmi DOUBLE")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    out = collocations_of_runs(kept, accepted, work)
+    if not accepted:
+        return out
     target = output_dir or f"{work}/collocations"
     out.write.mode("errorifexists").partitionBy("run_id").parquet(target)
     schema = "decade INT, w1 STRING, w2 STRING, npmi DOUBLE, run_id BIGINT"

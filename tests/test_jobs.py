@@ -320,6 +320,15 @@ def test_requested_runs_are_measured_on_the_judged_pairs_of_their_years(spark):
     assert got == want and any(w[2] for w in want.values())
 
 
+def test_run_quality_lists_no_collocations_of_whole_runs(spark, monkeypatch):
+    work = new_run_dir(spark, "test-quality")
+    monkeypatch.setattr(judgments, "new_run_dir", lambda spark, tag: work)
+    monkeypatch.setattr(requests, "new_run_dir", lambda spark, tag: work)
+    assert judgments.requested_run_quality(spark, data_dir("sf0.001")).count() > 0
+    folder = pathlib.Path(work.removeprefix("file:"))
+    assert list(folder.rglob("scored")) and not list(folder.rglob("run_id=*"))
+
+
 @pytest.fixture
 def feed_in_files(spark, tmp_path):
     """The small tables with the update feed in twelve files."""
