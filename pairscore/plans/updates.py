@@ -127,13 +127,16 @@ def refresh_decades(stored_path: str, merged: DataFrame, decades: DataFrame,
 
 def merge_and_refresh(spark: SparkSession, data_dir: str, base: DataFrame, stored: str,
                       work_dir: str) -> None:
-    """Merge the update feed into the records of the decades it touches and rescore those."""
-    parsed = materialize(parsed_updates(read_table(spark, data_dir, "gram_updates")),
-                         f"{work_dir}/updates")
+    """Merge the update feed into the records of the decades it touches and rescore those.
+
+    ``base`` and the updates meet without the records that the word filters drop.
+    """
+    stops = records.stop_word_set(read_stop_words(spark, data_dir))
+    parsed = materialize(records.countable_records(
+        parsed_updates(read_table(spark, data_dir, "gram_updates")), stops), f"{work_dir}/updates")
     decades = with_decade_of_year(parsed).select("decade").distinct()
     touched = with_decade_of_year(base).join(maybe_broadcast(decades), "decade", "left_semi")
-    merged = materialize(merge_records(touched, parsed), f"{work_dir}/merged_records")
-    refresh_decades(stored, merged, decades, records.stop_word_set(read_stop_words(spark, data_dir)),
+    refresh_decades(stored, merge_records(touched, parsed), decades, stops,
                     work_dir=f"{work_dir}/rescore")
 
 
@@ -145,8 +148,8 @@ def refresh_after_merge(spark: SparkSession, data_dir: str) -> tuple[Collocation
     """
     work = new_run_dir(spark, "refresh")
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
-    base = materialize(records.parse_records(read_gram_lines(spark, data_dir)).drop("rec_key"),
-                       f"{work}/records")
+    base = materialize(records.countable_records(
+        records.parse_records(read_gram_lines(spark, data_dir)).drop("rec_key"), stops), f"{work}/records")
     stored = f"{work}/collocations"
     base_run = CollocationRun(records.kept_from_records(base, stops), "decade", f"{work}/base")
     publish_decades(base_run.collocations(), stored)
@@ -165,8 +168,9 @@ def refresh_collocations_after_merge(spark: SparkSession, data_dir: str,
     if stored is None:
         _, stored = refresh_after_merge(spark, data_dir)
     else:
-        merge_and_refresh(spark, data_dir, records.parse_records(read_gram_lines(spark, data_dir)),
-                          stored, new_run_dir(spark, "refresh"))
+        stops = records.stop_word_set(read_stop_words(spark, data_dir))
+        base = records.countable_records(records.parse_records(read_gram_lines(spark, data_dir)), stops)
+        merge_and_refresh(spark, data_dir, base, stored, new_run_dir(spark, "refresh"))
     return read_published(spark, stored)
 
 

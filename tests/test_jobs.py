@@ -408,6 +408,22 @@ def test_updates_meet_the_records_in_one_shuffle(spark):
     assert sorted(map(tuple, merged.collect())) == [("kor vel", 1987, 7, "base"), ("kor vel", 1988, 9, "update")]
 
 
+def test_published_decades_are_read_without_a_shuffle_of_their_rows(spark):
+    path = f"{new_run_dir(spark, 'test-published')}/collocations"
+    rows = spark.createDataFrame([(1980, "kor", "vel", 0.5), (1990, "kor", "dun", 0.6)],
+                                 "decade int, w1 string, w2 string, npmi double")
+    publish_decades(rows, path)
+    publish_decades(rows.where("decade < 0"), path, rows.where("decade = 1980").select("decade"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, -1)
+    try:
+        published = read_published(spark, path)
+        assert "SortMergeJoin" not in published._jdf.queryExecution().executedPlan().toString()
+        assert [r.decade for r in published.collect()] == [1990]
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_words_are_numbered_in_binary_order(spark):
     edges = spark.createDataFrame([(1900, "b", "a"), (1900, "Z", "b"), (1890, "c", "a")],
                                   "decade int, w1 string, w2 string")
