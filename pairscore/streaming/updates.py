@@ -178,8 +178,8 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
                                      work_dir: str | None = None) -> DataFrame:
     """Collocations kept current while updates stream in.
 
-    The base records are stored once, partitioned by decade, and the base
-    collocations published per decade.  Each micro-batch logs its parsed
+    The base records that pass the word filters are stored once, partitioned by
+    decade, and the base collocations published per decade.  Each micro-batch logs its parsed
     updates, then rescores only the decades it touches from the base
     records and every logged update of those decades (partition pruning
     reads nothing else), and replaces those decades' partitions whole.
@@ -187,7 +187,7 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
     work = work_dir or new_run_dir(spark, "live")
     stops = records.stop_word_set(read_stop_words(spark, data_dir))
     base_path, log_path, published = f"{work}/base_records", f"{work}/update_log", f"{work}/collocations"
-    base = records.parse_records(read_gram_lines(spark, data_dir)).select(
+    base = records.countable_records(records.parse_records(read_gram_lines(spark, data_dir)), stops).select(
         "ngram", "year", "match_count",
         (F.col("year") - F.col("year") % 10).cast("int").alias("decade"))
     # A restart finds the base tables committed by the first start and keeps them.
@@ -211,7 +211,8 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
 
         touched = maybe_broadcast(written(str(batch_id)).select("decade").distinct())
         logged = written("*").join(touched, "decade", "left_semi")
-        merged = U.merge_records(base_rows.join(touched, "decade", "left_semi"), logged)
+        merged = U.merge_records(base_rows.join(touched, "decade", "left_semi"),
+                                 records.countable_records(logged, stops))
         U.refresh_decades(published, merged, touched, stops, min_npmi, rel_min_npmi,
                           f"{work}/rescore-{batch_id}-{uuid.uuid4().hex}")
 

@@ -424,6 +424,20 @@ def test_published_decades_are_read_without_a_shuffle_of_their_rows(spark):
         spark.conf.unset(limit)
 
 
+def test_live_collocations_store_only_records_that_can_count(spark, tmp_path):
+    # Corpus lines and updates are made up for the test.
+    lines = [(n, f"{ngram}\t1987\t3\t1\t1") for n, ngram in enumerate(["kor vel", "kor dun", "the vel", "kor 12"])]
+    spark.createDataFrame(lines, "rec_key long, value string").write.parquet(f"{tmp_path}/gram_lines.parquet")
+    spark.createDataFrame([("the", "default")], "word string, list_name string").write.parquet(
+        f"{tmp_path}/stop_words.parquet")
+    spark.sql("SELECT 1L update_id, TIMESTAMP'2026-03-02' scanned_at, TIMESTAMP'2026-03-03' arrived_at, "
+              "'the dun\t1987\t9\t1\t1' value").write.parquet(f"{tmp_path}/gram_updates.parquet")
+    work = new_run_dir(spark, "test-live")
+    live.stream_collocations_with_updates(spark, str(tmp_path), -1.0, work_dir=work).collect()
+    stored = spark.read.parquet(*committed_folders(spark, f"{work}/base_records/version=*"))
+    assert sorted(r.ngram for r in stored.collect()) == ["kor dun", "kor vel"]
+
+
 def test_words_are_numbered_in_binary_order(spark):
     edges = spark.createDataFrame([(1900, "b", "a"), (1900, "Z", "b"), (1890, "c", "a")],
                                   "decade int, w1 string, w2 string")
