@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.operators import records
-from pairscore.operators.joins import join_small
+from pairscore.operators.joins import is_small, join_small, sieve
 from pairscore.plans.run import DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI, CollocationRun
 from pairscore.sources.stages import materialize, new_run_dir
 from pairscore.sources.tables import read_stop_words, read_table, spread
@@ -73,16 +73,20 @@ def concordance(documents: DataFrame, collocations: DataFrame, context: int = CO
         "doc_id", marked_source().alias("group"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     tokens = lines.select("doc_id", "group", "line", F.regexp_extract_all(
         "text", F.lit(TOKEN), F.lit(0)).alias("tokens")).where(F.size("tokens") > 1)
-    at = F.col("at")
     places = tokens.select("*", F.posexplode(F.slice("tokens", 2, F.size("tokens"))).alias("at", "w2")).select(
-        "doc_id", "group", (F.col("line") + 1).alias("line_no"), (at + 1).alias("token_no"),
-        F.get("tokens", at).alias("w1"), "w2",
+        "*", F.get("tokens", F.col("at")).alias("w1"))
+    words = places.where(F.col("w1").rlike(LETTERS) & F.col("w2").rlike(LETTERS))
+    keys = ["group", "w1", "w2"]
+    wanted = collocations.select(marked_source().alias("group"), "w1", "w2")
+    few = is_small(wanted)
+    at = F.col("at")
+    # The words around a place are long, so they are added once most other places are gone.
+    shown = (words if few else sieve(words, wanted, keys)).select(
+        "doc_id", "group", (F.col("line") + 1).alias("line_no"), (at + 1).alias("token_no"), "w1", "w2",
         F.array_join(F.slice("tokens", F.greatest(at - context + 1, F.lit(1)), F.least(at, F.lit(context))),
                      " ").alias("before"),
         F.array_join(F.slice("tokens", at + 3, context), " ").alias("after"))
-    wanted = collocations.select(marked_source().alias("group"), "w1", "w2")
-    words = places.where(F.col("w1").rlike(LETTERS) & F.col("w2").rlike(LETTERS))
-    return join_small(words, wanted, ["group", "w1", "w2"], "left_semi").select(
+    return join_small(shown, wanted, keys, "left_semi", known_small=few).select(
         "doc_id", "line_no", "token_no", "w1", "w2", "before", "after")
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from pairscore.operators.joins import is_small
+from pairscore.operators.joins import is_small, sieve
 from pairscore.plans import judgments, reports, requests, resume, sketches, sql, stages
 from pairscore.plans.updates import (merge_records, publish_decades, read_published,
                                      refresh_collocations_after_merge)
@@ -438,6 +438,14 @@ def test_live_collocations_store_only_records_that_can_count(spark, tmp_path):
     assert sorted(r.ngram for r in stored.collect()) == ["kor dun", "kor vel"]
 
 
+def test_sieve_keeps_every_partner_and_few_others(spark):
+    rows = spark.range(40_000).select((F.col("id") % 7).cast("string").alias("group"), F.col("id").cast("string").alias("w"))
+    wanted = rows.where("w % 10 = 0")
+    passed = sieve(rows, wanted, ["group", "w"])
+    assert passed.columns == rows.columns
+    assert passed.join(wanted, ["group", "w"], "left_semi").count() == 4_000 <= passed.count() < 7_000
+
+
 def test_words_are_numbered_in_binary_order(spark):
     edges = spark.createDataFrame([(1900, "b", "a"), (1900, "Z", "b"), (1890, "c", "a")],
                                   "decade int, w1 string, w2 string")
