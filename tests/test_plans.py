@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from pairscore.operators import records, scores
+from pairscore.operators import joins, records, scores
 from pairscore.plans import reports, stages
 from pairscore.sources.tables import read_gram_lines, read_stop_words
 from tests.conftest import data_dir
@@ -49,6 +49,12 @@ def test_scoring_has_no_window_over_a_decade_and_no_python(run):
     assert not any(op in text for op in SLOW_OR_UNBOUNDED)
 
 
+def test_large_second_word_counts_are_hashed_and_the_pairs_not_sorted_again(run, monkeypatch):
+    monkeypatch.setattr(joins, "is_small", lambda table: False)
+    text = plan(scores.score_pairs(run.pairs, run.totals, "decade", True, run.lefts, run.rights))
+    assert text.count("ShuffledHashJoin [decade") == 1
+
+
 def test_selection_broadcasts_the_per_decade_sums(run):
     text = plan(run.collocations())
     assert "BroadcastHashJoin [decade" in text
