collocation_concordance: find the places without sorting them

Symptom: the last step of collocation_concordance spilled, as each task sorted all its places, with the words around them, to join them with the collocations.
Evidence: 51,282 documents, 8 local tasks in 2 GB: that join spilled 319 MB to disk and took 79 task seconds; the profiler, with more memory, showed no spill and 2,308 task seconds a GB for the whole query, with a peak of 1,784 MB in an executor.
Fix: where the collocations are too many to send to every task, each task hashes its share of them and passes the places by; only the narrower side is held, and each collocation is in it once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1966 -> 1815 s, shuffle 9.09 -> 10.65 GB, spill 0.46 -> 0.00 GB, read 4.03 -> 4.07 GB, longest task 59 -> 38 s, peak JVM execution memory of a task 944 -> 268 MB; at 6 GB of input CPU 10293 -> 9466 s, shuffle 42.57 -> 54.64 GB, spill 7.67 -> 0.00 GB, read 20.43 -> 21.05 GB, longest task 86 -> 58 s, peak JVM execution memory of a task 944 -> 336 MB; with hot keys, at 1 GB of input CPU 686 -> 585 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -86,7 +86,9 @@ def concordance(documents: DataFrame, collocations: DataFrame, context: int = CO
         F.array_join(F.slice("tokens", F.greatest(at - context + 1, F.lit(1)), F.least(at, F.lit(context))),
                      " ").alias("before"),
         F.array_join(F.slice("tokens", at + 3, context), " ").alias("after"))
-    return join_small(shown, wanted, keys, "left_semi", known_small=few).select(
+    # Each task hashes its share of the collocations, so the far wider places are not sorted.
+    return join_small(shown, wanted if few else wanted.hint("shuffle_hash"), keys, "left_semi",
+                      known_small=few).select(
         "doc_id", "line_no", "token_no", "w1", "w2", "before", "after")
 
 

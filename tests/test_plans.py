@@ -8,7 +8,7 @@ import io
 import pytest
 
 from pairscore.operators import joins, records, scores
-from pairscore.plans import reports, stages
+from pairscore.plans import own_texts, reports, stages
 from pairscore.sources.tables import read_gram_lines, read_stop_words
 from tests.conftest import data_dir
 
@@ -55,6 +55,21 @@ def test_large_second_word_counts_are_hashed_and_the_pairs_not_sorted_again(run,
     assert text.count("ShuffledHashJoin [decade") == 1
 
 
+def test_places_of_many_collocations_are_found_without_sorting_them(spark, monkeypatch):
+    documents = spark.createDataFrame(
+        [(1, "kor vel dun\n\nkor vel", "a"), (1, "kor vel", "a"), (2, "vel kor vel", None),
+         (3, None, "a"), (4, "", "b"), (None, "kor vel", "b"), (None, "dun kor vel", "a")],
+        "doc_id bigint, text string, source string")
+    found = spark.createDataFrame([("a", "kor", "vel"), ("a", "kor", "vel"), (None, "kor", "vel")],
+                                  "source string, w1 string, w2 string")
+    few = own_texts.concordance(documents, found).collect()
+    monkeypatch.setattr(own_texts, "is_small", lambda table: False)
+    places = own_texts.concordance(documents, found)
+    text = plan(places)
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+    assert len(few) == 5 and sorted(map(str, places.collect())) == sorted(map(str, few))
+
+
 def test_selection_broadcasts_the_per_decade_sums(run):
     text = plan(run.collocations())
     assert "BroadcastHashJoin [decade" in text
