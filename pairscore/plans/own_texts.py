collocations_of_own_texts: count the pairs of texts in smaller shares

Symptom: collocations_of_own_texts, and collocation_concordance that starts with it, spilled while counting pairs: tasks that read large parts of the documents each held millions of rare pairs until they were done.
Evidence: 256,410 documents (509 MB), 8 local tasks in 6 GB: 713 MB spilled, all in that step, which took 557 and 716 task seconds in two runs; a task held up to 463 MB.
Fix: where a task would count the pairs of far more than 16 MB of stored documents, the documents are first dealt out over more tasks, in proportion to their size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 1368 s, shuffle 6.22 -> 7.72 GB, spill 0.35 -> 0.00 GB, read 2.71 -> 2.75 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 978 -> 268 MB; at 6 GB of input CPU 7348 -> 6601 s, shuffle 27.93 -> 39.99 GB, spill 7.67 -> 0.00 GB, read 13.55 -> 14.17 GB, longest task 99 -> 19 s, peak JVM execution memory of a task 944 -> 336 MB; with hot keys, at 1 GB of input CPU 448 -> 501 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -22,6 +22,27 @@ TOKEN = r"[\p{L}\p{N}]+|[^ \t\r\p{L}\p{N}]"
 LETTERS = r"\A[A-Za-z]+\z"
 #: Tokens shown on either side of an occurrence.
 CONTEXT = 5
+#: Stored bytes of documents whose pairs one task counts; the pairs take over ten times that room.
+BYTES_PER_TASK = 16 << 20
+#: Spark may overrate the size of documents, so a task's share is cut into so many at most.
+MOST_SHARES = 8
+
+
+def in_small_shares(documents: DataFrame) -> DataFrame:
+    """Deal documents out over more tasks where each would count the pairs of far too many.
+
+    Most pairs of a text are rare, so a task that counts them holds nearly all of them
+    until it is done.  Documents that are read in small parts already stay where they are.
+    """
+    try:
+        stored = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        parts = documents.rdd.getNumPartitions()
+    except Exception:
+        # Spark Connect cannot tell; the documents are then left as they are.
+        return documents
+    shares = min(-(-stored // BYTES_PER_TASK), MOST_SHARES * parts)
+    # Texts are hashed too, so that documents without an id are not all dealt to one task.
+    return documents.repartition(shares, "doc_id", "text") if shares >= 2 * parts else documents
 
 
 def text_bigrams(documents: DataFrame) -> DataFrame:
@@ -50,7 +71,8 @@ def text_collocations(documents: DataFrame, stop_words: DataFrame,
 
     Documents without a source form a group of their own.
     """
-    pairs = records.drop_stop_words(text_bigrams(documents), records.stop_word_set(stop_words))
+    pairs = records.drop_stop_words(text_bigrams(in_small_shares(documents)),
+                                    records.stop_word_set(stop_words))
     run = CollocationRun(pairs.select(marked_source().alias("group"), "w1", "w2",
                                       F.lit(1).cast("bigint").alias("match_count")), "group", work_dir)
     source = F.when(F.col("group") != "", F.expr("substring(group, 2)"))

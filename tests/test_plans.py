@@ -9,7 +9,7 @@ import pytest
 
 from pairscore.operators import joins, records, scores
 from pairscore.plans import own_texts, reports, stages
-from pairscore.sources.tables import read_gram_lines, read_stop_words
+from pairscore.sources.tables import read_gram_lines, read_stop_words, read_table
 from tests.conftest import data_dir
 
 SLOW_OR_UNBOUNDED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
@@ -70,6 +70,22 @@ def test_places_of_many_collocations_are_found_without_sorting_them(spark, monke
     assert len(few) == 5 and sorted(map(str, places.collect())) == sorted(map(str, few))
 
 
+def test_large_parts_of_documents_are_counted_in_smaller_shares(spark, tmp_path, monkeypatch):
+    # Texts made up for the test, with copies and missing values.
+    spark.createDataFrame(
+        [(i % 3 or None, f"kor vel dun kor {'ab'[i % 2]} vel", ("a", "b", None)[i % 3]) for i in range(30)]
+        + [(1, None, "a"), (2, "", "a")], "doc_id bigint, text string, source string",
+    ).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = read_table(spark, str(tmp_path), "documents")
+    stops = spark.createDataFrame([("dun", "default")], "word string, list_name string")
+    assert own_texts.in_small_shares(documents) is documents
+    whole = own_texts.text_collocations(documents, stops, -1.0).collect()
+    monkeypatch.setattr(own_texts, "BYTES_PER_TASK", 300)
+    assert 2 <= own_texts.in_small_shares(documents).rdd.getNumPartitions() <= own_texts.MOST_SHARES
+    shared = own_texts.text_collocations(documents, stops, -1.0).collect()
+    assert whole and sorted(map(str, shared)) == sorted(map(str, whole))
+
+
 def test_selection_broadcasts_the_per_decade_sums(run):
     text = plan(run.collocations())
     assert "BroadcastHashJoin [decade" in text
