@@ -9,6 +9,7 @@ import pytest
 
 from pairscore.operators import joins, records, scores
 from pairscore.plans import own_texts, reports, stages
+from pairscore.sources.stages import publish_version, read_newest
 from pairscore.sources.tables import read_gram_lines, read_stop_words, read_table
 from tests.conftest import data_dir
 
@@ -95,3 +96,24 @@ def test_selection_broadcasts_the_per_decade_sums(run):
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     text = plan(reports.top_collocations_per_decade(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_newest_versions_are_found_without_reading_rows(spark, tmp_path):
+    path, schema = f"{tmp_path}/published", "decade int, w1 string"
+
+    def publish(rows, replaced=None):
+        publish_version(spark.createDataFrame(rows, schema), path, "decade",
+                        replaced and spark.createDataFrame([(d,) for d in replaced], "decade int"))
+
+    assert read_newest(spark, path, "decade", schema).collect() == []
+    publish([(1980, "old"), (1980, "old"), (1990, "kept"), (1990, "kept"), (2000, "gone"), (None, "no decade")])
+    publish([(1980, "new"), (1980, None)], replaced=[1980, 2000, None])
+    (tmp_path / "published/version=9/decade=1990").mkdir(parents=True)  # a write that never committed
+    found = read_newest(spark, path, "decade", schema)
+    text = plan(found)
+    assert "Join" not in text and "Aggregate" not in text and "PartitionFilters: [(" in text
+    assert sorted(map(str, found.select("decade", "w1").collect())) == [
+        "Row(decade=1980, w1='new')", "Row(decade=1980, w1=None)",
+        "Row(decade=1990, w1='kept')", "Row(decade=1990, w1='kept')"]
+    publish([], replaced=[1980, 1990])
+    assert read_newest(spark, path, "decade", schema).collect() == []
