@@ -25,8 +25,8 @@ from pairscore.operators import records
 from pairscore.operators.joins import maybe_broadcast
 from pairscore.plans import updates as U
 from pairscore.plans.run import CollocationRun, DEFAULT_MIN_NPMI, DEFAULT_REL_MIN_NPMI
-from pairscore.sources.stages import (committed_folders, new_run_dir, new_version, publish_version,
-                                      read_newest)
+from pairscore.sources.stages import (committed_folders, materialize, new_run_dir, new_version,
+                                      publish_version, read_newest)
 from pairscore.sources.tables import (GRAM_UPDATES, read_gram_lines, read_stop_words,
                                       table_path)
 
@@ -209,7 +209,9 @@ def stream_collocations_with_updates(spark: SparkSession, data_dir: str,
             return (spark.read.schema(f"{MERGE_COLUMNS}, {UPDATE_COLUMNS}")
                     .option("basePath", log_path).parquet(*folders))
 
-        touched = maybe_broadcast(written(str(batch_id)).select("decade").distinct())
+        # Written once: merging, rescoring and publishing all ask for these few decades.
+        touched = maybe_broadcast(materialize(written(str(batch_id)).select("decade").distinct(),
+                                              f"{work}/touched-{batch_id}-{uuid.uuid4().hex}"))
         logged = written("*").join(touched, "decade", "left_semi")
         merged = U.merge_records(base_rows.join(touched, "decade", "left_semi"),
                                  records.countable_records(logged, stops))

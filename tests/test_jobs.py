@@ -436,6 +436,9 @@ def test_live_collocations_store_only_records_that_can_count(spark, tmp_path):
     live.stream_collocations_with_updates(spark, str(tmp_path), -1.0, work_dir=work).collect()
     stored = spark.read.parquet(*committed_folders(spark, f"{work}/base_records/version=*"))
     assert sorted(r.ngram for r in stored.collect()) == ["kor dun", "kor vel"]
+    # The decades that the batch touches are found once and kept.
+    touched = spark.read.parquet(*committed_folders(spark, f"{work}/touched-*"))
+    assert touched.columns == ["decade"] and touched.count() == touched.distinct().count() > 0
 
 
 def test_sieve_keeps_every_partner_and_few_others(spark):
